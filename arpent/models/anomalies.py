@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from arpent.functions.columns import exprs
 from arpent.functions.numbers import finite_or_null
-from arpent.models.levels import fit_place_levels, with_place_level
+from arpent.models.levels import fit_place_levels, log_histogram, with_place_level
 from arpent.operators.cleaning import with_place
-from arpent.operators.quantiles import aggregate_with_quantiles
 from arpent.operators.skew import join_lookup
 from arpent.scratch import materialize
 
-# The logarithms that are judged. A sale without a built area is priced as a whole, and never below one euro.
+# The logarithms that are scored. A sale without a built area is priced as a whole, and never below one euro.
 _SIGNALS = {
     "prix": "ln(IF(price < 1, 1, price) / coalesce(area, 1))",
     "surface": "ln(area / premises)",
@@ -40,8 +39,9 @@ def score_sales(raw: DataFrame, threshold: float = 4) -> DataFrame:
 
     levels = materialize(fit_place_levels(measured, "value", _PRIOR_SALES, by=_PEERS))
     excesses = with_place_level(measured, levels, "level", by=_PEERS).selectExpr("*", "value - level AS excess")
-    spreads = materialize(aggregate_with_quantiles(excesses, _PEERS, "excess", {"q1": 0.25, "q3": 0.75}))
-    z_score = f"excess / greatest((q3 - q1) / {_NORMAL_IQR}, {_MIN_SPREAD})"
+    quartile_range = F.expr("percentile(step, 0.75, count) - percentile(step, 0.25, count) AS iqr")
+    spreads = materialize(log_histogram(excesses, _PEERS, "excess").groupBy(*_PEERS).agg(quartile_range))
+    z_score = f"excess / greatest(iqr / {_NORMAL_IQR}, {_MIN_SPREAD})"
     scores = (
         join_lookup(excesses, spreads, _PEERS)
         .groupBy("id_mutation")
@@ -53,7 +53,9 @@ def score_sales(raw: DataFrame, threshold: float = 4) -> DataFrame:
             )
         )
     )
-    expected = sales.join(scores, "id_mutation", "left").selectExpr("*", "unit_price * coalesce(area, 1) AS prix_attendu")
+    expected = sales.join(scores, "id_mutation", "left").selectExpr(
+        "*", "unit_price * coalesce(area, 1) AS prix_attendu"
+    )
     return expected.selectExpr(
         "id_mutation",
         "kind",

@@ -34,7 +34,9 @@ def forecast_prices(sales: DataFrame, start: date, months: int) -> DataFrame:
     slope = f"least(greatest(coalesce(regr_slope(excess, month), 0), -{_MAX_MONTHLY_TREND}), {_MAX_MONTHLY_TREND})"
     # Rounding hides the order in which tasks added up, so that a rerun gives the same forecasts.
     trend, middle = (
-        last_year.where("abs(excess) < ln(2)").selectExpr(f"round({slope}, 6)", f"coalesce(avg(month), {first})").first()
+        last_year.where("abs(excess) < ln(2)")
+        .selectExpr(f"round({slope}, 6)", f"coalesce(avg(month), {first})")
+        .first()
     )
 
     codes = with_place_level(levels.where("code_postal IS NOT NULL"), drifts, "drift")

@@ -5,23 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arpent.functions.columns import exprs
 from arpent.operators.prices import at_each_level
-from arpent.operators.quantiles import aggregate_with_quantiles
 from arpent.operators.skew import join_lookup
 from arpent.scratch import materialize
 
 _EVERY_DEPARTMENT = "array_append(transform(sequence(0, 99), number -> lpad(number, 2, '0')), NULL)"
 
 
+def log_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``count`` of rows per group and ``step``, which is a logarithm rounded to two decimals.
+
+    One percent is precision enough for a model, and leaves a group of any size a few hundred steps.
+    """
+    return rows.groupBy(*keys, F.expr(f"rint({value} * 100) / 100 AS step")).count()
+
+
 def fit_place_levels(rows: DataFrame, value: str, prior_sales: float, by: Sequence[str] = ()) -> DataFrame:
-    """The ``level`` of ``value`` per ``by`` group, for each postal code seen and for every department.
+    """The ``level`` of the logarithm ``value`` per ``by`` group, for each postal code seen and for every department.
 
     The level of the surrounding area weighs as much as ``prior_sales`` of a place's own rows. Department
     rows have a null ``code_postal``; a department without rows has the level of the country.
     """
-    keys = [*by, "niveau", "dept", "code_postal"]
     medians = materialize(
-        aggregate_with_quantiles(at_each_level(rows), keys, value, {"median": 0.5}, f"count({value}) AS size")
+        at_each_level(log_histogram(rows, [*by, "dept", "code_postal"], value))
+        .groupBy(*by, "niveau", "dept", "code_postal")
+        .agg(*exprs("percentile(step, 0.5, count) AS median", "sum(count) AS size"))
     )
     shrunk = f"coalesce((size * median + {prior_sales} * level) / (size + {prior_sales}), level) AS level"
 

@@ -42,15 +42,18 @@ class PropertyTypeModel:
     def train(cls, premises: DataFrame) -> Self:
         """Learn from the rows whose type is known."""
         traits = ", ".join(f"'{trait}', {category}" for trait, category in _TRAITS.items())
+        per_type = (f"count_if(type_local = '{kind}') AS `{kind}`" for kind in PROPERTY_TYPES)
         counts = materialize(
             premises.where(has_known_type())
             .selectExpr("type_local", f"stack({len(_TRAITS)}, {traits}) AS (trait, category)")
             .groupBy("trait", "category")
-            .agg(*exprs("count(*) AS size", *(f"count_if(type_local = '{kind}') AS `{kind}`" for kind in PROPERTY_TYPES)))
+            .agg(*exprs("count(*) AS size", *per_type))
         )
         size, *totals = counts.groupBy().sum("size", *PROPERTY_TYPES).first()
         shares = {kind: total / size for kind, total in zip(PROPERTY_TYPES, totals) if total}
-        lifts = (f"ln((`{kind}` / {share}D + {_PRIOR_ROWS}) / (size + {_PRIOR_ROWS}))" for kind, share in shares.items())
+        lifts = (
+            f"ln((`{kind}` / {share}D + {_PRIOR_ROWS}) / (size + {_PRIOR_ROWS}))" for kind, share in shares.items()
+        )
         return cls(shares, counts.selectExpr("trait", "category", f"array({', '.join(lifts)}) AS evidence"))
 
     def predict(self, premises: DataFrame) -> DataFrame:
@@ -64,7 +67,8 @@ class PropertyTypeModel:
             rows = join_lookup(rows, lookup, [f"_{trait}"])
 
         def score(index: int, share: float) -> str:
-            return " + ".join([f"{math.log(share)}D", *(f"coalesce(_{trait}_evidence[{index}], 0)" for trait in _TRAITS)])
+            evidence = (f"coalesce(_{trait}_evidence[{index}], 0)" for trait in _TRAITS)
+            return " + ".join([f"{math.log(share)}D", *evidence])
 
         candidates = ", ".join(
             f"struct({score(index, share)} AS score, '{kind}' AS kind)"

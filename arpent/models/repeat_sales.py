@@ -46,7 +46,12 @@ def _solve(links: pd.DataFrame) -> pa.Table:
     log_index = np.zeros(size)
     log_index[free] = np.linalg.solve((np.diag(pair_counts) - shared_pairs)[np.ix_(free, free)], net_gains[free])
     return pa.table(
-        {"annee": quarters // 4, "trimestre": quarters % 4 + 1, "nb_pairs": pair_counts, "indice": 100 * np.exp(log_index)}
+        {
+            "annee": quarters // 4,
+            "trimestre": quarters % 4 + 1,
+            "nb_pairs": pair_counts,
+            "indice": 100 * np.exp(log_index),
+        }
     )
 
 

@@ -39,7 +39,8 @@ def segment_markets(profiles: DataFrame, segments: int = 6) -> DataFrame:
 def _with_features(profiles: DataFrame) -> DataFrame:
     moments = profiles.selectExpr(*(f"array(avg(ln({name})), stddev_pop(ln({name})))" for name in _FEATURES)).first()
     standardized = [
-        (F.ln(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in zip(_FEATURES, moments)
+        (F.ln(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(_FEATURES, moments)
     ]
     return profiles.withColumn("features", array_to_vector(F.array(*standardized)))
 

@@ -20,6 +20,8 @@ from arpent.operators.skew import join_lookup
 from arpent.rules import PARIS, City
 from arpent.scratch import materialize
 
+_SPELLING = ("code_postal", "adresse_nom_voie")
+
 
 def postal_code_spellings(raw: DataFrame, city: City = PARIS) -> DataFrame:
     """Each raw spelling, ``code_brut``, with its normalized code, number, district and row count."""
@@ -76,19 +78,23 @@ def match_streets(raw: DataFrame, dominance: float = 10) -> DataFrame:
     name lacks one letter of another that has ``dominance`` times its sales. Numbers must always agree.
     ``match_kind`` is ``canonical``, ``variant`` for the same key, or ``typo``.
     """
-    addressed = raw.dropna(subset=["code_postal", "adresse_nom_voie"]).withColumn("code_postal", normalize_postal_code())
     uses = materialize(
-        addressed.groupBy("code_postal", "adresse_nom_voie", "id_parcelle")
+        raw.dropna(subset=list(_SPELLING))
+        .withColumn("code_postal", normalize_postal_code())
+        .groupBy(*_SPELLING, "id_parcelle")
         .agg(*exprs("count(*) AS lines", "count(DISTINCT id_mutation) AS sales"))
-        .withColumn("name", street_key())
     )
     # The greater of two standings belongs to the name that is more likely right.
-    names = uses.groupBy("code_postal", "name").agg(
-        F.expr("struct(sum(sales) AS sales, length(name) AS letters, name) AS standing")
+    standing = "struct(sum(sales) OVER (PARTITION BY code_postal, name) AS sales, length(name) AS letters, name)"
+    spellings = materialize(
+        uses.groupBy(*_SPELLING)
+        .agg(*exprs("sum(lines) AS nb_lignes", "sum(sales) AS sales"))
+        .withColumn("name", street_key())
+        .withColumn("standing", F.expr(standing))
     )
     corrections = (
-        _typos_on_shared_parcels(uses, names)
-        .unionByName(_rare_omissions(names, dominance))
+        _typos_on_shared_parcels(uses, spellings)
+        .unionByName(_rare_omissions(spellings.select("code_postal", "name", "standing").distinct(), dominance))
         .where("regexp_replace(name, '[^0-9]', '') = regexp_replace(likelier.name, '[^0-9]', '')")
         .groupBy("code_postal", "name")
         .agg(F.expr("max(likelier).name AS correct"))
@@ -96,19 +102,16 @@ def match_streets(raw: DataFrame, dominance: float = 10) -> DataFrame:
     # Each name follows one correction, so a typo between two real streets cannot join them.
     streets = connected_components(
         corrections.selectExpr("struct(code_postal, name) AS a", "struct(code_postal, correct AS name) AS b")
-    )
-    spellings = (
-        uses.groupBy("code_postal", "name", "adresse_nom_voie")
-        .agg(F.expr("sum(lines) AS nb_lignes"))
-        .join(names, ["code_postal", "name"])
-        .join(streets.selectExpr("node.*", "component.name AS street"), ["code_postal", "name"], "left")
-        .withColumn("street", F.coalesce("street", "name"))
-    )
-    street = Window.partitionBy("code_postal", "street")
+    ).selectExpr("node.*", "component.name AS street")
+    return _name_streets(spellings.join(streets, ["code_postal", "name"], "left"))
+
+
+def _name_streets(spellings: DataFrame) -> DataFrame:
+    """Give each street the commonest spelling of its likeliest name."""
+    street = Window.partitionBy("code_postal", F.coalesce("street", "name"))
     best = F.expr("max(struct(standing, nb_lignes, length(adresse_nom_voie), adresse_nom_voie))").over(street)
     return spellings.withColumns({"best": best, "nb_lignes_voie": F.sum("nb_lignes").over(street)}).selectExpr(
-        "code_postal",
-        "adresse_nom_voie",
+        *_SPELLING,
         "nb_lignes",
         "best.adresse_nom_voie AS voie_canonique",
         "CASE WHEN adresse_nom_voie = best.adresse_nom_voie THEN 'canonical'"
@@ -117,16 +120,17 @@ def match_streets(raw: DataFrame, dominance: float = 10) -> DataFrame:
     )
 
 
-def _typos_on_shared_parcels(uses: DataFrame, names: DataFrame, max_edits: int = 2) -> DataFrame:
+def _typos_on_shared_parcels(uses: DataFrame, spellings: DataFrame, max_edits: int = 2) -> DataFrame:
     """Names close to the ``likelier`` name of a parcel that they were given to: one comparison per name."""
     parcel = ["code_postal", "id_parcelle"]
-    given = join_lookup(uses.select(*parcel, "name").dropna(), names, ["code_postal", "name"])
-    disputed = given.groupBy(*parcel).agg(*exprs("max(standing) AS likelier", "min(standing) AS least"))
-    return (
-        join_lookup(given, disputed.where("least != likelier"), parcel, "inner")
-        .where(f"levenshtein(name, likelier.name, {max_edits}) > 0")
+    given = join_lookup(uses.select(*_SPELLING, "id_parcelle").dropna(), spellings, _SPELLING)
+    parcels = given.groupBy(*parcel).agg(*exprs("max(standing) AS likelier", "min(standing) AS least"))
+    rivals = (
+        join_lookup(given, parcels.where("least != likelier"), parcel, "inner")
+        .where(f"name != likelier.name AND abs(standing.letters - likelier.letters) <= {max_edits}")
         .select("code_postal", "name", "likelier")
     )
+    return rivals.where(f"levenshtein(name, likelier.name, {max_edits}) > 0")
 
 
 def _rare_omissions(names: DataFrame, dominance: float) -> DataFrame:

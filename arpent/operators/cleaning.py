@@ -96,7 +96,7 @@ def filter_min_price(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 def filter_positive_measures(rows: DataFrame) -> DataFrame:
     """Keep the rows that have a price per m²: a positive price and a positive area."""
     return rows.where(
-        "valeur_fonciere > 0 AND surface_reelle_bati > 0 AND NOT isnan(valeur_fonciere) AND NOT isnan(surface_reelle_bati)"
+        " AND ".join(f"{name} > 0 AND NOT isnan({name})" for name in ("valeur_fonciere", "surface_reelle_bati"))
     )
 
 

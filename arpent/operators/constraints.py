@@ -57,7 +57,8 @@ def split_by_fit(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame
     checks = _row_checks(spec)
     broken = " OR ".join(["false", *(f"({check.broken_when}) IS TRUE" for check in checks)])
     labels = ", ".join(f"IF({broken_when}, '{column}:{rule}', NULL)" for rule, column, broken_when in checks)
-    return rows.where(f"NOT ({broken})"), rows.where(broken).selectExpr("*", f"concat_ws(',', array({labels})) AS breach")
+    rejected = rows.where(broken).selectExpr("*", f"concat_ws(',', array({labels})) AS breach")
+    return rows.where(f"NOT ({broken})"), rejected
 
 
 def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -83,6 +84,8 @@ def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def require_valid(rows: DataFrame, spec: TableSpec) -> None:
     """Raise ``ConstraintError``, naming each broken rule, unless the table can take all of ``rows``."""
+    if not (spec.key or _row_checks(spec)):
+        return
     broken = [row for row in constraint_violations(rows, spec).collect() if row.nb_violations]
     if broken:
         details = "; ".join(f"{row.rule}({row.column_name}): {row.nb_violations}" for row in broken)

@@ -107,5 +107,6 @@ def _candidates(points: DataFrame) -> DataFrame:
     return (
         searches.join(indexed, list(_CELL))
         .where(f"{_chord_to('other')} <= radius")
-        .select(*_POSITION, "neighbour", distance_m(*_POSITION, "other.longitude", "other.latitude").alias("distance_m"))
+        .withColumn("distance_m", distance_m(*_POSITION, "other.longitude", "other.latitude"))
+        .select(*_POSITION, "neighbour", "distance_m")
     )

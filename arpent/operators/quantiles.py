@@ -79,9 +79,11 @@ def _snap_to_brackets(rows: DataFrame, keys: Sequence[str], fractions: Collectio
 def _find_brackets(values: DataFrame, keys: Sequence[str], fractions: Collection[float]) -> tuple[DataFrame, int]:
     """The brackets of the large groups, each small or of a single value, and their number."""
     limit = max_group_rows(values.sparkSession)
+    # Once the histogram is paid for, it also spares middling groups the shuffle.
+    worth_narrowing = f"_total > {limit // 100}"
     candidates = values.selectExpr("*", "0L AS _below", "CAST(NULL AS bigint) AS _total")
     for resolution in _RESOLUTIONS:
-        brackets = materialize(_bins_at_ranks(candidates, keys, fractions, resolution).where(f"_total > {limit}"))
+        brackets = materialize(_bins_at_ranks(candidates, keys, fractions, resolution).where(worth_narrowing))
         count, too_full = brackets.selectExpr("count(*)", f"count_if(_size > {limit} AND _low < _high)").first()
         if not too_full:
             break

@@ -75,7 +75,8 @@ def monthly_price_sketches(sales: DataFrame) -> DataFrame:
     """
     price_bin = F.expr(f"int(floor(ln(prix_m2) / {_LOG_BIN_WIDTH}D)) AS bin")
     bins = sales.groupBy(*PRICE_KEY, price_bin).count()
-    return bins.groupBy(*PRICE_KEY).agg(F.expr("map_from_entries(sort_array(collect_list(struct(bin, count)))) AS bins"))
+    sketch = F.expr("map_from_entries(sort_array(collect_list(struct(bin, count)))) AS bins")
+    return bins.groupBy(*PRICE_KEY).agg(sketch)
 
 
 def merge_price_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -79,7 +79,8 @@ def run_market(
     """
     if isinstance(source, str):
         source = read_csv_files(spark, source).select(*schemas.SALE_COLUMNS)
-    job = MarketRun(Lake(spark, lake, dict(source.dtypes)), Warehouse(spark, warehouse), year, periods, rules, run or Run())
+    raw_lake = Lake(spark, lake, dict(source.dtypes))
+    job = MarketRun(raw_lake, Warehouse(spark, warehouse), year, periods, rules, run or Run())
     job.execute(source, stop_after)
     return job
 

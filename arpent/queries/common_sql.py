@@ -7,7 +7,7 @@ MEASURES = "prix_m2_moyen, prix_m2_median, prix_m2_min, prix_m2_max, nb_transact
 CUT_CODE = "split_part(code_postal, '.', 1)"
 PADDED_CODE = f"CASE WHEN code_postal IS NOT NULL THEN lpad({CUT_CODE}, greatest(length({CUT_CODE}), 5)::INT, '0') END"
 IS_DISTRICT = f"regexp_full_match({CUT_CODE}, '750(0[1-9]|1[0-9]|20)')"
-HAS_AREA = "surface_reelle_bati BETWEEN 9 AND 500"
+HAS_AREA = "(surface_reelle_bati BETWEEN 9 AND 500 AND isfinite(surface_reelle_bati))"
 HAS_PRICE = "(valeur_fonciere > 10000 AND isfinite(valeur_fonciere))"
 IS_FLAT = f"(nature_mutation = 'Vente' AND type_local = 'Appartement' AND {HAS_AREA} AND {HAS_PRICE})"
 IS_KEPT = f"({IS_FLAT} AND {IS_DISTRICT})"
@@ -19,6 +19,11 @@ def department(code: str) -> str:
     return f"nullif(regexp_extract({code}, '^[0-9][0-9]'), '')"
 
 
+def without_nan(value: str) -> str:
+    """Uses ``isnan``, since DuckDB decides comparisons with NaN from Parquet statistics that leave NaN out."""
+    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+
+
 def rounded(value: str, decimals: int = 2) -> str:
     """Half up to eight decimals, then to ``decimals``; null for NaN and infinity."""
     return f"round(TRY_CAST({value} AS DECIMAL(38, 8)), {decimals})"
@@ -75,11 +80,12 @@ SINGLE_FLAT_ROWS = """(
     QUALIFY count(*) OVER (PARTITION BY id_mutation) = 1)"""
 
 _DECIMAL_MEASURES = ("prix_m2_moyen", "prix_m2_median", "prix_m2_min", "prix_m2_max", "surface_moyenne")
+_MEASURES_FIT = [f"({name} IS NULL OR isnan({name}) OR abs({rounded(name)}) < 100000000)" for name in _DECIMAL_MEASURES]
 ACCEPTED_UPDATES = f"""(
     SELECT * REPLACE ({", ".join(f"{rounded(name)} AS {name}" for name in _DECIMAL_MEASURES)})
     FROM price_updates
     WHERE length(code_postal) <= 10 AND arrondissement IS NOT NULL AND annee IS NOT NULL AND mois IS NOT NULL
-        AND {" AND ".join(f"({m} IS NULL OR isnan({m}) OR abs({rounded(m)}) < 100000000)" for m in _DECIMAL_MEASURES)})"""
+        AND {" AND ".join(_MEASURES_FIT)})"""
 
 
 def csv_fields(line: str) -> str:
@@ -89,7 +95,8 @@ def csv_fields(line: str) -> str:
 
 
 HEADERS = f"""(
-    SELECT *, list_transform({csv_fields("header_line")}, lambda n: trim(replace(lower(n), ' ', '_'), e'\\t\\r\\n')) AS names
+    SELECT *, list_transform(
+        {csv_fields("header_line")}, lambda n: trim(replace(lower(n), ' ', '_'), e'\\t\\r\\n')) AS names
     FROM csv_files)"""
 
 
@@ -108,7 +115,8 @@ def parsed(**types: str) -> str:
         if sql_type == "VARCHAR":
             return f"CASE WHEN {text} NOT IN ({missing}) THEN {text} END"
         finite = f" AND isfinite(TRY_CAST({text} AS DOUBLE))" if sql_type == "DOUBLE" else ""
-        return f"CASE WHEN regexp_full_match({text}, '{patterns[sql_type]}'){finite} THEN TRY_CAST({text} AS {sql_type}) END"
+        readable = f"regexp_full_match({text}, '{patterns[sql_type]}'){finite}"
+        return f"CASE WHEN {readable} THEN TRY_CAST({text} AS {sql_type}) END"
 
     return f"""(
         SELECT file_id, file_name, snapshot_year, fetched_at,

@@ -61,7 +61,7 @@ def land_snapshots_in_lake(spark: SparkSession, data_dir: str) -> DataFrame:
         "min(date_mutation) AS date_min",
         "max(date_mutation) AS date_max",
     )
-    return lake.read().groupBy("annee", "dept").agg(*measures)
+    return lake.read(missing_ok=True).groupBy("annee", "dept").agg(*measures)
 
 
 def overwrite_lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

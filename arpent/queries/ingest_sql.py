@@ -34,7 +34,7 @@ LEFT JOIN (SELECT file_name, count(*) AS n FROM {PARSED} GROUP BY ALL) USING (fi
 """
 
 QUARANTINE_MALFORMED_LINES = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, len({csv_fields("line_text")}) AS found, len(names) AS expected,
         CASE WHEN names IS NULL THEN 'no_file'
              WHEN trim(line_text, ' ') = '' THEN 'blank'
@@ -44,7 +44,7 @@ WITH judged AS (
     FROM csv_lines LEFT JOIN {HEADERS} USING (file_id))
 SELECT line_id, file_id, reason, CASE WHEN reason LIKE 'too%' THEN found END AS nb_fields,
     CASE WHEN reason LIKE 'too%' THEN expected END AS nb_expected, line_text
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 """
 
 AUDIT_FILE_HEADERS = f"""

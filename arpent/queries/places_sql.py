@@ -2,7 +2,8 @@
 
 from arpent.queries.common_sql import PADDED_CODE, flats
 
-_IS_LOCATED = "longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 AND (longitude != 0 OR latitude != 0)"
+_IS_LOCATED = """isfinite(longitude) AND isfinite(latitude)
+    AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 AND (longitude != 0 OR latitude != 0)"""
 
 GRIDDED_FLATS = f"""(
     SELECT *, floor(longitude * 200)::INT AS cell_x, floor(latitude * 200)::INT AS cell_y

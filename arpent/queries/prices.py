@@ -31,7 +31,8 @@ def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and extreme price per m² of flats, their count and mean area, per district and yearly file."""
-    return prices.district_price_stats(_paris_flats(spark, data_dir).withColumnRenamed("snapshot_year", "annee"), ["annee"])
+    sales = _paris_flats(spark, data_dir).withColumnRenamed("snapshot_year", "annee")
+    return prices.district_price_stats(sales, by=["annee"])
 
 
 def district_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ SELECT row_number() OVER (ORDER BY prix_m2_median DESC, code_postal) AS rang, co
 FROM (SELECT code_postal, {ROUNDED_MEASURES} FROM {_KEPT} WHERE snapshot_year = 2023 GROUP BY ALL)
 """
 
-DISTRICT_PRICE_STATS = f"SELECT snapshot_year AS annee, arrondissement, code_postal, {_MEASURES} FROM {_KEPT} GROUP BY ALL"
+DISTRICT_PRICE_STATS = f"""
+SELECT snapshot_year AS annee, arrondissement, code_postal, {_MEASURES} FROM {_KEPT} GROUP BY ALL
+"""
 
 DISTRICT_MONTHLY_STATS = f"""
 SELECT annee, mois, arrondissement, code_postal, {_MEASURES} FROM {_KEPT} WHERE annee IS NOT NULL GROUP BY ALL
@@ -53,7 +55,8 @@ FROM {_FLATS} GROUP BY ALL
 """
 
 NATIONAL_PRICE_ROLLUP = f"""
-SELECT snapshot_year, CASE grouping(dept, code_postal) WHEN 0 THEN 'postal' WHEN 1 THEN 'dept' ELSE 'national' END AS niveau,
+SELECT snapshot_year,
+    CASE grouping(dept, code_postal) WHEN 0 THEN 'postal' WHEN 1 THEN 'dept' ELSE 'national' END AS niveau,
     dept, code_postal, {_COUNT_MEAN_MEDIAN}
 FROM {_FLATS} GROUP BY snapshot_year, ROLLUP (dept, code_postal)
 """

@@ -10,14 +10,18 @@ from arpent.queries.common_sql import (
     count_where,
     placed,
     quality_counts,
+    without_nan,
 )
 
 _COMPARABLE = f"""(
     SELECT * REPLACE (
-        nullif(valeur_fonciere, 'NaN') AS valeur_fonciere, nullif(surface_reelle_bati, 'NaN') AS surface_reelle_bati)
+        {without_nan("valeur_fonciere")} AS valeur_fonciere,
+        {without_nan("surface_reelle_bati")} AS surface_reelle_bati)
     FROM {placed("mutations")})"""
 
-ROW_COUNTS = f"SELECT snapshot_year, count(*) AS nb_total, {count_where(IS_KEPT)} AS nb_valides FROM mutations GROUP BY ALL"
+ROW_COUNTS = f"""
+SELECT snapshot_year, count(*) AS nb_total, {count_where(IS_KEPT)} AS nb_valides FROM mutations GROUP BY ALL
+"""
 
 QUALITY_REPORT = f"""
 SELECT *, 100 * nb_valides / nb_total AS taux_validite, taux_validite >= 0.1 AS passed
@@ -41,7 +45,7 @@ FROM steps GROUP BY ALL
 
 
 def _profile(name: str, sql_type: str) -> str:
-    value = f"nullif({name}, 'NaN')" if sql_type == "DOUBLE" else name
+    value = without_nan(name) if sql_type == "DOUBLE" else name
     longest = f"max(length({name}))" if sql_type == "VARCHAR" else "NULL"
     return f"""
         SELECT snapshot_year, '{name}' AS column_name, count(*) AS nb_lignes, count(*) - count({value}) AS nb_missing,

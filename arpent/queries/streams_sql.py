@@ -14,7 +14,8 @@ from arpent.queries.common_sql import (
     with_change,
 )
 
-_IS_LATEST = "row_number() OVER (PARTITION BY code_postal, annee, mois ORDER BY sent_at DESC NULLS LAST, update_id DESC) = 1"
+_IS_LATEST = """
+    row_number() OVER (PARTITION BY code_postal, annee, mois ORDER BY sent_at DESC NULLS LAST, update_id DESC) = 1"""
 
 STREAM_INGEST_DELIVERIES = f"""
 SELECT file_id, count(*) AS nb_total, {count_where(IS_KEPT)} AS nb_valides, 100 * nb_valides / nb_total AS taux_validite

@@ -39,7 +39,8 @@ WITH moves AS (
                    WHEN prix_courant < prix_precedent THEN 'down' END AS direction
     FROM ({_CONSECUTIVE_MEDIANS})),
 turns AS (
-    SELECT *, direction IS DISTINCT FROM lag(direction) OVER (PARTITION BY code_postal ORDER BY t) AS turned FROM moves),
+    SELECT *, direction IS DISTINCT FROM lag(direction) OVER (PARTITION BY code_postal ORDER BY t) AS turned
+    FROM moves),
 runs AS (SELECT *, sum(turned::INT) OVER (PARTITION BY code_postal ORDER BY t) AS run FROM turns)
 SELECT code_postal, min(make_date(annee, mois, 1)) AS first_month, max(make_date(annee, mois, 1)) AS last_month,
     direction, count(*) AS nb_moves, first(prix_precedent ORDER BY t) AS prix_debut,
@@ -65,9 +66,11 @@ GROUP BY ALL
 """
 
 GAP_FILLED_PRICE_SERIES = f"""
-WITH monthly AS (SELECT code_postal, t, count(*) AS n, median(prix_m2) AS prix_m2_median FROM {DATED_SALES} GROUP BY ALL),
+WITH monthly AS (
+    SELECT code_postal, t, count(*) AS n, median(prix_m2) AS prix_m2_median FROM {DATED_SALES} GROUP BY ALL),
 calendar AS (SELECT code_postal, unnest(generate_series(min(t), max(t))) AS t FROM monthly GROUP BY code_postal)
-SELECT c.code_postal, c.t // 12 AS annee, c.t % 12 + 1 AS mois, CASE WHEN c.t = m.t THEN n ELSE 0 END AS nb_transactions,
+SELECT c.code_postal, c.t // 12 AS annee, c.t % 12 + 1 AS mois,
+    CASE WHEN c.t = m.t THEN n ELSE 0 END AS nb_transactions,
     prix_m2_median, c.t - m.t AS age_months
 FROM calendar c ASOF JOIN monthly m ON c.code_postal = m.code_postal AND c.t >= m.t
 """

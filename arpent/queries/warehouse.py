@@ -38,7 +38,8 @@ def load_district_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, run = new_warehouse(spark), Run()
     exported = read_input(spark, data_dir, schemas.STORED_PRICES)
     migration.import_district_prices(warehouse, exported)
-    loads.load_prices(warehouse, district_monthly_stats(clean_sales(read_input(spark, data_dir, schemas.MUTATIONS))), run)
+    sales = clean_sales(read_input(spark, data_dir, schemas.MUTATIONS))
+    loads.load_prices(warehouse, district_monthly_stats(sales), run)
 
     known = exported.selectExpr(*schemas.PRICE_KEY, "true AS was_stored").distinct()
     written = F.col("updated_at") == audit_time(run.started_at)

@@ -12,6 +12,7 @@ from arpent.queries.common_sql import (
     kept,
     rounded,
     with_change,
+    without_nan,
 )
 from arpent.queries.prices_sql import MONTHLY_EVOLUTION, REPORT_LINE, SUMMARY_MEASURES
 from arpent.queries.trends_sql import ALERT_MESSAGE
@@ -49,7 +50,10 @@ QUALIFY row_number() OVER (PARTITION BY code_postal, annee, mois ORDER BY sent_a
 """
 
 _BREACHES = [
-    *(("not_null", name, count_where(f"{name} IS NULL")) for name in ("code_postal", "arrondissement", "annee", "mois")),
+    *(
+        ("not_null", name, count_where(f"{name} IS NULL"))
+        for name in ("code_postal", "arrondissement", "annee", "mois")
+    ),
     ("length", "code_postal", count_where("length(code_postal) > 10")),
     *(
         ("precision", name, count_where(f"NOT isnan({name}) AND (abs({name}) > 1e9 OR abs({rounded(name)}) >= 1e8)"))
@@ -105,9 +109,9 @@ FROM (SELECT code_postal, annee, mois, count(*) AS nb_sales, {rounded("median(pr
 FULL JOIN district_prices USING (code_postal, annee, mois)
 """
 
-PRICE_REVISION_HISTORY = """
+PRICE_REVISION_HISTORY = f"""
 WITH sent AS (
-    SELECT DISTINCT code_postal, annee, mois, sent_at, update_id, nullif(prix_m2_median, 'NaN') AS prix_m2_median
+    SELECT DISTINCT code_postal, annee, mois, sent_at, update_id, {without_nan("prix_m2_median")} AS prix_m2_median
     FROM price_updates WHERE code_postal IS NOT NULL AND annee IS NOT NULL AND mois IS NOT NULL),
 starts AS (
     SELECT *, row_number() OVER w AS place, count(*) OVER (PARTITION BY code_postal, annee, mois) AS total

@@ -28,6 +28,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool = True) -> None:
     """Store a yes or no as a file of one byte or none. An interrupted call reads as no."""
     system, location = _resolve(spark, path)

@@ -37,9 +37,13 @@ class Lake:
         """Land a partial edition: replace only the ``snapshot_year`` and department folders it has rows for."""
         self._table.replace_partitions(_with_folders(rows, F.col("snapshot_year")))
 
-    def read(self, year: int | None = None, dept: str | None = None) -> DataFrame:
-        """The rows of a year, a department, both or everything. A missing lake raises ``FileNotFoundError``."""
-        if not self._table.exists():
+    def read(self, year: int | None = None, dept: str | None = None, missing_ok: bool = False) -> DataFrame:
+        """The rows of a year, a department, both or everything.
+
+        A folder that was never landed has no rows. A missing lake is more likely a wrong path, and raises
+        ``FileNotFoundError`` unless ``missing_ok``.
+        """
+        if not (missing_ok or self._table.exists()):
             raise FileNotFoundError(f"There is no lake at {self._table.path}.")
         if year is None:
             rows = self._table.read()

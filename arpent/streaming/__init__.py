@@ -17,7 +17,8 @@ from arpent.sources.warehouse import Warehouse
 
 def checkpointed(stream: DataFrame, warehouse: Warehouse, target: TableSpec, mode: str = "append") -> DataStreamWriter:
     """A writer whose progress and state are kept beside the table that it maintains."""
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{warehouse.root}/checkpoints/{target.name}")
+    location = f"{warehouse.root}/checkpoints/{target.name}"
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", location)
 
 
 def drain(writer: DataStreamWriter) -> None:
