@@ -17,7 +17,8 @@ _SIGNALS = {
     "pieces": "ln(living_area / rooms)",
 }
 _PEERS = ("signal", "kind")
-_PRIOR_SALES = 5
+# A lone faulty sale must not become the level of its own place.
+_SURROUNDINGS = {"department_weight": 5, "country_weight": 1}
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # Peers that are all alike must not make every small difference suspicious.
@@ -37,7 +38,7 @@ def score_sales(raw: DataFrame, threshold: float = 4) -> DataFrame:
     sales = materialize(_describe_sales(raw))
     measured = sales.selectExpr("*", f"stack({len(_SIGNALS)}, {signals}) AS (signal, value)").where("value IS NOT NULL")
 
-    levels = materialize(fit_place_levels(measured, "value", _PRIOR_SALES, by=_PEERS))
+    levels = materialize(fit_place_levels(measured, "value", _PEERS, **_SURROUNDINGS))
     excesses = with_place_level(measured, levels, "level", by=_PEERS).selectExpr("*", "value - level AS excess")
     quartile_range = F.expr("percentile(step, 0.75, count) - percentile(step, 0.25, count) AS iqr")
     spreads = materialize(log_histogram(excesses, _PEERS, "excess").groupBy(*_PEERS).agg(quartile_range))

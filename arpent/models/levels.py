@@ -1,4 +1,4 @@
-"""The typical value of a place: a median that leans on the department and the country where sales are few."""
+"""The typical value of a place, which leans on the department and the country where sales are few."""
 
 from collections.abc import Sequence
 
@@ -21,28 +21,42 @@ def log_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return rows.groupBy(*keys, F.expr(f"rint({value} * 100) / 100 AS step")).count()
 
 
-def fit_place_levels(rows: DataFrame, value: str, prior_sales: float, by: Sequence[str] = ()) -> DataFrame:
-    """The ``level`` of the logarithm ``value`` per ``by`` group, for each postal code seen and for every department.
+def fit_place_levels(
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    fraction: float = 0.5,
+    department_weight: float = 1,
+    country_weight: float = 0.1,
+) -> DataFrame:
+    """The ``level`` of each postal code seen, and of every department, whose rows have a null ``code_postal``.
 
-    The level of the surrounding area weighs as much as ``prior_sales`` of a place's own rows. Department
-    rows have a null ``code_postal``; a department without rows has the level of the country.
+    Args:
+        rows: Rows with a ``dept`` and a ``code_postal``.
+        value: The column to fit, a logarithm.
+        by: Columns whose groups are fitted apart.
+        fraction: The quantile that counts as typical.
+        department_weight: How many of a code's own rows its department's level is worth.
+        country_weight: How many of a department's rows the country's level is worth. Prices differ so much
+            between departments that by default the country only stands in where there is no sale.
     """
-    medians = materialize(
+    typical = (
         at_each_level(log_histogram(rows, [*by, "dept", "code_postal"], value))
         .groupBy(*by, "niveau", "dept", "code_postal")
-        .agg(*exprs("percentile(step, 0.5, count) AS median", "sum(count) AS size"))
+        .agg(*exprs(f"percentile(step, {fraction}D, count) AS typical", "sum(count) AS size"))
+        .transform(materialize)
     )
-    shrunk = f"coalesce((size * median + {prior_sales} * level) / (size + {prior_sales}), level) AS level"
 
-    country = medians.where("niveau = 'national'").selectExpr(
-        *by, f"explode({_EVERY_DEPARTMENT}) AS dept", "median AS level"
+    def leaning_on_level(weight: float) -> str:
+        return f"coalesce((size * typical + {weight}D * level) / (size + {weight}D), level) AS level"
+
+    country = typical.where("niveau = 'national'").selectExpr(
+        *by, f"explode({_EVERY_DEPARTMENT}) AS dept", "typical AS level"
     )
-    departments = join_lookup(
-        country, medians.where("niveau = 'dept' AND dept IS NOT NULL"), [*by, "dept"]
-    ).selectExpr(*by, "dept", shrunk)
-    codes = join_lookup(
-        medians.where("niveau = 'postal' AND code_postal IS NOT NULL"), departments, [*by, "dept"]
-    ).selectExpr(*by, "dept", "code_postal", shrunk)
+    departments = join_lookup(country, typical.where("niveau = 'dept' AND dept IS NOT NULL"), [*by, "dept"])
+    departments = departments.selectExpr(*by, "dept", leaning_on_level(country_weight))
+    codes = join_lookup(typical.where("niveau = 'postal' AND code_postal IS NOT NULL"), departments, [*by, "dept"])
+    codes = codes.selectExpr(*by, "dept", "code_postal", leaning_on_level(department_weight))
     return codes.unionByName(departments, allowMissingColumns=True)
 
 

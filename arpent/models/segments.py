@@ -1,6 +1,6 @@
 """Market segments: postal codes clustered by price level, size of premises and activity."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +29,15 @@ def segment_markets(profiles: DataFrame, segments: int = 6) -> DataFrame:
     segments = min(segments, profiles.select(*_FEATURES).distinct().count())
     if segments < 2:
         return profiles.withColumn("segment", F.lit(1))
-    model = _fit_without_empty_cluster(points, segments)
-    centres = model.clusterCenters()
-    cheapest_first = sorted(range(segments), key=lambda cluster: tuple(centres[cluster]))
-    segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
-    return model.transform(points).select(*profiles.columns, segment.alias("segment"))
+    # An unlucky start can leave a cluster empty.
+    for seed in _SEEDS:
+        clustered = KMeans(k=segments, seed=seed, maxIter=300, tol=1e-3).fit(points).transform(points)
+        means = clustered.groupBy("prediction").agg(F.expr("avg(ln(prix_m2_median))")).collect()
+        if len(means) == segments:
+            cheapest_first = [cluster for _, cluster in sorted((price, cluster) for cluster, price in means)]
+            segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
+            return clustered.select(*profiles.columns, segment.alias("segment"))
+    raise RuntimeError(f"k-means left one of {segments} segments empty with each of {len(_SEEDS)} seeds.")
 
 
 def _with_features(profiles: DataFrame) -> DataFrame:
@@ -43,11 +47,3 @@ def _with_features(profiles: DataFrame) -> DataFrame:
         for name, (mean, deviation) in zip(_FEATURES, moments)
     ]
     return profiles.withColumn("features", array_to_vector(F.array(*standardized)))
-
-
-def _fit_without_empty_cluster(points: DataFrame, clusters: int) -> KMeansModel:
-    for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-3).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model
-    raise RuntimeError(f"k-means left one of {clusters} segments empty with each of {len(_SEEDS)} seeds.")

@@ -13,9 +13,10 @@ from arpent.models.regression import fit_plane
 from arpent.scratch import materialize
 
 _LOG_SIZE = "ln(double(surface_reelle_bati) / 50)"
-_PRIOR_SALES = 2
-# Sales beyond half or twice their local level are mostly block sales and typos; they would tilt the slopes.
-_ORDINARY = "abs(log_price - level) < ln(2)"
+# Up to a third of the rows carry the price of several flats, so the middle of the others lies below the median.
+_TYPICAL_FRACTION = 1 / 3
+# Rows this far from their local level are mostly such block sales or typos, and would tilt the fit.
+_ORDINARY = "abs(log_price - level) < ln(1.5)"
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class ValuationModel:
         training = sales.where(F.col("date_mutation") < cutoff).withColumns(
             {"dept": department(), "log_price": F.ln("prix_m2")}
         )
-        levels = materialize(fit_place_levels(training, "log_price", _PRIOR_SALES))
+        levels = materialize(fit_place_levels(training, "log_price", fraction=_TYPICAL_FRACTION))
         ordinary = with_place_level(training, levels, "level").where(_ORDINARY)
         is_older = f"double(date_mutation < add_months(DATE '{cutoff}', -12))"
         fit = fit_plane(ordinary, [], y="log_price - level", u=_LOG_SIZE, v=is_older).first()
