@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -10,16 +11,20 @@ from arpent.operators.constraints import ConstraintError
 from arpent.operators.quality import QualityGateError
 from arpent.plans import deliveries
 from arpent.plans.market_run import Periods, Step, run_market
+from arpent.plans.publish import publish_warehouse
 from arpent.plans.runs import Run
 from arpent.queries import catalog
 from arpent.rules import LYON, MARSEILLE, PARIS, Rules
 from arpent.session import build_session
+from arpent.sources.database import Database
 from arpent.sources.lake import Lake
 from arpent.sources.warehouse import Warehouse
 
 log = logging.getLogger("arpent")
 
 CITIES = {"paris": PARIS, "lyon": LYON, "marseille": MARSEILLE}
+# The database login comes from the environment, since a command line is visible to other users.
+LOGIN_VARIABLES = {"user": "ARPENT_DB_USER", "password": "ARPENT_DB_PASSWORD"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -61,6 +66,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--city", choices=CITIES, default="paris")
         command.add_argument("--run-id", dest="run", type=Run, default=Run(), help="repeat an id to resume that run")
 
+    publish = commands.add_parser("publish", help="upsert district prices and trends into a relational database")
+    publish.set_defaults(command=_publish)
+    publish.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    publish.add_argument("--url", required=True, help="JDBC URL of the database")
+
     query = commands.add_parser("query", help="run one query over a folder of input tables")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=catalog(), metavar="NAME", help="a name from the list command")
@@ -99,6 +109,12 @@ def _backfill(options: argparse.Namespace) -> None:
     deliveries.backfill(warehouse, options.source, options.run, Rules(city=CITIES[options.city]))
 
 
+def _publish(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+    publish_warehouse(Warehouse(spark, options.warehouse), Database(spark, options.url, login))
+
+
 def _query(options: argparse.Namespace) -> None:
     result = catalog()[options.name](_session(options), options.data)
     if options.output:

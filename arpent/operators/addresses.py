@@ -1,4 +1,4 @@
-"""Repairing and unifying the postal codes, town names and street names that split or lose sales.
+"""Repairing and unifying the postal codes and town names that split or lose sales.
 
 Rows are counted per spelling first, so all further work is on the far smaller list of spellings.
 """
@@ -14,13 +14,9 @@ from arpent.functions.postal import (
     normalize_postal_code,
     postal_number,
 )
-from arpent.functions.text import street_key, town_key
-from arpent.operators.components import connected_components
+from arpent.functions.text import town_key
 from arpent.operators.skew import join_lookup
 from arpent.rules import PARIS, City
-from arpent.scratch import materialize
-
-_SPELLING = ("code_postal", "adresse_nom_voie")
 
 
 def postal_code_spellings(raw: DataFrame, city: City = PARIS) -> DataFrame:
@@ -68,77 +64,3 @@ def unify_towns(sales: DataFrame) -> DataFrame:
         )
         .drop("town")
     )
-
-
-def match_streets(raw: DataFrame, dominance: float = 10) -> DataFrame:
-    """Map each spelling of a street under a postal code to one canonical spelling, ``voie_canonique``.
-
-    Spellings with the same ``street_key`` are one name. Real streets often differ by a single letter, so a
-    name is taken for a typo of a commoner one only on evidence: both were given to the same parcel, or the
-    name lacks one letter of another that has ``dominance`` times its sales. Numbers must always agree.
-    ``match_kind`` is ``canonical``, ``variant`` for the same key, or ``typo``.
-    """
-    uses = materialize(
-        raw.dropna(subset=list(_SPELLING))
-        .withColumn("code_postal", normalize_postal_code())
-        .groupBy(*_SPELLING, "id_parcelle")
-        .agg(*exprs("count(*) AS lines", "count(DISTINCT id_mutation) AS sales"))
-    )
-    # The greater of two standings belongs to the name that is more likely right.
-    standing = "struct(sum(sales) OVER (PARTITION BY code_postal, name) AS sales, length(name) AS letters, name)"
-    spellings = materialize(
-        uses.groupBy(*_SPELLING)
-        .agg(*exprs("sum(lines) AS nb_lignes", "sum(sales) AS sales"))
-        .withColumn("name", street_key())
-        .withColumn("standing", F.expr(standing))
-    )
-    corrections = (
-        _typos_on_shared_parcels(uses, spellings)
-        .unionByName(_rare_omissions(spellings.select("code_postal", "name", "standing").distinct(), dominance))
-        .where("regexp_replace(name, '[^0-9]', '') = regexp_replace(likelier.name, '[^0-9]', '')")
-        .groupBy("code_postal", "name")
-        .agg(F.expr("max(likelier).name AS correct"))
-    )
-    # Each name follows one correction, so a typo between two real streets cannot join them.
-    streets = connected_components(
-        corrections.selectExpr("struct(code_postal, name) AS a", "struct(code_postal, correct AS name) AS b")
-    ).selectExpr("node.*", "component.name AS street")
-    return _name_streets(spellings.join(streets, ["code_postal", "name"], "left"))
-
-
-def _name_streets(spellings: DataFrame) -> DataFrame:
-    """Give each street the commonest spelling of its likeliest name."""
-    street = Window.partitionBy("code_postal", F.coalesce("street", "name"))
-    best = F.expr("max(struct(standing, nb_lignes, length(adresse_nom_voie), adresse_nom_voie))").over(street)
-    return spellings.withColumns({"best": best, "nb_lignes_voie": F.sum("nb_lignes").over(street)}).selectExpr(
-        *_SPELLING,
-        "nb_lignes",
-        "best.adresse_nom_voie AS voie_canonique",
-        "CASE WHEN adresse_nom_voie = best.adresse_nom_voie THEN 'canonical'"
-        " WHEN name = best.standing.name THEN 'variant' ELSE 'typo' END AS match_kind",
-        "nb_lignes_voie",
-    )
-
-
-def _typos_on_shared_parcels(uses: DataFrame, spellings: DataFrame, max_edits: int = 2) -> DataFrame:
-    """Names close to the ``likelier`` name of a parcel that they were given to: one comparison per name."""
-    parcel = ["code_postal", "id_parcelle"]
-    given = join_lookup(uses.select(*_SPELLING, "id_parcelle").dropna(), spellings, _SPELLING)
-    parcels = given.groupBy(*parcel).agg(*exprs("max(standing) AS likelier", "min(standing) AS least"))
-    rivals = (
-        join_lookup(given, parcels.where("least != likelier"), parcel, "inner")
-        .where(f"name != likelier.name AND abs(standing.letters - likelier.letters) <= {max_edits}")
-        .select("code_postal", "name", "likelier")
-    )
-    return rivals.where(f"levenshtein(name, likelier.name, {max_edits}) > 0")
-
-
-def _rare_omissions(names: DataFrame, dominance: float) -> DataFrame:
-    """Names that equal a far commoner, ``likelier`` name less one letter, found by joining on those shortenings."""
-    shortenings = (
-        names.where(f"standing.sales >= {dominance} AND name != ''")
-        .selectExpr("*", "explode(sequence(1, length(name))) AS dropped")
-        .selectExpr("code_postal", "overlay(name PLACING '' FROM dropped FOR 1) AS name", "standing AS likelier")
-    )
-    matches = names.join(shortenings, ["code_postal", "name"])
-    return matches.where(f"likelier.sales >= {dominance} * standing.sales").select("code_postal", "name", "likelier")

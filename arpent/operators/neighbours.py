@@ -104,8 +104,9 @@ def _candidates(points: DataFrame) -> DataFrame:
         "id_parcelle AS neighbour",
         "struct(longitude, latitude, x, y, z) AS other",
     )
+    # Spark's size estimates ignore what explode adds, and would let it broadcast a side that is not small.
     return (
-        searches.join(indexed, list(_CELL))
+        searches.join(indexed.hint("merge"), list(_CELL))
         .where(f"{_chord_to('other')} <= radius")
         .withColumn("distance_m", distance_m(*_POSITION, "other.longitude", "other.latitude"))
         .select(*_POSITION, "neighbour", "distance_m")

@@ -45,7 +45,7 @@ def aggregate_with_quantiles(
         weight: A column that says how many equal values each row stands for.
     """
     rows = rows.selectExpr("*", f"nanvl(CAST({value} AS double), NULL) AS _value", f"{weight} AS _weight")
-    if has_large_group(rows, keys):
+    if has_large_group(rows.where("_value IS NOT NULL"), keys):
         rows = _snap_to_brackets(rows, keys, fractions.values())
     # Spark evaluates the repeated call once, so all quantiles share one buffer.
     quantiles = f"percentile(_value, array({', '.join(f'{p}D' for p in fractions.values())}), _weight)"

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions.formatting import ranking_line
+from arpent.functions.numbers import round_half_up
 from arpent.operators.ordered import OrderedGroups
-from arpent.operators.prices import rounded_medians, select_year
+from arpent.operators.prices import district_price_stats, rounded_medians, select_year, stamp_period
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.scratch import materialize
 
@@ -20,14 +21,16 @@ def top_districts(stats: DataFrame, year: int, rules: Rules = DEFAULT_RULES) ->
     return top.select(F.row_number().over(Window.partitionBy("annee").orderBy(*order)).alias("rang"), "*")
 
 
-def with_report_lines(stats: DataFrame) -> DataFrame:
-    return stats.withColumn("ligne", ranking_line())
+def whole_year_ranking(sales: DataFrame, year: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``top_districts`` straight from a year's cleaned sales, with measures rounded as the warehouse would."""
+    stats = stamp_period(district_price_stats(sales), year)
+    measures = [name for name, sql_type in stats.dtypes if sql_type == "double"]
+    rounded = stats.withColumns({name: round_half_up(name).cast("decimal(38,2)") for name in measures})
+    return top_districts(rounded, year, rules)
 
 
-def ranking_text(ranking: DataFrame) -> DataFrame:
-    """The ``ligne`` of each row in rank order. A row with a missing measure is named rather than left blank."""
-    line = "coalesce(ligne, format_string('%-10s | mesures incomplètes', code_postal))"
-    return ranking.coalesce(1).sortWithinPartitions("rang").selectExpr(line)
+def with_report_lines(stats: DataFrame) -> DataFrame:
+    return stats.withColumn("ligne", ranking_line())
 
 
 def top_codes_per_department(sales: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -16,7 +16,7 @@ from arpent.plans.loads import log_quality
 from arpent.plans.runs import Run
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.schemas import YEARLY_PRICES
-from arpent.scratch import materialize
+from arpent.scratch import materialized
 from arpent.sources.csv_files import Delivery, list_deliveries, list_files, read_csv_files
 from arpent.sources.lake import Lake
 from arpent.sources.warehouse import Warehouse
@@ -55,15 +55,18 @@ def backfill(warehouse: Warehouse, source: str, run: Run, rules: Rules = DEFAULT
     Upserting deliveries one by one leaves each district with the figures of the last passing delivery that
     has it. A single upsert versioned by ``fetched_at`` ends the same way and parses the files only once.
     """
-    rows = materialize(read_csv_files(warehouse.spark, source).drop("file_name"))
-    passed = _log_verdicts(warehouse, source, rows, run, rules).where("passed").select(*DELIVERY)
-    stats = aggregate_with_median(clean_sales(rows, rules), [*DELIVERY, "code_postal"])
-    accepted = stats.join(passed, list(DELIVERY), "left_semi").withColumnRenamed("snapshot_year", "annee")
-    warehouse.table(YEARLY_PRICES).upsert(accepted, version=["fetched_at"])
+    with materialized(read_csv_files(warehouse.spark, source).drop("file_name")) as rows:
+        passed = _log_verdicts(warehouse, source, rows, run, rules).where("passed").select(*DELIVERY)
+        stats = aggregate_with_median(clean_sales(rows, rules), [*DELIVERY, "code_postal"])
+        accepted = stats.join(passed, list(DELIVERY), "left_semi").withColumnRenamed("snapshot_year", "annee")
+        warehouse.table(YEARLY_PRICES).upsert(accepted, version=["fetched_at"])
 
 
 def _log_verdicts(warehouse: Warehouse, source: str, rows: DataFrame, run: Run, rules: Rules) -> DataFrame:
     # A delivery whose files are all empty has no rows, yet must be logged as a failure.
     deliveries = list_files(warehouse.spark, source).select(*DELIVERY).distinct()
     counts = deliveries.join(quality_counts(rows, DELIVERY, rules), list(DELIVERY), "left")
-    return log_quality(warehouse, with_verdict(counts.fillna(0, list(QUALITY_COUNTS)), rules), run)
+    logged = log_quality(warehouse, with_verdict(counts.fillna(0, list(QUALITY_COUNTS)), rules), run)
+    if refused := logged.where("NOT passed").count():
+        log.warning("Run %s: %d deliveries kept too few rows and are refused", run.id, refused)
+    return logged

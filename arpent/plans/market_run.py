@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from arpent import schemas
 from arpent.operators import prices
 from arpent.operators.cleaning import clean_sales
-from arpent.operators.constraints import conform_to_schema
 from arpent.operators.quality import quality_gate, quality_report
-from arpent.operators.rankings import top_districts
+from arpent.operators.rankings import top_districts, whole_year_ranking
 from arpent.plans import loads, reports
 from arpent.plans.runs import Run, run_once
 from arpent.plans.summary import refresh_summary
@@ -118,7 +117,9 @@ class MarketRun:
 
     def ranking(self) -> DataFrame:
         """The districts from the dearest down, over the whole year."""
-        return top_districts(self._yearly_prices(), self.year, self.rules)
+        if self.periods == Periods.YEAR:
+            return top_districts(self.warehouse.table(schemas.DISTRICT_PRICES).read(self.year), self.year, self.rules)
+        return whole_year_ranking(clean_sales(self._city_rows(), self.rules), self.year, self.rules)
 
     def trends(self) -> DataFrame:
         return self.warehouse.table(schemas.MARKET_TRENDS).read(self.year)
@@ -131,19 +132,14 @@ class MarketRun:
         """Cleaning keeps nothing outside the city's department, so only that folder of the lake is read."""
         return self.lake.read(self.year, self.rules.city.department).withColumn("snapshot_year", F.col("annee"))
 
-    def _stats(self, periods: Periods) -> DataFrame:
+    def _stats(self) -> DataFrame:
         sales = clean_sales(self._city_rows(), self.rules)
-        if periods == Periods.YEAR:
+        if self.periods == Periods.YEAR:
             return prices.stamp_period(prices.district_price_stats(sales), self.year)
-        if periods == Periods.MONTHS:
+        if self.periods == Periods.MONTHS:
             sales = sales.where(F.year("date_mutation") == self.year)
         return prices.district_monthly_stats(sales)
 
-    def _yearly_prices(self) -> DataFrame:
-        if self.periods == Periods.YEAR:
-            return self.warehouse.table(schemas.DISTRICT_PRICES).read(self.year)
-        return conform_to_schema(self.run.stamp(self._stats(Periods.YEAR), "updated_at"), schemas.DISTRICT_PRICES)
-
     def _log_quality(self) -> None:
         report = quality_report(self.lake.read(self.year), rules=self.rules)
         labelled = report.selectExpr("*", f"{self.year} AS snapshot_year", "NULL AS fetched_at")
@@ -153,10 +149,10 @@ class MarketRun:
         loads.load_sales(self.warehouse, self._city_rows(), [self.year], self.run, self.rules)
 
     def _store_prices(self) -> None:
-        loads.load_prices(self.warehouse, self._stats(self.periods), self.run)
+        loads.load_prices(self.warehouse, self._stats(), self.run)
 
     def _write_ranking(self) -> None:
-        reports.write_ranking(self.warehouse, self._yearly_prices(), self.year, self.rules)
+        reports.write_ranking(self.warehouse, self.ranking(), self.year)
 
     def _write_trends(self) -> None:
         loads.replace_trends(self.warehouse, self.year, self.run)

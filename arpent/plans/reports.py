@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from arpent.operators.rankings import ranking_text, top_districts, with_report_lines
+from arpent.operators.rankings import with_report_lines
 from arpent.operators.trends import variation_alerts, with_alert_messages
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.sources.warehouse import Warehouse
 
 
-def write_ranking(warehouse: Warehouse, stats: DataFrame, year: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Write the report ``ranking_<year>`` and return its rows."""
-    ranking = with_report_lines(top_districts(stats, year, rules))
-    warehouse.write_report(f"ranking_{year}", ranking_text(ranking))
-    return ranking
+def write_ranking(warehouse: Warehouse, ranking: DataFrame, year: int) -> None:
+    """Write the few rows of ``top_districts`` as the report ``ranking_<year>``, in one file and in rank order.
+
+    A row with a missing measure is named rather than left blank.
+    """
+    line = "coalesce(ligne, format_string('%-10s | mesures incomplètes', code_postal))"
+    in_order = with_report_lines(ranking).coalesce(1).sortWithinPartitions("rang")
+    warehouse.write_report(f"ranking_{year}", in_order.selectExpr(line))
 
 
 def write_alerts(warehouse: Warehouse, trends: DataFrame, year: int, rules: Rules = DEFAULT_RULES) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.operators import addresses, maps, parcels
+from arpent.operators import addresses, maps, parcels, streets
 from arpent.operators.cleaning import plausible_sales
 from arpent.operators.neighbours import building_positions, nearest_buildings
 from arpent.schemas import MUTATIONS, STORED_SALES
@@ -41,4 +41,4 @@ def unify_town_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_street_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abbreviated and mistyped street names mapped to one spelling within each postal code."""
-    return addresses.match_streets(read_input(spark, data_dir, MUTATIONS))
+    return streets.match_streets(read_input(spark, data_dir, MUTATIONS))

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.functions.numbers import round_half_up
 from arpent.operators import prices, rankings
 from arpent.operators.cleaning import clean_sales, plausible_sales, priced_sales, with_place
 from arpent.queries import REPORT_YEAR
 from arpent.rules import LYON, MARSEILLE, PARIS
-from arpent.schemas import MUTATIONS, PRICE_MEASURES, STORED_SALES
+from arpent.schemas import MUTATIONS, STORED_SALES
 from arpent.sources.inputs import read_input
 
 
@@ -22,11 +21,10 @@ def _flats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Paris districts from the dearest down in the report year's file, with their lines of the report."""
     sales = _paris_flats(spark, data_dir).where(f"snapshot_year = {REPORT_YEAR}")
-    measures = ("prix_m2_median", "prix_m2_moyen", "surface_moyenne")
-    as_stored = {name: round_half_up(name).cast(PRICE_MEASURES[name]) for name in measures}
-    stats = prices.district_price_stats(sales).withColumns(as_stored)
-    ranking = rankings.top_districts(prices.stamp_period(stats, REPORT_YEAR), REPORT_YEAR)
-    return rankings.with_report_lines(ranking.select("rang", "code_postal", *measures, "nb_transactions"))
+    ranking = rankings.whole_year_ranking(sales, REPORT_YEAR)
+    return rankings.with_report_lines(
+        ranking.select("rang", "code_postal", "prix_m2_median", "prix_m2_moyen", "nb_transactions", "surface_moyenne")
+    )
 
 
 def district_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arpent.functions.postal import postal_from_district
 from arpent.operators import activity, series, trends
 from arpent.operators.cleaning import clean_sales, dated_sales
 from arpent.operators.prices import rounded_medians
 from arpent.operators.rankings import rank_moves
 from arpent.queries import REPORT_YEAR
-from arpent.schemas import MUTATIONS, PRICE_KEY, STORED_SALES
+from arpent.schemas import MUTATIONS, STORED_SALES
 from arpent.sources.inputs import read_input
 
 _INDEX_BASE_YEAR = 2019
@@ -20,7 +21,8 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Paris district's month-on-month change within the report year, straight from the raw files."""
     sales = dated_sales(clean_sales(read_input(spark, data_dir, MUTATIONS)))
-    return trends.period_variation(rounded_medians(sales, ["arrondissement", *PRICE_KEY]), REPORT_YEAR)
+    medians = rounded_medians(sales, ["arrondissement", "annee", "mois"])
+    return trends.period_variation(medians.withColumn("code_postal", postal_from_district()), REPORT_YEAR)
 
 
 def variation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

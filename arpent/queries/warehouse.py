@@ -11,6 +11,7 @@ from arpent.functions.periods import audit_time
 from arpent.operators import constraints, history
 from arpent.operators.cleaning import clean_sales
 from arpent.operators.prices import district_monthly_stats, reconcile
+from arpent.operators.rankings import top_districts, with_report_lines
 from arpent.operators.trends import variation_alerts, with_alert_messages
 from arpent.plans import loads, migration, summary
 from arpent.plans.publish import publish_prices
@@ -76,8 +77,9 @@ def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the twenty dearest stored rows of the report year as a text report, and return them with their lines."""
-    ranking = write_ranking(new_warehouse(spark), read_input(spark, data_dir, schemas.STORED_PRICES), REPORT_YEAR)
-    return ranking.selectExpr(
+    ranking = top_districts(read_input(spark, data_dir, schemas.STORED_PRICES), REPORT_YEAR)
+    write_ranking(new_warehouse(spark), ranking, REPORT_YEAR)
+    return with_report_lines(ranking).selectExpr(
         "rang",
         "code_postal",
         "mois",

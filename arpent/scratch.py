@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.sources import filesystem
+from arpent.sources.filesystem import OwnFolder
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -31,8 +33,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     gives the optimizer the true size of the rows and lets later steps read single columns. The new folder
     is removed when the application ends.
     """
+    table, folder = _write_to_new_folder(rows)
+    folder.remove_at_exit()
+    return table
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the new folder is removed at the end of the ``with`` block."""
+    table, folder = _write_to_new_folder(rows)
+    try:
+        yield table
+    finally:
+        folder.remove()
+
+
+def _write_to_new_folder(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    filesystem.remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = OwnFolder(spark, new_folder(spark, "intermediate"))
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder

@@ -49,7 +49,17 @@ def is_flag_raised(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
 
 
-def remove_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a folder that this application has just created removed when the application ends."""
-    system, location = _resolve(spark, folder)
-    system.deleteOnExit(location)
+class OwnFolder:
+    """A folder that this run is about to create, and the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._system, self._location = _resolve(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arpent.operators.constraints import conform_to_schema, require_valid
 from arpent.operators.merge import merge_by_key
 from arpent.schemas import TableSpec
-from arpent.scratch import materialize
+from arpent.scratch import materialized
 from arpent.sources import filesystem
 
 
@@ -80,19 +80,17 @@ class ParquetTable:
         before any is swapped in, so a job that stops halfway loses nothing: the next write finishes the swap.
         Without ``version`` columns, a key that comes in twice raises ``ConstraintError``.
         """
-        rows = materialize(rows.select(*self.spec.columns))
-        if not version:
-            require_valid(rows, self.spec)
-        incoming = self._prepare(rows)
-        touched = rows.groupBy(*self.spec.partition_by).count().collect()
-        count = sum(folder["count"] for folder in touched)
-        if count:
+        with materialized(rows.select(*self.spec.columns)) as batch:
+            if not version:
+                require_valid(batch, self.spec)
+            incoming = self._prepare(batch)
+            touched = batch.groupBy(*self.spec.partition_by).count().collect()
             stored = self.read().where(self._in_folders(touched))
             merged = merge_by_key(stored, incoming, self.spec.key, version, preserve)
             merged.write.mode("overwrite").parquet(self._staged_rows)
-            filesystem.set_flag(self.spark, self._publishing_flag)
-            self.recover()
-        return count
+        filesystem.set_flag(self.spark, self._publishing_flag)
+        self.recover()
+        return sum(folder["count"] for folder in touched)
 
     def recover(self) -> None:
         """Swap in the staged rows of an upsert, if that is still to be done."""

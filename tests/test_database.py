@@ -4,11 +4,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from arpent import cli
 from arpent.operators.constraints import ConstraintError
+from arpent.plans import loads, migration
+from arpent.plans.runs import Run
 from arpent.queries.warehouse import read_alerts_from_database
-from arpent.schemas import POSTAL_PRICES, PRICE_UPDATES, TableSpec
+from arpent.schemas import DISTRICT_PRICES, MARKET_TRENDS, POSTAL_PRICES, PRICE_UPDATES, STORED_PRICES, TableSpec
 from arpent.sources.database import Database, embedded_database
-from tests.support import final_plan, frame, tuples
+from arpent.sources.inputs import read_input
+from tests.support import assert_same_rows, final_plan, frame, tuples
 
 
 @pytest.fixture
@@ -63,3 +67,12 @@ def test_the_database_applies_the_alert_filter(spark, configure, awkward_dir):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = final_plan(read_alerts_from_database(spark, awkward_dir))
     assert "*Or(GreaterThan(variation_pct,2.00),LessThan(variation_pct,-2.00))" in plan
+
+
+def test_publishing_the_warehouse_twice_gives_an_exact_copy(spark, database, warehouse, awkward_dir):
+    migration.import_district_prices(warehouse, read_input(spark, awkward_dir, STORED_PRICES))
+    loads.replace_trends(warehouse, 2023, Run())
+    for _ in range(2):
+        assert cli.main(["publish", "--warehouse", warehouse.root, "--url", database.url]) == 0
+    for spec in (DISTRICT_PRICES, MARKET_TRENDS):
+        assert_same_rows(database.read(spec, "mois"), warehouse.table(spec).read())

@@ -9,6 +9,7 @@ from arpent import cli, schemas
 from arpent.operators.cleaning import clean_sales, normalize_column_names
 from arpent.operators.constraints import ConstraintError
 from arpent.operators.quality import QUALITY_COUNTS, QualityGateError, with_verdict
+from arpent.operators.rankings import top_districts
 from arpent.plans import deliveries, migration, reports
 from arpent.plans.market_run import Periods, run_market
 from arpent.plans.runs import Run
@@ -121,7 +122,7 @@ def test_backfill_skips_a_failing_delivery_and_keeps_the_old_log(warehouse, tmp_
 def test_a_missing_median_ranks_first_and_is_named_in_the_report(warehouse):
     measures = {"annee": 2023, "mois": 1, "prix_m2_moyen": 1, "nb_transactions": 1, "surface_moyenne": 1}
     rows = [{**measures, "code_postal": code, "prix_m2_median": median} for code, median in zip("ABC", [1, None, 2])]
-    reports.write_ranking(warehouse, frame(schemas.DISTRICT_PRICES, rows), 2023)
+    reports.write_ranking(warehouse, top_districts(frame(schemas.DISTRICT_PRICES, rows), 2023), 2023)
     assert [line[0] for line in report(warehouse, "ranking_2023")] == ["B", "C", "A"]
 
 

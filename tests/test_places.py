@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from arpent.functions.geo import cartesian_m
 from arpent.operators import neighbours
-from arpent.operators.addresses import match_streets
 from arpent.operators.maps import smooth_grid
+from arpent.operators.streets import match_streets
 from arpent.queries import places, places_sql
 from arpent.queries.common_sql import placed
 from arpent.schemas import MUTATIONS
