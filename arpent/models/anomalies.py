@@ -7,7 +7,7 @@ from arpent.functions.columns import exprs
 from arpent.functions.numbers import finite_or_null
 from arpent.models.levels import fit_place_levels, log_histogram, with_place_level
 from arpent.operators.cleaning import with_place
-from arpent.operators.skew import join_lookup
+from arpent.operators.skew import join_lookup, measured_lookup
 from arpent.scratch import materialize
 
 # The logarithms that are scored. A sale without a built area is priced as a whole, and never below one euro.
@@ -38,10 +38,10 @@ def score_sales(raw: DataFrame, threshold: float = 4) -> DataFrame:
     sales = materialize(_describe_sales(raw))
     measured = sales.selectExpr("*", f"stack({len(_SIGNALS)}, {signals}) AS (signal, value)").where("value IS NOT NULL")
 
-    levels = materialize(fit_place_levels(measured, "value", _PEERS, **_SURROUNDINGS))
+    levels = fit_place_levels(measured, "value", _PEERS, **_SURROUNDINGS)
     excesses = with_place_level(measured, levels, "level", by=_PEERS).selectExpr("*", "value - level AS excess")
     quartile_range = F.expr("percentile(step, 0.75, count) - percentile(step, 0.25, count) AS iqr")
-    spreads = materialize(log_histogram(excesses, _PEERS, "excess").groupBy(*_PEERS).agg(quartile_range))
+    spreads = measured_lookup(log_histogram(excesses, _PEERS, "excess").groupBy(*_PEERS).agg(quartile_range))
     z_score = f"excess / greatest(iqr / {_NORMAL_IQR}, {_MIN_SPREAD})"
     scores = (
         join_lookup(excesses, spreads, _PEERS)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from arpent.functions.periods import month_number, split_month_number
 from arpent.models.levels import fit_place_levels, with_place_level
 from arpent.operators.quantiles import aggregate_with_median
-from arpent.scratch import materialize
 
 # Places differ far less in how they move than in their level, so a move takes many sales to be believed.
 _DRIFT_WEIGHTS = {"department_weight": 30, "country_weight": 30}
@@ -25,12 +24,12 @@ def forecast_prices(sales: DataFrame, start: date, months: int) -> DataFrame:
     """``prix_prevu`` per code and ``month`` number from ``start`` on, learnt from the ``dated_sales`` before it."""
     first = start.year * 12 + start.month - 1
     training = sales.withColumns({"month": month_number(), "log_price": F.ln("prix_m2")}).where(f"month < {first}")
-    levels = materialize(fit_place_levels(training, "log_price"))
+    levels = fit_place_levels(training, "log_price")
 
     last_year = with_place_level(training.where(f"month >= {first - 12}"), levels, "level").selectExpr(
         "dept", "code_postal", "month", "log_price - level AS excess"
     )
-    drifts = materialize(fit_place_levels(last_year, "excess", **_DRIFT_WEIGHTS))
+    drifts = fit_place_levels(last_year, "excess", **_DRIFT_WEIGHTS)
     slope = f"least(greatest(coalesce(regr_slope(excess, month), 0), -{_MAX_MONTHLY_TREND}), {_MAX_MONTHLY_TREND})"
     # Rounding hides the order in which tasks added up, so that a rerun gives the same forecasts.
     trend, middle = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions.columns import exprs
 from arpent.operators.prices import at_each_level
-from arpent.operators.skew import join_lookup
+from arpent.operators.skew import broadcast_if_small, join_lookup
 from arpent.scratch import materialize
 
 _EVERY_DEPARTMENT = "array_append(transform(sequence(0, 99), number -> lpad(number, 2, '0')), NULL)"
@@ -57,11 +57,12 @@ def fit_place_levels(
     departments = departments.selectExpr(*by, "dept", leaning_on_level(country_weight))
     codes = join_lookup(typical.where("niveau = 'postal' AND code_postal IS NOT NULL"), departments, [*by, "dept"])
     codes = codes.selectExpr(*by, "dept", "code_postal", leaning_on_level(department_weight))
-    return codes.unionByName(departments, allowMissingColumns=True)
+    return materialize(codes.unionByName(departments, allowMissingColumns=True))
 
 
 def with_place_level(rows: DataFrame, levels: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the level of each row's postal code as ``name``, or that of its department if the code is new."""
+    levels = broadcast_if_small(levels, levels.count())
     codes = levels.where("code_postal IS NOT NULL").selectExpr(*by, "code_postal", "level AS _code_level")
     departments = levels.where("code_postal IS NULL").selectExpr(*by, "dept", "level AS _dept_level")
     joined = join_lookup(join_lookup(rows, codes, [*by, "code_postal"]), departments, [*by, "dept"])

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import exprs
-from arpent.operators.skew import join_lookup
-from arpent.scratch import materialize
+from arpent.operators.skew import join_lookup, measured_lookup
 
 PROPERTY_TYPES = ("Appartement", "Maison", "Local commercial")
 
@@ -43,7 +42,7 @@ class PropertyTypeModel:
         """Learn from the rows whose type is known."""
         traits = ", ".join(f"'{trait}', {category}" for trait, category in _TRAITS.items())
         per_type = (f"count_if(type_local = '{kind}') AS `{kind}`" for kind in PROPERTY_TYPES)
-        counts = materialize(
+        counts = measured_lookup(
             premises.where(has_known_type())
             .selectExpr("type_local", f"stack({len(_TRAITS)}, {traits}) AS (trait, category)")
             .groupBy("trait", "category")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from arpent.functions.postal import department
 from arpent.models.levels import fit_place_levels, with_place_level
 from arpent.models.regression import fit_plane
-from arpent.scratch import materialize
 
 _LOG_SIZE = "ln(double(surface_reelle_bati) / 50)"
 # Up to a third of the rows carry the price of several flats, so the middle of the others lies below the median.
@@ -32,7 +31,7 @@ class ValuationModel:
         training = sales.where(F.col("date_mutation") < cutoff).withColumns(
             {"dept": department(), "log_price": F.ln("prix_m2")}
         )
-        levels = materialize(fit_place_levels(training, "log_price", fraction=_TYPICAL_FRACTION))
+        levels = fit_place_levels(training, "log_price", fraction=_TYPICAL_FRACTION)
         ordinary = with_place_level(training, levels, "level").where(_ORDINARY)
         is_older = f"double(date_mutation < add_months(DATE '{cutoff}', -12))"
         fit = fit_plane(ordinary, [], y="log_price - level", u=_LOG_SIZE, v=is_older).first()

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.scratch import materialize
+
 MAX_GROUP_ROWS_SETTING = "spark.arpent.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 MAX_BROADCAST_ROWS = 500_000
@@ -26,6 +28,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def measured_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a lookup now, and mark it for broadcast if it is small.
+
+    Left to adaptive execution, that choice comes only after the other side of the join has been shuffled.
+    """
+    lookup = materialize(rows)
+    return broadcast_if_small(lookup, lookup.count())
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that may have a hot key to a lookup with few rows per key. Null keys match each other.
 

@@ -43,12 +43,12 @@ def load_sales(
     year_column = F.col("snapshot_year")
     for spec, rows in ((schemas.REJECTED_SALES, rejected), (schemas.SALES, fitting)):
         table = warehouse.table(spec)
-        new_years = [year for year in years if not table.exists(year)]
-        if new_years:
-            table.replace_partitions(rows.where(year_column.isin(new_years)))
-        # A stored year is replaced by name, since it must go even if nothing takes its place.
-        for year in sorted(set(years) - set(new_years)):
-            table.replace(rows.where(year_column == year), year)
+        if table.exists():
+            # Each year is replaced by name, since it must go even if nothing takes its place.
+            for year in years:
+                table.replace(rows.where(year_column == year), year)
+        else:
+            table.replace_partitions(rows.where(year_column.isin(list(years))))
 
 
 def load_prices(warehouse: Warehouse, stats: DataFrame, run: Run) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arpent.functions.periods import audit_time
 from arpent.operators.cleaning import priced_sales
 from arpent.operators.prices import monthly_summary
-from arpent.operators.skew import join_lookup
+from arpent.operators.skew import join_lookup, measured_lookup
 from arpent.schemas import MONTHLY_SUMMARY, SUMMARY_KEY
 from arpent.scratch import materialize
 from arpent.sources.warehouse import Warehouse
@@ -33,7 +33,7 @@ def refresh_touched_groups(warehouse: Warehouse, stored_sales: DataFrame, loaded
     A median cannot be updated from new rows alone, so a touched group is recomputed from all its sales.
     """
     sales = priced_sales(stored_sales).withColumn("is_new", F.col("created_at") >= audit_time(loaded_since))
-    touched = materialize(sales.where("is_new").select(*SUMMARY_KEY).distinct())
+    touched = measured_lookup(sales.where("is_new").select(*SUMMARY_KEY).distinct())
     groups = monthly_summary(join_lookup(sales, touched, SUMMARY_KEY, "left_semi"), "count_if(is_new) AS nb_new")
     groups = materialize(groups)
     warehouse.table(MONTHLY_SUMMARY).upsert(groups)

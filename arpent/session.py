@@ -11,6 +11,15 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of each column costs a dozen JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run compiles more than the hundred classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_LOCAL_SETTINGS = {
+    # Listing local folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Smaller tasks than a cluster wants keep all cores busy on data that fits one machine.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -18,5 +27,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Return a session on ``local_cores`` cores of this machine, or on the master given to spark-submit."""
     builder = SparkSession.builder.appName("arpent").config(map=_SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -49,6 +49,14 @@ def is_flag_raised(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
 
 
+def raised_flags(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the raised flags in a folder. Usually there are none, which its total size shows at once."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location) or system.getContentSummary(location).getLength() == 0:
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location) if status.getLen() > 0]
+
+
 class OwnFolder:
     """A folder that this run is about to create, and the only kind that the library removes."""
 

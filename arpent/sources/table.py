@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, eq
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +15,23 @@ from arpent.sources import filesystem
 
 
 class UnfinishedWriteError(RuntimeError):
-    """A table was read after a job stopped while swapping its folders."""
+    """Rows were asked for that a job is replacing, or was replacing when it stopped."""
 
 
 class ParquetTable:
     """A Parquet folder with a declared schema. It takes one writer at a time.
 
-    Every write converts its rows to the declared types, and fails on a value that does not fit.
+    Every write converts its rows to the declared types, and fails on a value that does not fit. A write
+    that destroys old rows keeps a flag raised in ``<path>.state`` until the new ones are all there.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
-        self._staged_rows = f"{self.path}.staged/rows"
-        self._publishing_flag = f"{self.path}.staged/publishing"
+        self._staged_rows = f"{self.path}.state/staged"
+        self._publishing_flag = f"{self.path}.state/publishing"
+        self._replacing_flags = f"{self.path}.state/replacing"
 
     def exists(self, *folder: int | str) -> bool:
         return filesystem.exists(self.spark, self._folder_path(folder))
@@ -42,10 +44,10 @@ class ParquetTable:
     def read(self, *folder: int | str) -> DataFrame:
         """All rows, or those of one folder given by its leading partition values. No other folder is listed.
 
-        A table or folder that was never written has no rows.
+        A table or folder that was never written has no rows. A half-written one raises ``UnfinishedWriteError``.
         """
-        if filesystem.is_flag_raised(self.spark, self._publishing_flag):
-            raise UnfinishedWriteError(f"{self.path} is half written: restart its job or call recover().")
+        if self._is_half_written(folder):
+            raise UnfinishedWriteError(f"{self._folder_path(folder)} is half written: restart the job that writes it.")
         if not self.exists(*folder):
             return self.empty()
         stored = self.spark.read.schema(self.spec.ddl).option("basePath", self.path).parquet(self._folder_path(folder))
@@ -63,7 +65,11 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame, *folder: int | str) -> None:
         """Replace all rows, or those of one folder given by its leading partition values, even with none."""
-        self._save(self._prepare(rows), mode="overwrite", folder=folder)
+        conformed = self._prepare(rows)
+        flag = f"{self._replacing_flags}/{'.'.join(['table', *self._folder_names(folder)])}"
+        filesystem.set_flag(self.spark, flag)
+        self._save(conformed, mode="overwrite", folder=folder)
+        filesystem.set_flag(self.spark, flag, raised=False)
 
     def is_complete(self) -> bool:
         """Whether a write of the whole table has run to its end."""
@@ -103,11 +109,23 @@ class ParquetTable:
         self.recover()
         return conform_to_schema(rows, self.spec)
 
-    def _folder_path(self, folder: Sequence[int | str]) -> str:
+    def _is_half_written(self, folder: Sequence[int | str]) -> bool:
+        for flag in filesystem.raised_flags(self.spark, self._replacing_flags):
+            _, *replaced = flag.split(".")
+            overlaps = all(map(eq, replaced, self._folder_names(folder)))
+            # A replacement that failed before it removed anything leaves the old success marker in place.
+            if overlaps and not filesystem.exists(self.spark, "/".join([self.path, *replaced, "_SUCCESS"])):
+                return True
+        return filesystem.is_flag_raised(self.spark, self._publishing_flag)
+
+    def _folder_names(self, folder: Sequence[int | str]) -> list[str]:
         plain = all(filesystem.is_plain_name(str(value)) for value in folder)
         if not plain or len(folder) > len(self.spec.partition_by):
             raise ValueError(f"{folder} does not name a folder of {self.spec.name}.")
-        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.spec.partition_by, folder))])
+        return [f"{column}={value}" for column, value in zip(self.spec.partition_by, folder)]
+
+    def _folder_path(self, folder: Sequence[int | str]) -> str:
+        return "/".join([self.path, *self._folder_names(folder)])
 
     def _in_folders(self, folders: Sequence[Row]) -> Column:
         def among_values(name: str) -> Column:

@@ -14,14 +14,14 @@ from tests import awkward
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> Iterator[SparkSession]:
     session = build_session(
+        local_cores=os.cpu_count(),
         settings={
-            "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows any zoneless timestamp that gets shifted.
             "spark.sql.session.timeZone": "Europe/Paris",
-        }
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

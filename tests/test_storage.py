@@ -102,6 +102,26 @@ def test_an_upsert_that_stops_while_swapping_folders_loses_nothing(warehouse, mo
     assert tuples(table.read(), "code_postal") == [("A",), ("B",), ("C",)]
 
 
+def test_a_year_that_was_half_replaced_cannot_be_read_until_it_is_written_again(warehouse, monkeypatch):
+    table = warehouse.table(schemas.DISTRICT_PRICES)
+    table.replace(prices(price("A", annee=2022), price("A")))
+
+    def stop_after_removing_the_old_rows(*_arguments, **_options):
+        for path in Path(table.path).glob("annee=2023/*"):
+            path.unlink()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ParquetTable, "_save", stop_after_removing_the_old_rows)
+        table.replace(prices(price("B")), 2023)
+    for folder in ([], [2023]):
+        with pytest.raises(UnfinishedWriteError):
+            table.read(*folder)
+    assert table.read(2022).count() == 1
+    table.replace(prices(price("B")), 2023)
+    assert tuples(table.read(), "annee", "code_postal") == [(2022, "A"), (2023, "B")]
+
+
 def test_a_folder_name_cannot_lead_out_of_its_table(warehouse):
     table = warehouse.table(schemas.QUALITY_RUNS)
     with pytest.raises(ValueError, match="does not name a folder"):
