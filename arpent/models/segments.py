@@ -1,5 +1,7 @@
 """Market segments: postal codes clustered by price level, size of premises and activity."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,8 +12,7 @@ from arpent.scratch import materialize
 
 # Price comes first: segments are numbered by it.
 _FEATURES = ("prix_m2_median", "surface_mediane", "nb_transactions")
-# The start of k-means depends on how rows are partitioned, so that is fixed rather than left to the cluster.
-_PARTITIONS = 8
+_CODES_PER_PARTITION = 2000
 _SEEDS = range(10)
 
 
@@ -25,10 +26,13 @@ def market_profiles(sales: DataFrame) -> DataFrame:
 def segment_markets(profiles: DataFrame, segments: int = 6) -> DataFrame:
     """Add ``segment``, from 1 for the cheapest, by k-means on the standardized logarithms of the profiles."""
     profiles = materialize(profiles)
-    points = _with_features(profiles).repartition(_PARTITIONS, "code_postal").sortWithinPartitions("code_postal")
-    segments = min(segments, profiles.select(*_FEATURES).distinct().count())
+    codes, distinct_points = profiles.selectExpr("count(*)", f"count(DISTINCT {', '.join(_FEATURES)})").first()
+    segments = min(segments, distinct_points)
     if segments < 2:
         return profiles.withColumn("segment", F.lit(1))
+    # The start of k-means depends on how rows are partitioned, so that follows the data and not the cluster.
+    partitions = math.ceil(codes / _CODES_PER_PARTITION)
+    points = _with_features(profiles).repartition(partitions, "code_postal").sortWithinPartitions("code_postal")
     # An unlucky start can leave a cluster empty.
     for seed in _SEEDS:
         clustered = KMeans(k=segments, seed=seed, maxIter=300, tol=1e-3).fit(points).transform(points)
