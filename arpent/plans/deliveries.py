@@ -35,7 +35,7 @@ def land_deliveries(spark: SparkSession, source: str, lake: Lake, concurrent_yea
     @inheritable_thread_target(spark)
     def land_in_order(editions: Sequence[Delivery]) -> None:
         for edition in editions:
-            lake.replace_year(read_csv_files(spark, edition.path), edition.snapshot_year)
+            lake.replace_year(read_csv_files(spark, edition.path, lake.columns), edition.snapshot_year)
             log.info("Landed %d as fetched at %s", edition.snapshot_year, edition.fetched_at)
 
     years = [list(editions) for _, editions in groupby(list_deliveries(spark, source), attrgetter("snapshot_year"))]

@@ -7,6 +7,7 @@ from arpent.operators import activity, series, trends
 from arpent.operators.cleaning import clean_sales, dated_sales
 from arpent.operators.prices import rounded_medians
 from arpent.operators.rankings import rank_moves
+from arpent.operators.trailing import trailing_year_prices
 from arpent.queries import REPORT_YEAR
 from arpent.schemas import MUTATIONS, STORED_SALES
 from arpent.sources.inputs import read_input
@@ -47,7 +48,7 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_year_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and mean over each postal code's last twelve months of sales."""
-    return series.trailing_year_prices(_sales(spark, data_dir))
+    return trailing_year_prices(_sales(spark, data_dir))
 
 
 def gap_filled_price_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str] = SALE_COLUMNS) -> None:
         spec = TableSpec("lake", {"annee": "int", "dept": "string", **columns}, partition_by=("annee", "dept"))
+        self.columns = columns
         self._table = ParquetTable(spark, root, spec)
 
     def append(self, rows: DataFrame) -> None:

@@ -137,7 +137,7 @@ class ParquetTable:
     def _save(self, rows: DataFrame, mode: str, folder: Sequence[int | str] = (), dynamic: bool = False) -> None:
         fixed, below = self.spec.partition_by[: len(folder)], self.spec.partition_by[len(folder) :]
         # Rebalancing gathers a small folder into one file and splits a hot one over many tasks.
-        rows = rows.drop(*fixed).hint("rebalance", *(below or self.spec.sort_by[:1]))
+        rows = rows.hint("rebalance", *(below or self.spec.sort_by[:1] or self.spec.key)).drop(*fixed)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*below, *self.spec.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
