@@ -25,10 +25,10 @@ PRESERVED_ON_UPDATE = ("arrondissement",)
 def log_quality(warehouse: Warehouse, report: DataFrame, run: Run) -> DataFrame:
     """Append a run's quality rows to the log and return them as logged.
 
-    Each run appends a folder of its own, so a retry replaces its rows instead of doubling them.
+    Each run appends a folder of its own per year, so a retry replaces its rows instead of doubling them.
     """
     table = warehouse.table(schemas.QUALITY_RUNS)
-    table.replace(run.stamp(report, "date_run"), run.id)
+    table.replace_partitions(run.stamp(report, "date_run"))
     return table.read(run.id)
 
 

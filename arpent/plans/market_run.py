@@ -113,7 +113,7 @@ class MarketRun:
 
     def quality(self) -> DataFrame:
         """The row that this run logged."""
-        return self.warehouse.table(schemas.QUALITY_RUNS).read(self.run.id)
+        return self.warehouse.table(schemas.QUALITY_RUNS).read(self.run.id, self.year)
 
     def ranking(self) -> DataFrame:
         """The districts from the dearest down, over the whole year."""

@@ -207,7 +207,7 @@ QUALITY_RUNS = TableSpec(
         "passed": "boolean",
     },
     key=("run_id", *_DELIVERY),
-    partition_by=("run_id",),
+    partition_by=("run_id", "snapshot_year"),
 )
 MARKET_TRENDS = TableSpec(
     "market_trends",

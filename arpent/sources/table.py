@@ -1,5 +1,6 @@
 """A warehouse table: a plain Parquet folder that any Spark job can read, with the writes that jobs need."""
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_, eq
@@ -29,8 +30,7 @@ class ParquetTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
-        self._staged_rows = f"{self.path}.state/staged"
-        self._publishing_flag = f"{self.path}.state/publishing"
+        self._upserts = f"{self.path}.state/upserts"
         self._replacing_flags = f"{self.path}.state/replacing"
 
     def exists(self, *folder: int | str) -> bool:
@@ -86,24 +86,31 @@ class ParquetTable:
         before any is swapped in, so a job that stops halfway loses nothing: the next write finishes the swap.
         Without ``version`` columns, a key that comes in twice raises ``ConstraintError``.
         """
+        staging = filesystem.OwnFolder(self.spark, f"{self._upserts}/{uuid.uuid4().hex}")
         with materialized(rows.select(*self.spec.columns)) as batch:
             if not version:
                 require_valid(batch, self.spec)
             incoming = self._prepare(batch)
             touched = batch.groupBy(*self.spec.partition_by).count().collect()
             stored = self.read().where(self._in_folders(touched))
-            merged = merge_by_key(stored, incoming, self.spec.key, version, preserve)
-            merged.write.mode("overwrite").parquet(self._staged_rows)
-        filesystem.set_flag(self.spark, self._publishing_flag)
+            merge_by_key(stored, incoming, self.spec.key, version, preserve).write.parquet(f"{staging.path}/rows")
+        filesystem.set_flag(self.spark, f"{staging.path}/pending")
         self.recover()
+        staging.remove()
         return sum(folder["count"] for folder in touched)
 
     def recover(self) -> None:
         """Swap in the staged rows of an upsert, if that is still to be done."""
-        if filesystem.is_flag_raised(self.spark, self._publishing_flag):
-            staged = self.spark.read.schema(self.spec.ddl).parquet(self._staged_rows)
+        for staging in self._pending_upserts():
+            staged = self.spark.read.schema(self.spec.ddl).parquet(f"{staging}/rows")
             self._save(staged, mode="overwrite", dynamic=True)
-            filesystem.set_flag(self.spark, self._publishing_flag, raised=False)
+            filesystem.set_flag(self.spark, f"{staging}/pending", raised=False)
+
+    def _pending_upserts(self) -> list[str]:
+        if not filesystem.exists(self.spark, self._upserts):
+            return []
+        folders = (f"{self._upserts}/{name}" for name in filesystem.list_names(self.spark, self._upserts))
+        return [folder for folder in folders if filesystem.is_flag_raised(self.spark, f"{folder}/pending")]
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         self.recover()
@@ -116,7 +123,7 @@ class ParquetTable:
             # A replacement that failed before it removed anything leaves the old success marker in place.
             if overlaps and not filesystem.exists(self.spark, "/".join([self.path, *replaced, "_SUCCESS"])):
                 return True
-        return filesystem.is_flag_raised(self.spark, self._publishing_flag)
+        return bool(self._pending_upserts())
 
     def _folder_names(self, folder: Sequence[int | str]) -> list[str]:
         plain = all(filesystem.is_plain_name(str(value)) for value in folder)

@@ -11,7 +11,7 @@ from arpent.operators.constraints import ConstraintError
 from arpent.operators.quality import QUALITY_COUNTS, QualityGateError, with_verdict
 from arpent.operators.rankings import top_districts
 from arpent.plans import deliveries, migration, reports
-from arpent.plans.market_run import Periods, run_market
+from arpent.plans.market_run import Periods, Step, run_market
 from arpent.plans.runs import Run
 from arpent.rules import City, Rules
 from arpent.sources.lake import Lake
@@ -95,6 +95,14 @@ def test_a_refused_delivery_is_logged_once_and_loads_nothing(start, warehouse, t
     assert not any(warehouse.table(spec).exists() for spec in RESULT_TABLES)
 
 
+def test_one_run_id_can_cover_several_years(spark, warehouse, tmp_path):
+    source, lake = write_csv(tmp_path / "source" / "sales.csv"), str(tmp_path / "lake")
+    for year in (2022, 2023):
+        run = run_market(spark, source, lake, warehouse.root, year, run=Run("today"), stop_after=Step.GATE)
+        assert tuples(run.quality(), "snapshot_year") == [(year,)]
+    assert tuples(warehouse.table(schemas.QUALITY_RUNS).read(), "snapshot_year") == [(2022,), (2023,)]
+
+
 def test_a_price_too_large_for_its_column_fails_the_run(start, tmp_path):
     with pytest.raises(ConstraintError, match="prix_m2_max"):
         start(write_csv(tmp_path / "source" / "sales.csv", [KEPT[0].replace("500000", "5000000000")]))

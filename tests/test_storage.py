@@ -46,6 +46,7 @@ def test_upsert_leaves_the_files_of_other_years_alone(warehouse):
     untouched = table.read(2022).inputFiles()
     table.upsert(prices(price("B")))
     assert table.read(2022).inputFiles() == untouched
+    assert not list(Path(f"{table.path}.state").rglob("*.parquet")), "no staged copy stays behind"
 
 
 @pytest.mark.parametrize(
