@@ -1,8 +1,8 @@
 """Ready-made jobs and analyses over a folder of input tables.
 
-Every public function in the modules of this package takes ``(spark, data_dir)`` and returns a DataFrame.
+Every public function of the modules in ``TOPICS`` takes ``(spark, data_dir)`` and returns a DataFrame.
 Those that write do so in a new folder under ``spark.checkpoint.dir`` and return what they read back.
-Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL for the tests.
+Beside a module, ``<module>_sql`` states in plain DuckDB SQL those of its results that SQL can, for the tests.
 """
 
 import inspect

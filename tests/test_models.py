@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from arpent.models.anomalies import score_sales
 from arpent.models.property_type import PROPERTY_TYPES
@@ -15,6 +16,7 @@ from arpent.models.segments import segment_markets
 from arpent.queries import models
 from arpent.queries.common_sql import DATED_SALES, IS_FLAT, PRICED_SALES
 from arpent.schemas import MUTATIONS, STORED_SALES
+from arpent.sources.inputs import read_input
 from tests.support import assert_same_rows, flat, frame, run_sql, tuples, write_input
 
 PROFILE = ["prix_m2_median", "surface_mediane", "nb_transactions"]
@@ -160,3 +162,20 @@ def test_planted_errors_get_the_highest_scores_and_the_right_reasons():
 
     assert [reason for _, reason, _ in scored] == [*planted, *[None] * (len(harmless) + 600)]
     assert min(score for _, reason, score in scored if reason) > max(score for _, reason, score in scored if not reason)
+
+
+def test_every_sale_gets_one_finite_score(spark, awkward_dir):
+    scores = tuples(models.score_suspicious_sales(spark, awkward_dir), "id_mutation", "score")
+    sales = tuples(run_sql(awkward_dir, "SELECT DISTINCT id_mutation FROM mutations"))
+    assert [(sale,) for sale, score in scores if 0 <= score < math.inf] == sales
+
+
+def test_extra_zeros_planted_in_the_sample_sales_are_found(spark, data_dir):
+    # Every fiftieth sale is deliberately corrupted for the test.
+    corrupted = read_input(spark, data_dir, MUTATIONS).withColumn(
+        "valeur_fonciere", F.expr("valeur_fonciere * IF(id_mutation % 50 = 0, 10, 1)")
+    )
+    scored = score_sales(corrupted).where("kind != 'unbuilt' AND valeur_fonciere > 0").toArrow().to_pandas()
+    flagged, planted = scored.reason.notna(), scored.id_mutation % 50 == 0
+    assert flagged[planted].mean() > 0.9
+    assert flagged[~planted].mean() < 0.1
