@@ -1,5 +1,7 @@
 """The repeat-sales price index of Bailey, Muth and Nourse (1963)."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -7,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from arpent.functions.columns import exprs
 
+# The share of the first residual at which the equations count as solved.
+_RESIDUAL = 1e-15
+
 
 def repeat_sales_index(pairs: DataFrame) -> DataFrame:
     """Fit one index value per quarter to the log price ratios of ``repeat_sale_pairs``.
@@ -33,35 +38,52 @@ def repeat_sales_index(pairs: DataFrame) -> DataFrame:
 
 
 def _solve(links: pd.DataFrame) -> pa.Table:
+    """Solve the normal equations without forming their matrix, since mistyped years can add many quarters."""
     quarters = np.union1d(links.bought, links.sold)
     bought, sold = np.searchsorted(quarters, links.bought), np.searchsorted(quarters, links.sold)
-    size = len(quarters)
+    size, pairs = len(quarters), links.pairs.to_numpy()
+    pair_counts = np.bincount(bought, pairs, size) + np.bincount(sold, pairs, size)
+    is_free = _earliest_connected(bought, sold, size) != np.arange(size)
 
-    shared_pairs = np.zeros((size, size), dtype=np.int64)
-    shared_pairs[bought, sold] = shared_pairs[sold, bought] = links.pairs
-    pair_counts = shared_pairs.sum(axis=1)
-    net_gains = np.bincount(sold, links.log_gain, size) - np.bincount(bought, links.log_gain, size)
+    def net_per_quarter(gains: np.ndarray) -> np.ndarray:
+        return is_free * (np.bincount(sold, gains, size) - np.bincount(bought, gains, size))
 
-    free = ~_starts_a_set(shared_pairs > 0)
-    log_index = np.zeros(size)
-    log_index[free] = np.linalg.solve((np.diag(pair_counts) - shared_pairs)[np.ix_(free, free)], net_gains[free])
+    log_index = _conjugate_gradient(
+        lambda logs: net_per_quarter(pairs * (logs[sold] - logs[bought])),
+        target=net_per_quarter(links.log_gain.to_numpy()),
+        diagonal=pair_counts,
+    )
     return pa.table(
         {
             "annee": quarters // 4,
             "trimestre": quarters % 4 + 1,
-            "nb_pairs": pair_counts,
+            "nb_pairs": pair_counts.astype(np.int64),
             "indice": 100 * np.exp(log_index),
         }
     )
 
 
-def _starts_a_set(linked: np.ndarray) -> np.ndarray:
-    """Mark the quarters from which no chain of links leads to an earlier one."""
-    starts, reached = np.zeros((2, len(linked)), dtype=bool)
-    for quarter in range(len(linked)):
-        starts[quarter] = not reached[quarter]
-        frontier = starts & ~reached
-        while frontier.any():
-            reached |= frontier
-            frontier = linked[frontier].any(axis=0) & ~reached
-    return starts
+def _earliest_connected(bought: np.ndarray, sold: np.ndarray, size: int) -> np.ndarray:
+    """For each quarter, the earliest one that a chain of links leads to."""
+    earliest = np.arange(size)
+    while (earliest[bought] != earliest[sold]).any():
+        earlier, later = np.sort([earliest[bought], earliest[sold]], axis=0)
+        np.minimum.at(earliest, later, earlier)
+        earliest = earliest[earliest]
+    return earliest
+
+
+def _conjugate_gradient(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """The ``x`` with ``multiply(x) = target``, for a positive definite matrix with the given diagonal."""
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / diagonal
+    error = initial_error = residual @ direction
+    while error > _RESIDUAL**2 * initial_error:
+        effect = multiply(direction)
+        step = error / (direction @ effect)
+        solution, residual = solution + step * direction, residual - step * effect
+        previous_error, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + direction * (error / previous_error)
+    return solution

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -124,3 +125,10 @@ def test_each_connected_set_of_quarters_starts_at_100():
         (2020, 4, 2, *close(200)),
         (2021, 1, 1, *close(300)),
     ]
+
+
+def test_an_index_over_a_chain_of_thousands_of_quarters():
+    days = [date(1600 + number // 4, number % 4 * 3 + 1, 1) for number in range(6000)]
+    resales = [(sold, (sold - bought).days, 1.001) for bought, sold in pairwise(days)]
+    index = repeat_sales_index(frame("date_mutation date, days_held int, price_ratio double", resales))
+    assert [row[-1] for row in tuples(index)] == pytest.approx(100 * 1.001 ** np.arange(6000), rel=1e-8)
