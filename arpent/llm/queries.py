@@ -3,22 +3,78 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.llm.decontamination import find_benchmark_passages
 from arpent.llm.embedding_dedup import near_duplicate_vectors
+from arpent.llm.language import fit_language_model, identify_language
+from arpent.llm.licenses import scan_licenses
 from arpent.llm.minhash import MinHash, near_duplicate_components
 from arpent.llm.mixing import cyclic_weights, plan_mix
+from arpent.llm.quality import fit_quality_model, score_quality
 from arpent.llm.secrets import scan_secrets
 from arpent.llm.sharding import assign_shards
+from arpent.llm.toxicity import fit_toxicity_model, score_toxicity
 
 # The weights that the sources get in turn, the most times a document is repeated, and the number of shards.
 WEIGHT_CYCLE = (5, 2, 1)
 MAX_EPOCHS = 3
 SHARDS = 8
+# A score from here up predicts label 1.
+DECISION_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text, learnt without the labels of the fifth that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    return _decisions(score_quality(docs, fit_quality_model(docs, labels)), "quality", held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learnt without the labels of the quarter that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
+    return _decisions(score_toxicity(docs, fit_toxicity_model(docs, labels)), "toxicity", held_out)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt without the third that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = fit_language_model(docs, docs.where(~held_out).selectExpr("doc_id", "lang AS label"))
+    identified = identify_language(docs, model).withColumn("held_out", held_out)
+    return identified.selectExpr("doc_id", "held_out", "language AS lang_pred", "language_score AS score", "ambiguous")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, how many, which, and the least edit distance to any."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_benchmark_passages(docs, items).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(array_distinct(leaks.item_id))) AS n_items",
+        "array_join(sort_array(array_distinct(leaks.item_id)), ',') AS items",
+        "array_min(leaks.distance) AS min_distance",
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the places and labels of licence names, all labels, and the best coverage of a template."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumn("names", F.expr("filter(licenses, finding -> finding.phrase)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(names)) AS n_base",
+        "array_min(names.first_word) AS first_word",
+        "array_max(names.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(names.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(licenses.label)), ',') AS labels",
+        "coalesce(array_max(licenses.coverage), 0) AS score",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, with no source beyond three epochs."""
     docs = read_table(spark, data_dir, "documents")
@@ -59,3 +115,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(listed("filter(secrets, part -> part.strong)"), 256)
     found = scan_secrets(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _decisions(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
+    predicted = (F.col(score) >= DECISION_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))

@@ -105,3 +105,20 @@ class Words:
             grams *= _GOLDEN_RATIO
             grams[:-step] += self.hashes[step:] * (remaining[:-step] > step)
         return mix(grams)
+
+    def pair_slots(self, bits: int) -> np.ndarray:
+        """For each word, the slot that it and the next have in a table of ``2 ** bits``."""
+        pairs = self.hashes * _GOLDEN_RATIO + np.roll(self.hashes, -1)
+        return (pairs >> np.uint64(64 - bits)).view(np.int64)
+
+    def locate(self, starts: list[int], ends: list[int]) -> list[dict]:
+        """Where ranges of words lie in their own text: by their first and last word, and in code points."""
+        if not starts:
+            return []
+        first, last = np.array(starts), np.array(ends) - 1
+        texts, continuations = self.owners[first], np.flatnonzero(self.data & 0xC0 == 0x80)
+        origin, start, end = (
+            at - np.searchsorted(continuations, at) for at in (self.origins[texts], self.starts[first], self.ends[last])
+        )
+        places = np.stack([first - self.bounds[texts], last - self.bounds[texts], start - origin, end - origin], 1)
+        return [dict(zip(("first_word", "last_word", "start", "end"), place)) for place in places.tolist()]
