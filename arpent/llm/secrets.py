@@ -19,8 +19,8 @@ from arpent.scratch import materialize
 class Pattern(NamedTuple):
     """A Java regular expression for one kind of part.
 
-    The part is its ``group``, which must end where the match ends and be found again in the match alone. Matches
-    are taken leftmost and without overlap; then those whose part is under ``min_length`` characters are dropped.
+    The part is its ``group``, which must end where the match ends. Matches are taken leftmost and without overlap;
+    then those whose part is under ``min_length`` characters are dropped.
     """
 
     kind: str
@@ -36,6 +36,7 @@ _VALUE = r"[A-Za-z0-9+/_.=-]"
 _BASE64 = r"[A-Za-z0-9+/_-]"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{1,5})?"
 _MIXED = "".join(f"(?={_BASE64}{{0,127}}{needed})" for needed in ("[0-9]", "[A-Z]", "[a-z]"))
+_RANDOM = rf"(?<![A-Za-z0-9+/_.-])(?={_BASE64}{{24}}){_MIXED}{_BASE64}{{24,128}}+(?!{_BASE64})=*"
 
 # The kinds of parts, in the order in which findings that start at the same place are listed.
 PATTERNS = (
@@ -43,8 +44,8 @@ PATTERNS = (
     Pattern("access", "identifier", r"AKIA[A-Z0-9]{12,}", strong=True),
     Pattern("hex", "secret", r"[0-9a-f]{32,}", strong=True),
     Pattern("password", "secret", rf"""(?i)(?<![a-z])p(?:ass(?:word|wd|phrase)?|wd){_IS}([^\s"',;]+)""", 1, 4),
-    Pattern("random", "secret", rf"(?<![A-Za-z0-9+/_.-])(?={_BASE64}{{24}}){_MIXED}{_BASE64}{{24,128}}+(?!{_BASE64})=*"),
-    Pattern("url_password", "secret", r"://[^\s/:@]+:([^\s/@]+)(?=@|\z)", 1),
+    Pattern("random", "secret", _RANDOM),
+    Pattern("url_password", "secret", r"://[^\s/:@]+:([^\s/@]+)(?=@)", 1),
     Pattern("user", "identifier", rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|client_?id){_IS}([\w.@-]+)", 1, 2),
     Pattern("url_user", "identifier", r"(?<=://)[^\s/:@]+(?=:[^\s/@]+@)"),
     Pattern("host", "endpoint", rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}(?![a-z]+://)({_HOST})", 1),
@@ -95,7 +96,7 @@ def _locate_parts(rows: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     matched = matched.where("exists(matches, found -> size(found) > 0)")
     steps = [_steps(pattern, rank, F.col("matches")[rank]) for rank, pattern in enumerate(patterns)]
     steps.append(_steps(SCOPE_BREAK, len(patterns), F.regexp_extract_all("text", F.lit(SCOPE_BREAK.regex), 0)))
-    pieces = matched.select("digest", F.inline(F.array(*steps))).select("*", F.posexplode("steps").alias("index", "step"))
+    pieces = matched.select("digest", F.inline(F.array(*steps))).selectExpr("*", "posexplode(steps) AS (index, step)")
     pieces = pieces.select("digest", "rank", "kind", "role", "strong", "min_length", "index", "step.*").distinct()
 
     of_text = Window.partitionBy("digest")
@@ -114,13 +115,14 @@ def _locate_parts(rows: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
 def _steps(pattern: Pattern, rank: int, matches: Column) -> Column:
     """For each match, how far its end is from that of the match before, and the length of its part."""
 
-    def step(match: Column, gap: Column) -> Column:
-        part = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        return F.struct((F.length(gap) + F.length(match)).alias("advance"), F.length(part).alias("length"))
+    def step(advance: Column, part: Column) -> Column:
+        return F.struct(advance.alias("advance"), F.length(part).alias("length"))
 
     gaps = F.slice(F.split("text", pattern.regex), 1, F.size(matches))
+    advances = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+    parts = F.regexp_extract_all("text", F.lit(pattern.regex), pattern.group) if pattern.group else matches
     facts = {"rank": rank} | {name: getattr(pattern, name) for name in ("kind", "role", "strong", "min_length")}
-    steps = F.when(F.size(matches) > 0, F.zip_with(matches, gaps, step))
+    steps = F.when(F.size(matches) > 0, F.zip_with(advances, parts, step))
     return F.struct(*(F.lit(value).alias(name) for name, value in facts.items()), steps.alias("steps"))
 
 
