@@ -56,7 +56,7 @@ class DictionaryTrainer:
             tells = (here >= np.maximum(expected, 2))[stems]
             found, numbers = np.unique(stems[tells], return_inverse=True)
             entries.append(np.stack([numbers + sum(map(len, purities)), pairs[tells]]))
-            purities.append((here / (here + expected))[found])
+            purities.append(here[found] / (here + expected)[found])
         (stems, pairs), purity = np.hstack(entries), np.concatenate(purities)
         texts, words = self._text_of_pair[pairs], self._word_of_pair[pairs]
         # A text counts once for a stem, however many of its words have it.
