@@ -43,7 +43,7 @@ def load_sales(
     year_column = F.col("snapshot_year")
     for spec, rows in ((schemas.REJECTED_SALES, rejected), (schemas.SALES, fitting)):
         table = warehouse.table(spec)
-        if table.exists():
+        if not table.is_new():
             # Each year is replaced by name, since it must go even if nothing takes its place.
             for year in years:
                 table.replace(rows.where(year_column == year), year)

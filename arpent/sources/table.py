@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_, eq
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,28 +15,43 @@ from arpent.schemas import TableSpec
 from arpent.scratch import materialized
 from arpent.sources import filesystem
 
+Folder = Sequence[int | str]
+
 
 class UnfinishedWriteError(RuntimeError):
     """Rows were asked for that a job is replacing, or was replacing when it stopped."""
 
 
+class _Staged(NamedTuple):
+    """Rows under ``path`` that are to replace a ``folder``: all of it, or if ``dynamic`` the parts they have."""
+
+    path: str
+    dynamic: bool
+    folder: Folder
+
+
 class ParquetTable:
-    """A Parquet folder with a declared schema. It takes one writer at a time.
+    """A Parquet folder with a declared schema. Each of its folders takes one writer at a time.
 
-    Every write converts its rows to the declared types, and fails on a value that does not fit. A write
-    that destroys old rows keeps a flag raised in ``<path>.state`` until the new ones are all there.
+    Every write converts its rows to the declared types, and fails on a value that does not fit. Rows that replace
+    others are first staged in full in ``<path>.state``, so a failure in making them leaves the table as it was.
+    They are then copied in under a flag: if that stops halfway, readers are refused and the next write finishes it.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
-        self._upserts = f"{self.path}.state/upserts"
-        self._replacing_flags = f"{self.path}.state/replacing"
+        self._staging = f"{self.path}.state/staged"
+        self._creating_flags = f"{self.path}.state/creating"
 
     def exists(self, *folder: int | str) -> bool:
         return filesystem.exists(self.spark, self._folder_path(folder))
 
+    def is_new(self, *folder: int | str) -> bool:
+        """Whether the table or folder has no rows to keep: it was never written, or its first write stopped."""
+        return not self.exists(*folder) or self._folder_names(folder) in self._half_created(folder)
+
     def empty(self) -> DataFrame:
         """The table's columns without any row."""
         nulls = (f"CAST(NULL AS {self.spec.spark_type(column)}) AS `{column}`" for column in self.spec.columns)
@@ -46,7 +62,7 @@ class ParquetTable:
 
         A table or folder that was never written has no rows. A half-written one raises ``UnfinishedWriteError``.
         """
-        if self._is_half_written(folder):
+        if self._pending(folder) or self._half_created(folder):
             raise UnfinishedWriteError(f"{self._folder_path(folder)} is half written: restart the job that writes it.")
         if not self.exists(*folder):
             return self.empty()
@@ -54,7 +70,8 @@ class ParquetTable:
         return stored.selectExpr(*(f"`{column}`" for column in self.spec.columns))
 
     def append(self, rows: DataFrame) -> None:
-        self._save(self._prepare(rows), mode="append")
+        self.recover()
+        self._save(conform_to_schema(rows, self.spec), mode="append")
 
     def insert(self, rows: DataFrame) -> None:
         """Append all rows or none. Raises ``ConstraintError`` if the table would then break any rule."""
@@ -65,11 +82,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame, *folder: int | str) -> None:
         """Replace all rows, or those of one folder given by its leading partition values, even with none."""
-        conformed = self._prepare(rows)
-        flag = f"{self._replacing_flags}/{'.'.join(['table', *self._folder_names(folder)])}"
-        filesystem.set_flag(self.spark, flag)
-        self._save(conformed, mode="overwrite", folder=folder)
-        filesystem.set_flag(self.spark, flag, raised=False)
+        self._overwrite(conform_to_schema(rows, self.spec), folder, dynamic=False)
 
     def is_complete(self) -> bool:
         """Whether a write of the whole table has run to its end."""
@@ -77,61 +90,80 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` has rows for and leave all others alone."""
-        self._save(self._prepare(rows), mode="overwrite", dynamic=True)
+        self._overwrite(conform_to_schema(rows, self.spec), (), dynamic=True)
 
     def upsert(self, rows: DataFrame, version: Sequence[str] = (), preserve: Sequence[str] = ()) -> int:
         """Merge ``rows`` in by key, as ``merge_by_key`` describes, and return their number.
 
-        Only the folders with an incoming row are read and rewritten. The merged folders are staged in full
-        before any is swapped in, so a job that stops halfway loses nothing: the next write finishes the swap.
-        Without ``version`` columns, a key that comes in twice raises ``ConstraintError``.
+        Only the folders with an incoming row are read and rewritten. Without ``version`` columns, a key that
+        comes in twice raises ``ConstraintError``.
         """
-        staging = filesystem.OwnFolder(self.spark, f"{self._upserts}/{uuid.uuid4().hex}")
+        self.recover()
         with materialized(rows.select(*self.spec.columns)) as batch:
             if not version:
                 require_valid(batch, self.spec)
-            incoming = self._prepare(batch)
             touched = batch.groupBy(*self.spec.partition_by).count().collect()
-            stored = self.read().where(self._in_folders(touched))
-            merge_by_key(stored, incoming, self.spec.key, version, preserve).write.parquet(f"{staging.path}/rows")
+            stored, incoming = self.read().where(self._in_folders(touched)), conform_to_schema(batch, self.spec)
+            self._overwrite(merge_by_key(stored, incoming, self.spec.key, version, preserve), (), True, staged=True)
+        return sum(folder["count"] for folder in touched)
+
+    def recover(self, *folder: int | str) -> None:
+        """Finish copying in the staged rows of a write that stopped, for the table or one of its folders."""
+        for staged in self._pending(folder):
+            self._copy_in(staged)
+
+    def _overwrite(self, rows: DataFrame, folder: Folder, dynamic: bool, staged: bool = False) -> None:
+        self.recover(*folder)
+        if not staged and self.is_new(*folder):
+            creating = f"{self._creating_flags}/{'.'.join(['table', *self._folder_names(folder)])}"
+            filesystem.set_flag(self.spark, creating)
+            self._save(rows, mode="overwrite", folder=folder, dynamic=dynamic)
+            filesystem.set_flag(self.spark, creating, raised=False)
+            return
+        name = ".".join([uuid.uuid4().hex, "parts" if dynamic else "whole", *map(str, folder)])
+        staging = filesystem.OwnFolder(self.spark, f"{self._staging}/{name}")
+        try:
+            rows.write.parquet(f"{staging.path}/rows")
+        except Exception:
+            staging.remove()
+            raise
         filesystem.set_flag(self.spark, f"{staging.path}/pending")
-        self.recover()
+        self._copy_in(_Staged(staging.path, dynamic, folder))
         staging.remove()
-        return sum(folder["count"] for folder in touched)
 
-    def recover(self) -> None:
-        """Swap in the staged rows of an upsert, if that is still to be done."""
-        for staging in self._pending_upserts():
-            staged = self.spark.read.schema(self.spec.ddl).parquet(f"{staging}/rows")
-            self._save(staged, mode="overwrite", dynamic=True)
-            filesystem.set_flag(self.spark, f"{staging}/pending", raised=False)
+    def _copy_in(self, staged: _Staged) -> None:
+        rows = self.spark.read.schema(self.spec.ddl).parquet(f"{staged.path}/rows")
+        self._save(rows, mode="overwrite", folder=staged.folder, dynamic=staged.dynamic)
+        filesystem.set_flag(self.spark, f"{staged.path}/pending", raised=False)
 
-    def _pending_upserts(self) -> list[str]:
-        if not filesystem.exists(self.spark, self._upserts):
+    def _pending(self, folder: Folder) -> list[_Staged]:
+        """The staged writes in or around a folder that are complete but not yet copied in."""
+        if not filesystem.exists(self.spark, self._staging):
             return []
-        folders = (f"{self._upserts}/{name}" for name in filesystem.list_names(self.spark, self._upserts))
-        return [folder for folder in folders if filesystem.is_flag_raised(self.spark, f"{folder}/pending")]
-
-    def _prepare(self, rows: DataFrame) -> DataFrame:
-        self.recover()
-        return conform_to_schema(rows, self.spec)
-
-    def _is_half_written(self, folder: Sequence[int | str]) -> bool:
-        for flag in filesystem.raised_flags(self.spark, self._replacing_flags):
-            _, *replaced = flag.split(".")
-            overlaps = all(map(eq, replaced, self._folder_names(folder)))
-            # A replacement that failed before it removed anything leaves the old success marker in place.
-            if overlaps and not filesystem.exists(self.spark, "/".join([self.path, *replaced, "_SUCCESS"])):
-                return True
-        return bool(self._pending_upserts())
-
-    def _folder_names(self, folder: Sequence[int | str]) -> list[str]:
+        pending = []
+        for name in filesystem.list_names(self.spark, self._staging):
+            path, (_, extent, *target) = f"{self._staging}/{name}", name.split(".")
+            if all(map(eq, target, map(str, folder))) and filesystem.is_flag_raised(self.spark, f"{path}/pending"):
+                pending.append(_Staged(path, extent == "parts", target))
+        return pending
+
+    def _half_created(self, folder: Folder) -> list[list[str]]:
+        """The folders in or around one, by their names, whose first write began and which no write has finished."""
+        begun = (flag.split(".")[1:] for flag in filesystem.raised_flags(self.spark, self._creating_flags))
+        return [
+            names
+            for names in begun
+            if all(map(eq, names, self._folder_names(folder)))
+            and not filesystem.exists(self.spark, "/".join([self.path, *names, "_SUCCESS"]))
+        ]
+
+    def _folder_names(self, folder: Folder) -> list[str]:
         plain = all(filesystem.is_plain_name(str(value)) for value in folder)
         if not plain or len(folder) > len(self.spec.partition_by):
             raise ValueError(f"{folder} does not name a folder of {self.spec.name}.")
         return [f"{column}={value}" for column, value in zip(self.spec.partition_by, folder)]
 
-    def _folder_path(self, folder: Sequence[int | str]) -> str:
+    def _folder_path(self, folder: Folder) -> str:
         return "/".join([self.path, *self._folder_names(folder)])
 
     def _in_folders(self, folders: Sequence[Row]) -> Column:
@@ -141,7 +173,7 @@ class ParquetTable:
 
         return reduce(and_, map(among_values, self.spec.partition_by), F.lit(True))
 
-    def _save(self, rows: DataFrame, mode: str, folder: Sequence[int | str] = (), dynamic: bool = False) -> None:
+    def _save(self, rows: DataFrame, mode: str, folder: Folder = (), dynamic: bool = False) -> None:
         fixed, below = self.spec.partition_by[: len(folder)], self.spec.partition_by[len(folder) :]
         # Rebalancing gathers a small folder into one file and splits a hot one over many tasks.
         rows = rows.hint("rebalance", *(below or self.spec.sort_by[:1] or self.spec.key)).drop(*fixed)

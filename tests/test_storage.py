@@ -76,8 +76,10 @@ def test_insert_refuses_a_key_that_is_already_stored(warehouse):
 
 
 @pytest.mark.parametrize("ansi", [True, False])
-def test_an_overflow_fails_a_replace_and_keeps_the_old_rows(warehouse, configure, ansi):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_an_overflow_fails_a_replace_and_keeps_the_old_rows(warehouse, configure, ansi, adaptive):
     configure("spark.sql.ansi.enabled", ansi)
+    configure("spark.sql.adaptive.enabled", adaptive)
     table = warehouse.table(schemas.DISTRICT_PRICES)
     table.replace(prices(price("A")))
     with pytest.raises(PySparkException, match="prix_m2_median breaks its precision rule"):
@@ -123,6 +125,25 @@ def test_a_year_that_was_half_replaced_cannot_be_read_until_it_is_written_again(
     assert tuples(table.read(), "annee", "code_postal") == [(2022, "A"), (2023, "B")]
 
 
+@pytest.mark.parametrize("stored", [[], [price("A", annee=2022), price("A")]])
+def test_a_stopped_replacement_of_partitions_is_noticed_until_it_is_repeated(warehouse, monkeypatch, stored):
+    table = warehouse.table(schemas.DISTRICT_PRICES)
+    if stored:
+        table.replace(prices(*stored))
+
+    def stop(*_arguments, **_options):
+        Path(table.path).mkdir(exist_ok=True)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ParquetTable, "_save", stop)
+        table.replace_partitions(prices(price("B")))
+    with pytest.raises(UnfinishedWriteError):
+        table.read()
+    table.replace_partitions(prices(price("B")))
+    assert tuples(table.read(), "annee", "code_postal") == [(2022, "A")] * bool(stored) + [(2023, "B")]
+
+
 def test_a_folder_name_cannot_lead_out_of_its_table(warehouse):
     table = warehouse.table(schemas.QUALITY_RUNS)
     with pytest.raises(ValueError, match="does not name a folder"):
