@@ -13,20 +13,19 @@ from arpent.queries.workspace import new_warehouse, restore_source
 from arpent.rules import PARIS
 from arpent.schemas import CSV_FILES, CSV_LINES, MUTATIONS, MUTATIONS_REISSUED, QUARANTINE, SALE_COLUMNS
 from arpent.scratch import new_folder
-from arpent.sources.csv_files import read_csv_files
+from arpent.sources.csv_files import list_deliveries, read_csv_files
 from arpent.sources.inputs import read_input
 from arpent.sources.lake import Lake
 
 
 def read_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business columns of every well-formed line of all plain and gzipped files, whatever their headers."""
-    return read_csv_files(spark, restore_source(spark, data_dir)).select("file_name", *SALE_COLUMNS)
+    return read_csv_files(spark, restore_source(spark, data_dir), SALE_COLUMNS).select("file_name", *SALE_COLUMNS)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All files read in full, with addresses, parcels and positions, and the delivery that each row came in."""
-    columns = {name: sql_type for name, sql_type in MUTATIONS.columns.items() if name != "snapshot_year"}
-    return read_csv_files(spark, restore_source(spark, data_dir), columns)
+    return read_csv_files(spark, restore_source(spark, data_dir))
 
 
 def csv_skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,8 @@ def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_snapshots_in_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivery in turn, each replacing its year, and describe the folders of the final lake."""
     source, lake = restore_source(spark, data_dir), Lake(spark, new_folder(spark, "lake"))
-    land_deliveries(spark, source, lake)
+    if list_deliveries(spark, source):
+        land_deliveries(spark, source, lake)
     measures = exprs(
         "count(*) AS nb_lignes",
         "count(valeur_fonciere) AS nb_prix",

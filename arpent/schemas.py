@@ -57,6 +57,18 @@ SALE_COLUMNS = {
     "surface_reelle_bati": "double",
     "nombre_pieces_principales": "int",
 }
+# All columns of a delivered file: those, the sale's id, and its address, parcel, lot, land area and position.
+DELIVERED_COLUMNS = {
+    "id_mutation": "bigint",
+    **SALE_COLUMNS,
+    "adresse_numero": "int",
+    "adresse_nom_voie": "string",
+    "id_parcelle": "string",
+    "lot_numero": "string",
+    "surface_terrain": "double",
+    "longitude": "double",
+    "latitude": "double",
+}
 STORED_SALE_COLUMNS = {
     **SALE_COLUMNS,
     "nature_mutation": "varchar(50)",
@@ -87,21 +99,7 @@ _UPDATE_VERSION = {"sent_at": "timestamp_ntz", "update_id": "bigint"}
 
 # Input tables.
 
-MUTATIONS = TableSpec(
-    "mutations",
-    {
-        "id_mutation": "bigint",
-        "snapshot_year": "int",
-        **SALE_COLUMNS,
-        "adresse_numero": "int",
-        "adresse_nom_voie": "string",
-        "id_parcelle": "string",
-        "lot_numero": "string",
-        "surface_terrain": "double",
-        "longitude": "double",
-        "latitude": "double",
-    },
-)
+MUTATIONS = TableSpec("mutations", {"id_mutation": "bigint", "snapshot_year": "int", **DELIVERED_COLUMNS})
 MUTATIONS_REISSUED = TableSpec("mutations_reissued", MUTATIONS.columns)
 CSV_FILES = TableSpec("csv_files", {"file_id": "bigint", "file_name": "string", **_DELIVERY, "header_line": "string"})
 CSV_LINES = TableSpec("csv_lines", {"line_id": "bigint", "file_id": "bigint", "line_text": "string"})

@@ -1,6 +1,7 @@
 """Metadata calls on any file system that Spark can reach. No table data passes through here."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,22 +29,47 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getFileCount()
+def first_lines(spark: SparkSession, uri: str) -> Iterator[str]:
+    """The lines of a file, decompressed as its name says. Each is fetched on demand, so take only the first few."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    stream = location.getFileSystem(settings).open(location)
+    try:
+        if codec := getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings).getCodec(location):
+            stream = codec.createInputStream(stream)
+        reader = getattr(jvm, "java.io.BufferedReader")(getattr(jvm, "java.io.InputStreamReader")(stream, "UTF-8"))
+        yield from iter(reader.readLine, None)
+    finally:
+        stream.close()
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool = True) -> None:
-    """Store a yes or no as a file of one byte or none. An interrupted call reads as no."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a few words as a file. An interrupted call leaves it empty."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        if raised:
-            stream.write(ord("1"))
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """What ``write_note`` stored, or nothing if the file is absent."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return ""
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def set_flag(spark: SparkSession, path: str, raised: bool = True) -> None:
+    """Store a yes or no as a file of one byte or none. An interrupted call reads as no."""
+    write_note(spark, path, "1" if raised else "")
+
+
 def is_flag_raised(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location) and system.getFileStatus(location).getLen() > 0

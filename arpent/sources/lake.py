@@ -1,4 +1,4 @@
-"""The raw lake: every delivered row, uncleaned, in Parquet folders by ``annee`` and ``dept``.
+"""The raw lake: every delivered row and column, uncleaned, in Parquet folders by ``annee`` and ``dept``.
 
 ``annee`` is the year of the file that a row came in, never that of its date. Otherwise one misdated row
 would replace the folder of another year.
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.postal import department, normalize_postal_code
-from arpent.schemas import SALE_COLUMNS, TableSpec
+from arpent.schemas import DELIVERED_COLUMNS, TableSpec
 from arpent.sources.table import ParquetTable
 
 
@@ -21,7 +21,7 @@ def _with_folders(rows: DataFrame, year: Column) -> DataFrame:
 class Lake:
     """A lake under ``root`` that stores the given ``columns``, as SQL types by name, unchanged."""
 
-    def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str] = SALE_COLUMNS) -> None:
+    def __init__(self, spark: SparkSession, root: str, columns: Mapping[str, str] = DELIVERED_COLUMNS) -> None:
         spec = TableSpec("lake", {"annee": "int", "dept": "string", **columns}, partition_by=("annee", "dept"))
         self.columns = columns
         self._table = ParquetTable(spark, root, spec)

@@ -1,10 +1,13 @@
 """Helpers shared by the tests: small tables, DuckDB, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -99,3 +102,19 @@ def final_plan(rows: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def records_read() -> Iterator[SimpleNamespace]:
+    """After the block: the number of ``jobs`` that it ran and of ``records`` that they read from files."""
+    context, group, work = SparkSession.active().sparkContext, uuid4().hex, SimpleNamespace()
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    work.jobs, work.records = len(jobs), sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
