@@ -18,7 +18,7 @@ from arpent.rules import LYON, MARSEILLE, PARIS, Rules
 from arpent.session import build_session
 from arpent.sources.database import Database
 from arpent.sources.lake import Lake
-from arpent.sources.warehouse import Warehouse
+from arpent.sources.warehouse import OtherMarketError, Warehouse
 
 log = logging.getLogger("arpent")
 
@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FileNotFoundError, QualityGateError, ConstraintError) as error:
+    except (FileNotFoundError, QualityGateError, OtherMarketError, ConstraintError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--year", required=True, type=int, help="the year that the edition covers")
     run.add_argument("--periods", type=Periods, choices=list(Periods), default=Periods.YEAR)
     run.add_argument("--stop-after", type=Step, choices=list(Step), help="the last step to do for now")
+    run.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
 
     land = commands.add_parser("land", help="land a folder of deliveries in the lake")
     land.set_defaults(command=_land)
@@ -96,6 +97,7 @@ def _run(options: argparse.Namespace) -> None:
         rules=Rules(city=CITIES[options.city]),
         run=options.run,
         stop_after=options.stop_after,
+        multiline=options.multiline,
     )
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from arpent.operators.cleaning import clean_sales
 from arpent.operators.quality import QUALITY_COUNTS, quality_counts, with_verdict
 from arpent.operators.quantiles import aggregate_with_median
+from arpent.operators.skew import join_lookup
 from arpent.plans.loads import log_quality
 from arpent.plans.runs import Run
 from arpent.rules import DEFAULT_RULES, Rules
-from arpent.schemas import YEARLY_PRICES
+from arpent.schemas import SALE_COLUMNS, YEARLY_PRICES
 from arpent.scratch import materialized
 from arpent.sources.csv_files import Delivery, list_deliveries, list_files, read_csv_files
 from arpent.sources.lake import Lake
@@ -29,7 +30,7 @@ DELIVERY = ("snapshot_year", "fetched_at")
 def land_deliveries(spark: SparkSession, source: str, lake: Lake, concurrent_years: int = 4) -> None:
     """Land every delivery in the order fetched, each replacing its whole year whatever its quality.
 
-    Years have separate folders, so several are landed at once.
+    Years have separate folders, so several are landed at once. Raises ``FileNotFoundError`` if there is no delivery.
     """
 
     @inheritable_thread_target(spark)
@@ -38,7 +39,7 @@ def land_deliveries(spark: SparkSession, source: str, lake: Lake, concurrent_yea
             lake.replace_year(read_csv_files(spark, edition.path, lake.columns), edition.snapshot_year)
             log.info("Landed %d as fetched at %s", edition.snapshot_year, edition.fetched_at)
 
-    years = [list(editions) for _, editions in groupby(list_deliveries(spark, source), attrgetter("snapshot_year"))]
+    years = [list(editions) for _, editions in groupby(_found_in(spark, source), attrgetter("snapshot_year"))]
     with ThreadPoolExecutor(concurrent_years) as pool:
         for landing in [pool.submit(land_in_order, editions) for editions in years]:
             landing.result()
@@ -46,7 +47,7 @@ def land_deliveries(spark: SparkSession, source: str, lake: Lake, concurrent_yea
 
 def gate_deliveries(warehouse: Warehouse, source: str, run: Run, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Log one quality row per delivery and return those rows; ``passed`` says which may be loaded."""
-    return _log_verdicts(warehouse, source, read_csv_files(warehouse.spark, source), run, rules)
+    return _log_verdicts(warehouse, source, read_csv_files(warehouse.spark, source, SALE_COLUMNS), run, rules)
 
 
 def backfill(warehouse: Warehouse, source: str, run: Run, rules: Rules = DEFAULT_RULES) -> None:
@@ -54,18 +55,26 @@ def backfill(warehouse: Warehouse, source: str, run: Run, rules: Rules = DEFAULT
 
     Upserting deliveries one by one leaves each district with the figures of the last passing delivery that
     has it. A single upsert versioned by ``fetched_at`` ends the same way and parses the files only once.
+    Raises ``FileNotFoundError`` if there is no delivery. Files outside any are logged with null keys, not loaded.
     """
-    with materialized(read_csv_files(warehouse.spark, source).drop("file_name")) as rows:
+    _found_in(warehouse.spark, source)
+    with materialized(read_csv_files(warehouse.spark, source, SALE_COLUMNS).drop("file_name")) as rows:
         passed = _log_verdicts(warehouse, source, rows, run, rules).where("passed").select(*DELIVERY)
         stats = aggregate_with_median(clean_sales(rows, rules), [*DELIVERY, "code_postal"])
         accepted = stats.join(passed, list(DELIVERY), "left_semi").withColumnRenamed("snapshot_year", "annee")
         warehouse.table(YEARLY_PRICES).upsert(accepted, version=["fetched_at"])
 
 
+def _found_in(spark: SparkSession, source: str) -> list[Delivery]:
+    if deliveries := list_deliveries(spark, source):
+        return deliveries
+    raise FileNotFoundError(f"{source} has no delivery: its files must lie under snapshot_year=…/fetched_at=….")
+
+
 def _log_verdicts(warehouse: Warehouse, source: str, rows: DataFrame, run: Run, rules: Rules) -> DataFrame:
     # A delivery whose files are all empty has no rows, yet must be logged as a failure.
     deliveries = list_files(warehouse.spark, source).select(*DELIVERY).distinct()
-    counts = deliveries.join(quality_counts(rows, DELIVERY, rules), list(DELIVERY), "left")
+    counts = join_lookup(deliveries, quality_counts(rows, DELIVERY, rules), DELIVERY)
     logged = log_quality(warehouse, with_verdict(counts.fillna(0, list(QUALITY_COUNTS)), rules), run)
     if refused := logged.where("NOT passed").count():
         log.warning("Run %s: %d deliveries kept too few rows and are refused", run.id, refused)

@@ -15,13 +15,13 @@ from arpent.plans import loads, reports
 from arpent.plans.runs import Run, run_once
 from arpent.plans.summary import refresh_summary
 from arpent.rules import DEFAULT_RULES, Rules
-from arpent.sources.csv_files import read_csv_files
+from arpent.sources.csv_files import listing_digest, read_csv_files
 from arpent.sources.lake import Lake
 from arpent.sources.warehouse import Warehouse
 
 
 class Periods(StrEnum):
-    """The rows of the price table. Keep to one kind per warehouse: a yearly row has the key of January."""
+    """The rows of the price table. A warehouse holds one kind, since a yearly row has the key of January."""
 
     YEAR = "year"
     """One row per district for the whole file, whatever its dates, labelled with month 1."""
@@ -55,6 +55,7 @@ def run_market(
     rules: Rules = DEFAULT_RULES,
     run: Run | None = None,
     stop_after: Step | None = None,
+    multiline: bool = False,
 ) -> "MarketRun":
     """Load one edition of a year and bring everything that depends on it up to date.
 
@@ -69,18 +70,24 @@ def run_market(
         periods: Whether prices are stored for the whole year or by month.
         rules: The market and its thresholds.
         run: The identity of the run. Pass that of a stopped run to do only the steps it did not finish.
+            If the source's files or any option have changed since, all steps are done again.
         stop_after: The last step to do for now, for instance to inspect the quality row before loading.
+        multiline: Whether quoted fields of the files may hold line breaks.
 
     Raises:
         FileNotFoundError: The source does not exist.
         QualityGateError: Too few rows are usable. The lake and the log are written, but nothing after them.
+        OtherMarketError: The warehouse holds another city, kind of sale or kind of period. Nothing is loaded.
         ConstraintError: A statistic does not fit the price table.
     """
     if isinstance(source, str):
-        source = read_csv_files(spark, source).select(*schemas.SALE_COLUMNS)
-    raw_lake = Lake(spark, lake, dict(source.dtypes))
+        rows = read_csv_files(spark, source, multiline=multiline).select(*schemas.DELIVERED_COLUMNS)
+        edition = listing_digest(spark, source)
+    else:
+        rows, edition = source, f"{listing_digest(spark, source.inputFiles())} {source.semanticHash()}"
+    raw_lake = Lake(spark, lake, dict(rows.dtypes))
     job = MarketRun(raw_lake, Warehouse(spark, warehouse), year, periods, rules, run or Run())
-    job.execute(source, stop_after)
+    job.execute(rows, f"{edition=} {multiline=} {lake=} periods={periods} {rules}", stop_after)
     return job
 
 
@@ -95,7 +102,7 @@ class MarketRun:
     rules: Rules
     run: Run
 
-    def execute(self, rows: DataFrame, stop_after: Step | None = None) -> None:
+    def execute(self, rows: DataFrame, inputs: str, stop_after: Step | None = None) -> None:
         actions = {
             Step.LAKE: lambda: self.lake.replace_year(rows, self.year),
             Step.QUALITY: self._log_quality,
@@ -107,7 +114,7 @@ class MarketRun:
             Step.SUMMARY: self._refresh_summary,
         }
         for step, action in actions.items():
-            run_once(self.warehouse, self.run, f"{self.year}-{step}", action)
+            run_once(self.warehouse, self.run, f"{self.year}-{step}", inputs, action)
             if step == stop_after:
                 break
 
@@ -146,6 +153,9 @@ class MarketRun:
         loads.log_quality(self.warehouse, labelled, self.run)
 
     def _store_sales(self) -> None:
+        kind, codes = f"{self.rules.sale_nature} of {self.rules.property_type}", self.rules.city.postal_codes
+        period = "year" if self.periods == Periods.YEAR else "month"
+        self.warehouse.claim(f"{kind} in {codes[0]} to {codes[-1]} by {period}")
         loads.load_sales(self.warehouse, self._city_rows(), [self.year], self.run, self.rules)
 
     def _store_prices(self) -> None:

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of a job. Restarting with the same ``id`` continues it; a new ``id`` starts afresh."""
+    """One execution of a job. Restarting with the same ``id`` and inputs continues it; otherwise it starts afresh."""
 
     id: str = field(default_factory=lambda: uuid.uuid4().hex)
     started_at: datetime = field(default_factory=utc_now)
@@ -32,16 +32,20 @@ class Run:
         return rows.withColumns({"run_id": F.lit(self.id), time_column: audit_time(self.started_at)})
 
 
-def run_once(warehouse: Warehouse, run: Run, step: str, action: Callable[[], object]) -> None:
-    """Do a step unless this run has already finished it.
+def run_once(warehouse: Warehouse, run: Run, step: str, inputs: str, action: Callable[[], object]) -> None:
+    """Do a step unless this run has already finished it with the same ``inputs``, a text that describes them.
 
     A step is recorded only after its writes have returned, so files left by a stopped step never pass for
     its result. The step is then done again, and must replace whatever it had written.
     """
     record = f"{warehouse.root}/journal/{run.id}/{step}"
-    if filesystem.is_flag_raised(warehouse.spark, record):
+    done_with = filesystem.read_note(warehouse.spark, record)
+    if done_with == inputs:
         log.info("Run %s: %s is already done", run.id, step)
         return
+    if done_with:
+        log.warning("Run %s: the source or the options have changed since %s was done", run.id, step)
+        filesystem.write_note(warehouse.spark, record, "")
     log.info("Run %s: starting %s", run.id, step)
     action()
-    filesystem.set_flag(warehouse.spark, record)
+    filesystem.write_note(warehouse.spark, record, inputs)

@@ -5,9 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.schemas import TableSpec
+from arpent.sources import filesystem
 from arpent.sources.table import ParquetTable
 
 
+class OtherMarketError(ValueError):
+    """A run would mix its rows with, or replace, those of another market."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     spark: SparkSession
@@ -16,6 +21,15 @@ class Warehouse:
     def table(self, spec: TableSpec) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{spec.name}", spec)
 
+    def claim(self, market: str) -> None:
+        """Record which market the tables hold, or raise ``OtherMarketError`` if they already hold another."""
+        note = f"{self.root}/market.txt"
+        held = filesystem.read_note(self.spark, note)
+        if not held:
+            filesystem.write_note(self.spark, note, market)
+        elif held != market:
+            raise OtherMarketError(f"{self.root} holds {held}. Use another warehouse for {market}.")
+
     def report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 

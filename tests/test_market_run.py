@@ -10,13 +10,14 @@ from arpent.operators.cleaning import clean_sales, normalize_column_names
 from arpent.operators.constraints import ConstraintError
 from arpent.operators.quality import QUALITY_COUNTS, QualityGateError, with_verdict
 from arpent.operators.rankings import top_districts
+from arpent.operators.sales import repeat_sale_pairs
 from arpent.plans import deliveries, migration, reports
 from arpent.plans.market_run import Periods, Step, run_market
 from arpent.plans.runs import Run
-from arpent.rules import City, Rules
+from arpent.rules import LYON, City, Rules
 from arpent.sources.lake import Lake
 from arpent.sources.table import ParquetTable
-from arpent.sources.warehouse import Warehouse
+from arpent.sources.warehouse import OtherMarketError, Warehouse
 from tests.sample_file import DROPPED, KEPT, write_csv
 from tests.support import flat, frame, tuples
 
@@ -103,6 +104,41 @@ def test_one_run_id_can_cover_several_years(spark, warehouse, tmp_path):
     assert tuples(warehouse.table(schemas.QUALITY_RUNS).read(), "snapshot_year") == [(2022,), (2023,)]
 
 
+def test_the_lake_keeps_every_delivered_column_so_resales_can_be_found_in_it(spark, start, tmp_path):
+    details = "12,RUE BASSE,75101000AB0001,7,250,2.34,48.86"
+    lines = [f"{number},{line},{details}" for number, line in enumerate(KEPT[:1] + KEPT[2:4])]
+    folder = tmp_path / "source" / "snapshot_year=2023" / "fetched_at=2024-04-01"
+    run = start(write_csv(folder / "sales.csv", lines, ",".join(schemas.DELIVERED_COLUMNS)), stop_after=Step.GATE)
+    landed = Lake(spark, str(tmp_path / "landed"))
+    deliveries.land_deliveries(spark, str(tmp_path / "source"), landed)
+
+    assert tuples(run.quality(), "nb_doublons") == [(1,)], "duplicates are judged by the business columns"
+    for lake in (Lake(spark, str(tmp_path / "lake")), landed):
+        assert lake.read().select(*schemas.DELIVERED_COLUMNS).dropna().count() == 3
+        assert tuples(repeat_sale_pairs(lake.read()), "id_mutation", "days_held") == [(1, 26), (2, 0)]
+
+
+@pytest.mark.parametrize("other", [{"rules": Rules(city=LYON), "periods": Periods.MONTHS}, {"periods": Periods.YEAR}])
+def test_another_city_or_kind_of_period_is_refused_and_changes_nothing(start, warehouse, tmp_path, other):
+    source = write_csv(tmp_path / "source" / "sales.csv", [*KEPT, KEPT[0].replace("75001", "69001")])
+    start(source, periods=Periods.MONTHS)
+    before = results(warehouse), report(warehouse, "alerts_2023")
+    with pytest.raises(OtherMarketError, match="75001 to 75020 by month"):
+        start(source, **other)
+    assert (results(warehouse), report(warehouse, "alerts_2023")) == before
+
+
+def test_a_reused_run_id_takes_in_a_mended_file_and_skips_an_unchanged_one(start, tmp_path):
+    path = tmp_path / "source" / "sales.csv"
+    with pytest.raises(QualityGateError):
+        start(write_csv(path, DROPPED), run=Run("today"))
+    start(write_csv(path, KEPT[:1]), run=Run("today"))
+    corrected = start(write_csv(path, [KEPT[0].replace("500000", "900000")]), run=Run("today"))
+    assert tuples(corrected.ranking(), "prix_m2_median") == [(18_000,)]
+    files = corrected.lake.read().inputFiles()
+    assert start(str(path.parent), run=Run("today")).lake.read().inputFiles() == files
+
+
 def test_a_price_too_large_for_its_column_fails_the_run(start, tmp_path):
     with pytest.raises(ConstraintError, match="prix_m2_max"):
         start(write_csv(tmp_path / "source" / "sales.csv", [KEPT[0].replace("500000", "5000000000")]))
@@ -167,6 +203,12 @@ def test_command_line_lands_deliveries(spark, tmp_path):
     assert Lake(spark, str(tmp_path / "lake")).read(2022, "75").count() == len(KEPT)
 
 
+@pytest.mark.parametrize("command", [["land", "--lake"], ["backfill", "--warehouse"]])
+def test_command_line_fails_on_a_folder_without_deliveries(tmp_path, command):
+    source = write_csv(tmp_path / "source" / "sales.csv")
+    assert cli.main([*command, str(tmp_path / "target"), "--source", source]) == 1
+
+
 def test_command_line_lists_and_runs_queries(spark, data_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "top_districts: The Paris districts" in capsys.readouterr().out
