@@ -1,8 +1,8 @@
 """Window functions over groups that may be too large for one task.
 
-A plain window hands each group to a single task. When a group is too large for that, the rows are cut into
-consecutive *slices* by range partitioning. Each slice runs the window on its own, and is told what the
-earlier slices of the same group add up to.
+A plain window hands each group to a single task. The rows of groups that are too large for that, and only
+those, are cut into consecutive *slices* by range partitioning. Each slice runs the window on its own, and is told
+what the earlier slices of the same group add up to.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import ColumnOrName, as_column
-from arpent.operators.skew import has_large_group, join_lookup
+from arpent.operators.skew import broadcast_if_small, estimated_tasks, join_lookup, large_groups, max_group_rows
 from arpent.scratch import materialize
 
+# The slice of the rows whose group fits a task.
+_UNCUT = -1
+
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -29,16 +32,22 @@ class OrderedGroups:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool
+    slices: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Measure the groups and slice them if needed. Rows that tie in ``order`` stay in one slice."""
-        if not has_large_group(rows, keys):
-            return cls(rows, keys, order, sliced=False)
+        """Measure the groups and slice the large ones. Rows that tie in ``order`` stay in one slice."""
+        if not estimated_tasks(rows):
+            return cls(rows, keys, order)
+        large = materialize(large_groups(rows, keys))
+        count, size = large.selectExpr("count(*)", "sum(_size)").first()
+        if not count:
+            return cls(rows, keys, order)
+        large, slices = broadcast_if_small(large.drop("_size"), count), size // max_group_rows(rows.sparkSession) + 1
         # Range bounds come from a sample, so the slices are written down for all later steps to agree on.
-        slices = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(slices), keys, order, sliced=True)
+        cut = join_lookup(rows, large, keys, "left_semi").repartitionByRange(slices, *keys, *order)
+        uncut = join_lookup(rows, large, keys, "left_anti").withColumn("_slice", F.lit(_UNCUT))
+        return cls(uncut.union(materialize(cut.withColumn("_slice", F.spark_partition_id()))), keys, order, slices)
 
     def with_previous(self, name: str, value: ColumnOrName) -> Self:
         """Add the last non-null ``value`` among the group's earlier rows."""
@@ -63,23 +72,24 @@ class OrderedGroups:
 
     @property
     def _window(self) -> WindowSpec:
-        partition = [*self.keys, "_slice"] if self.sliced else self.keys
+        partition = [*self.keys, "_slice"] if self.slices else self.keys
         return Window.partitionBy(*partition).orderBy(*self.order)
 
     def _carry(self, per_slice: Column, across_slices: Callable[[str], Column]) -> tuple[DataFrame, Column]:
         """The rows, and a column with what the earlier slices of each row's group hand on to it."""
-        if not self.sliced:
+        if not self.slices:
             return self.rows, F.lit(None)
         keys = [*self.keys, "_slice"]
         earlier_slices = _earlier(Window.partitionBy(*self.keys).orderBy("_slice"))
         carries = (
-            self.rows.groupBy(*keys)
+            self.rows.where(f"_slice != {_UNCUT}")
+            .groupBy(*keys)
             .agg(per_slice.alias("_carry"))
             .withColumn("_carry", across_slices("_carry").over(earlier_slices))
             .where("_carry IS NOT NULL")
         )
-        # Only the first group of a slice can have begun earlier, so there is at most one row per partition.
-        return join_lookup(self.rows, F.broadcast(carries), keys), F.col("_carry")
+        # Only the first group of a slice can have begun earlier, so there is at most one row per slice.
+        return join_lookup(self.rows, broadcast_if_small(carries, self.slices), keys), F.col("_carry")
 
     def _add(self, rows: DataFrame, name: str, column: Column) -> Self:
         return replace(self, rows=rows.withColumn(name, column).drop("_carry"))

@@ -4,7 +4,8 @@ Spark's ``percentile`` is exact, but keeps all distinct values of a group in one
 only depends on the values at two ranks, so large groups are made small first:
 
 1. A histogram, combined on the map side, finds the *brackets*: narrow value ranges that hold the wanted
-   ranks. A bracket that is still too full is searched again with finer bins.
+   ranks. Its bins are finer the more rows there are, so only values that crowd within a fraction of a
+   percent need a second pass.
 2. Every value outside the brackets is moved to the edge of one. That keeps the order of the values and
    those at the wanted ranks, and leaves the group few distinct ones.
 
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import exprs
-from arpent.operators.skew import broadcast_if_small, has_large_group, join_lookup, max_group_rows
+from arpent.operators.skew import broadcast_if_small, estimated_tasks, join_lookup, max_group_rows
 from arpent.scratch import materialize
 
-# Bins per unit of the value's logarithm, for each pass. The last is finer than a double can resolve.
-_RESOLUTIONS = (2**8, 2**24, 2**40, 2**56)
+# Bins per unit of the value's logarithm: the bounds for the first pass, and the number for each further one. The
+# last is finer than a double can resolve.
+_COARSEST, _FINEST_AT_FIRST = 2**8, 2**16
+_REFINEMENTS = (2**24, 2**40, 2**56)
 
 
 def aggregate_with_quantiles(
@@ -34,7 +37,8 @@ def aggregate_with_quantiles(
 ) -> DataFrame:
     """Group rows and compute exact quantiles of one column, along with any other aggregates.
 
-    ``rows`` is read more than once, the first time during this call; materialize it if it is costly.
+    Rows that would all fit one task are read once. Others are read a first time during this call, for the
+    histogram; materialize them if they are costly.
 
     Args:
         rows: The rows to group.
@@ -45,7 +49,7 @@ def aggregate_with_quantiles(
         weight: A column that says how many equal values each row stands for.
     """
     rows = rows.selectExpr("*", f"nanvl(CAST({value} AS double), NULL) AS _value", f"{weight} AS _weight")
-    if has_large_group(rows.where("_value IS NOT NULL"), keys):
+    if estimated_tasks(rows.select(*keys, "_value")):
         rows = _snap_to_brackets(rows, keys, fractions.values())
     # Spark evaluates the repeated call once, so all quantiles share one buffer.
     quantiles = f"percentile(_value, array({', '.join(f'{p}D' for p in fractions.values())}), _weight)"
@@ -82,7 +86,7 @@ def _find_brackets(values: DataFrame, keys: Sequence[str], fractions: Collection
     # Once the histogram is paid for, it also spares middling groups the shuffle.
     worth_narrowing = f"_total > {limit // 100}"
     candidates = values.selectExpr("*", "0L AS _below", "CAST(NULL AS bigint) AS _total")
-    for resolution in _RESOLUTIONS:
+    for resolution in (min(max(_COARSEST, 64 * estimated_tasks(values)), _FINEST_AT_FIRST), *_REFINEMENTS):
         brackets = materialize(_bins_at_ranks(candidates, keys, fractions, resolution).where(worth_narrowing))
         count, too_full = brackets.selectExpr("count(*)", f"count_if(_size > {limit} AND _low < _high)").first()
         if not too_full:

@@ -10,6 +10,8 @@ from arpent.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.arpent.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 MAX_BROADCAST_ROWS = 500_000
+# What a narrow row is taken to weigh, to turn limits on rows into limits on bytes.
+_BYTES_PER_ROW = 64
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -17,10 +19,20 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def estimated_tasks(rows: DataFrame) -> int:
+    """How many full tasks the rows would make, by the size that the optimizer expects. No job runs."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate // (max_group_rows(rows.sparkSession) * _BYTES_PER_ROW)
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and ``_size`` of the groups that are too large for one task. Only partial counts are shuffled."""
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {max_group_rows(rows.sparkSession)}")
+
+
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group is too large for one task. Runs a job that shuffles only partial counts."""
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size"))
-    return not sizes.where(f"_size > {max_group_rows(rows.sparkSession)}").isEmpty()
+    """Whether any group is too large for one task. Runs a job, unless all rows together would fit one."""
+    return estimated_tasks(rows) > 0 and not large_groups(rows, keys).isEmpty()
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -28,13 +40,19 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def broadcast_if_light(stored: DataFrame) -> DataFrame:
+    """Measure rows that are cheap to read again, and mark them for broadcast if they are few and their texts short."""
+    texts = (f"zeroifnull(octet_length(`{name}`))" for name, kind in stored.dtypes if kind in ("string", "binary"))
+    text_bytes = f"zeroifnull(sum({' + '.join(['0L', *texts])}))"
+    return broadcast_if_small(stored, stored.selectExpr(f"count(*) + {text_bytes} div {_BYTES_PER_ROW}").first()[0])
+
+
 def measured_lookup(rows: DataFrame) -> DataFrame:
     """Compute a lookup now, and mark it for broadcast if it is small.
 
     Left to adaptive execution, that choice comes only after the other side of the join has been shuffled.
     """
-    lookup = materialize(rows)
-    return broadcast_if_small(lookup, lookup.count())
+    return broadcast_if_light(materialize(rows))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

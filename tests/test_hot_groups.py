@@ -16,7 +16,8 @@ from arpent.operators.components import connected_components
 from arpent.operators.merge import latest_per_key, merge_by_key
 from arpent.operators.ordered import OrderedGroups
 from arpent.operators.quantiles import _snap_to_brackets, aggregate_with_quantiles
-from tests.support import final_plan, frame, tuples
+from arpent.scratch import materialize
+from tests.support import final_plan, frame, records_read, tuples
 
 FRACTIONS = {"lowest": 0.0, "p10": 0.1, "median": 0.5, "p75": 0.75, "highest": 1.0}
 
@@ -86,11 +87,21 @@ def test_ordered_groups_match_a_sequential_scan(any_group_size):
     assert set(tuples(result.to_frame())) == expected
 
 
-def test_a_hot_group_is_spread_over_slices(spark, configure):
-    configure(skew.MAX_GROUP_ROWS_SETTING, 100)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    groups = OrderedGroups.of(spark.range(8000).selectExpr("id div 7000 AS key", "id"), ["key"], ["id"])
-    assert max(count for _, count in groups.rows.groupBy("_slice").count().collect()) < 2000
+def test_only_a_hot_group_is_rewritten_and_its_slices_stay_near_the_limit(spark, configure):
+    configure(skew.MAX_GROUP_ROWS_SETTING, 200)
+    groups = OrderedGroups.of(spark.range(8000).selectExpr("IF(id < 7000, -1, id % 10) AS key", "id"), ["key"], ["id"])
+    assert max(row["count"] for row in groups.rows.groupBy("key", "_slice").count().collect()) < 300
+    written = spark.read.schema("key long, id long").parquet(*groups.rows.inputFiles())
+    assert tuples(written.where("id IS NOT NULL").groupBy("key").count()) == [(-1, 7000)]
+
+
+@pytest.mark.parametrize(("limit", "scans"), [(200_000, 1), (1000, 2)])
+def test_exact_quantiles_read_their_source_once_or_for_large_groups_twice(spark, configure, limit, scans):
+    configure(skew.MAX_GROUP_ROWS_SETTING, limit)
+    rows = materialize(spark.range(400_000).selectExpr("int(id % 7 = 0) AS key", "exp(9 + randn(1) / 3) AS value"))
+    with records_read() as work:
+        aggregate_with_quantiles(rows, ["key"], "value", FRACTIONS).collect()
+    assert work.records // 400_000 == scans
 
 
 def test_a_lookup_join_on_a_hot_key_is_split(spark, configure):
