@@ -5,11 +5,15 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arpent.functions.geo import grid_cell, is_valid_position
 from arpent.operators.quantiles import aggregate_with_median
+from arpent.scratch import materialize
 
 _CELL = ("cell_x", "cell_y")
+# Rounding alone can leave a mean of nine doubles off by about a tenth of this.
+_FINEST_TOLERANCE = 1e-14
 
 
 def _with_cells(sales: DataFrame) -> DataFrame:
@@ -29,48 +33,68 @@ def price_grid(sales: DataFrame) -> DataFrame:
     return aggregate_with_median(_with_cells(sales), _CELL)
 
 
-def smooth_grid(cells: DataFrame, tile: int = 256, margin: int = 128) -> DataFrame:
+def smooth_grid(cells: DataFrame, tile: int = 256, margin: int = 64, tolerance: float = 1e-13) -> DataFrame:
     """Add ``prix_m2_lisse``: the mean of a cell's median, once per sale, and its neighbours' smoothed prices.
 
-    These equations tie the whole map together, but a cell's influence shrinks to at most three quarters with
-    each step, and after 128 steps is below what a double resolves. So the map is cut into square tiles, and
-    each is solved on its own along with a ``margin`` of surrounding cells. Geometry bounds the size of a
-    task, and one shuffle replaces hundreds of cluster-wide iterations.
+    These equations tie the whole map together. It is cut into square tiles, and each is solved along with a
+    ``margin`` of surrounding cells, the outermost of which keep their last prices. Tiles exchange those borders
+    until every cell's equation holds to the relative ``tolerance``. A cell's influence shrinks by a quarter or more
+    with each step, so one or two passes replace hundreds of cluster-wide sweeps. Geometry bounds a task.
     """
-    tiled = cells
-    for axis in ("x", "y"):
-        reached = f"sequence(floor((cell_{axis} - {margin}) / {tile}), floor((cell_{axis} + {margin}) / {tile}))"
-        tiled = tiled.selectExpr("*", f"explode({reached}) AS tile_{axis}")
-    solved = tiled.groupBy("tile_x", "tile_y").applyInPandas(
-        _tile_solver(), f"{tiled.schema.toNullable().toDDL()}, prix_m2_lisse double"
+    if margin < 1 or tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"The margin must be positive and the tolerance at least {_FINEST_TOLERANCE}.")
+    smoothed = cells.withColumn("prix_m2_lisse", F.col("prix_m2_median"))
+    while True:
+        tiled = smoothed
+        for axis in ("x", "y"):
+            reached = f"sequence(floor((cell_{axis} - {margin}) / {tile}), floor((cell_{axis} + {margin}) / {tile}))"
+            tiled = tiled.selectExpr("*", f"explode({reached}) AS tile_{axis}")
+        solver = _tile_solver(tile, margin, tolerance / 4)
+        solved = tiled.groupBy("tile_x", "tile_y").applyInPandas(solver, tiled.schema.toNullable())
+        own_cells = solved.where(f"tile_x = floor(cell_x / {tile}) AND tile_y = floor(cell_y / {tile})")
+        smoothed = materialize(own_cells.drop("tile_x", "tile_y"))
+        if _unbalanced_cells(smoothed, tolerance).isEmpty():
+            return smoothed
+
+
+def _unbalanced_cells(smoothed: DataFrame, tolerance: float) -> DataFrame:
+    """The cells whose price is off the mean that defines it by more than ``tolerance`` of that mean."""
+    steps = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx in (-1, 0, 1) for dy in (-1, 0, 1))
+    pulls = smoothed.selectExpr("*", f"inline(array({steps}))").selectExpr(
+        "cell_x + dx AS cell_x",
+        "cell_y + dy AS cell_y",
+        "IF(dx = 0 AND dy = 0, prix_m2_lisse, NULL) AS own",
+        "IF(dx = 0 AND dy = 0, nb_transactions, 1) AS weight",
+        "IF(dx = 0 AND dy = 0, prix_m2_median, prix_m2_lisse) AS price",
     )
-    own_cells = solved.where(f"tile_x = floor(cell_x / {tile}) AND tile_y = floor(cell_y / {tile})")
-    return own_cells.drop("tile_x", "tile_y")
+    means = pulls.groupBy(*_CELL).agg(F.expr("max(own) AS own"), F.expr("sum(weight * price) / sum(weight) AS mean"))
+    return means.where(f"abs(own - mean) > {tolerance} * abs(mean)")
 
 
-def _tile_solver(max_sweeps: int = 400) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _tile_solver(tile: int, margin: int, tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Jacobi iteration on one tile, as a closure that executors can run without importing this package.
 
-    Each sweep leaves at most 8/9 of the error, so ``max_sweeps`` is beyond full precision.
+    Each sweep leaves at most 8/9 of the error.
     """
 
     def solve(cells: pd.DataFrame) -> pd.DataFrame:
-        x = (cells.cell_x - cells.cell_x.min() + 1).to_numpy()
-        y = (cells.cell_y - cells.cell_y.min() + 1).to_numpy()
+        side = tile + 2 * margin
+        x = (cells.cell_x - cells.tile_x * tile + margin + 1).to_numpy()
+        y = (cells.cell_y - cells.tile_y * tile + margin + 1).to_numpy()
+        on_border = np.isin(x, (1, side)) | np.isin(y, (1, side))
         # Empty cells all point at one extra slot, whose price stays zero.
         empty = len(cells)
-        slots = np.full((x.max() + 2, y.max() + 2), empty)
+        slots = np.full((side + 2, side + 2), empty)
         slots[x, y] = np.arange(len(cells))
         neighbours = np.stack([slots[x + dx, y + dy] for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy])
 
         sales, medians = cells.nb_transactions.to_numpy(), cells.prix_m2_median.to_numpy()
         weights = sales + (neighbours != empty).sum(axis=0)
         own_share = medians * (sales / weights)
-        prices = np.append(medians, 0.0)
-        for _ in range(max_sweeps):
-            swept = own_share + prices[neighbours].sum(axis=0) / weights
-            if np.array_equal(swept, prices[:-1]):
-                break
+        prices, moving = np.append(cells.prix_m2_lisse.to_numpy(), 0.0), True
+        while moving:
+            swept = np.where(on_border, prices[:-1], own_share + prices[neighbours].sum(axis=0) / weights)
+            moving = (np.abs(swept - prices[:-1]) > tolerance * np.abs(swept)).any()
             prices[:-1] = swept
         return cells.assign(prix_m2_lisse=prices[:-1])
 

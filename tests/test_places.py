@@ -48,13 +48,15 @@ def solve_directly(cells: list[tuple]) -> list[float]:
     return np.linalg.solve(np.diag(sales + adjacent.sum(axis=1)) - adjacent, sales * medians).tolist()
 
 
-def test_smoothing_by_tiles_equals_solving_the_whole_map():
+@pytest.mark.parametrize("margin", [128, 12], ids=["one pass", "several passes"])
+def test_smoothing_by_tiles_equals_solving_the_whole_map(margin):
     draw = random.Random(5)
     # Single sales spread their influence furthest. The road runs through four tiles, the town over a corner.
     road = [(x, y) for x in range(-300, 300) for y in (40, 41)]
     town = [(x, y) for x in range(-12, 12) for y in range(-12, 12)]
     cells = sorted((x, y, 1, draw.lognormvariate(8, 2)) for x, y in [*road, *town, (5000, 5000)])
-    smoothed = smooth_grid(frame("cell_x int, cell_y int, nb_transactions bigint, prix_m2_median double", cells))
+    grid = frame("cell_x int, cell_y int, nb_transactions bigint, prix_m2_median double", cells)
+    smoothed = smooth_grid(grid, margin=margin)
     assert [row[-1] for row in tuples(smoothed)] == pytest.approx(solve_directly(cells), rel=1e-11)
 
 
