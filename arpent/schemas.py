@@ -300,8 +300,8 @@ LIVE_PRICES = TableSpec(
 )
 DISTINCT_SALES = TableSpec(
     "distinct_sales",
-    {"batch_id": "bigint", **{column: STORED_SALES.spark_type(column) for column in SALE_COLUMNS}},
-    partition_by=("batch_id",),
+    {"batch_id": "bigint", "annee": "int", **{column: STORED_SALES.spark_type(column) for column in SALE_COLUMNS}},
+    partition_by=("batch_id", "annee"),
 )
 LOAD_WINDOWS = TableSpec(
     "load_windows",
@@ -330,4 +330,5 @@ LIVE_ALERTS = TableSpec(
     "live_alerts",
     {"code_postal": "string", **_MONTH, **_PRICE_PAIR, "variation_pct": "decimal(15,2)"},
     key=PRICE_KEY,
+    partition_by=("annee",),
 )

@@ -5,6 +5,7 @@ independent of arrival order and batch boundaries without any streaming state.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from arpent.functions.numbers import round_half_up
@@ -15,6 +16,7 @@ from arpent.plans.loads import PRESERVED_ON_UPDATE, screen_updates
 from arpent.plans.runs import Run
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.schemas import LIVE_ALERTS, LIVE_MEDIANS, LIVE_PRICES, PRICE_KEY
+from arpent.scratch import materialized
 from arpent.sources.warehouse import Warehouse
 from arpent.streaming import checkpointed
 
@@ -33,17 +35,25 @@ def upsert_prices(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def maintain_alerts(updates: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
     """Keep ``live_alerts`` at the large changes between the latest medians of a code's months within a year.
 
-    Alerts are derived anew from ``live_medians``, which has one row per code and month however many updates
-    arrive. So a revised month also corrects the next one, and an alert that no longer holds is withdrawn.
+    The years that a batch touches are derived anew from ``live_medians``, which has one row per code and month
+    however many updates arrive. So a revised month also corrects the next one, and a stale alert is withdrawn.
     """
     median = round_half_up("prix_m2_median").try_cast(LIVE_MEDIANS.columns["prix_m2_median"])
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        medians = warehouse.table(LIVE_MEDIANS)
+        medians, alerts = warehouse.table(LIVE_MEDIANS), warehouse.table(LIVE_ALERTS)
+        years = _years(batch)
         latest = latest_per_key(batch, PRICE_KEY, UPDATE_ORDER)
         medians.upsert(latest.withColumn("prix_m2_median", median), version=UPDATE_ORDER)
-        changes = period_variation(medians.read(), series=["code_postal", "annee"])
-        warehouse.table(LIVE_ALERTS).replace(variation_alerts(changes, rules))
+        changes = period_variation(medians.read().where(F.col("annee").isin(years)), series=["code_postal", "annee"])
+        with materialized(variation_alerts(changes, rules)) as current:
+            alerts.replace_partitions(current)
+            for calm_year in filter(alerts.exists, years - _years(current)):
+                alerts.replace(alerts.empty(), calm_year)
 
     keyed = updates.select(*LIVE_MEDIANS.columns).dropna(subset=list(PRICE_KEY))
     return checkpointed(keyed, warehouse, LIVE_ALERTS).foreachBatch(apply)
+
+
+def _years(rows: DataFrame) -> set[int]:
+    return {row.annee for row in rows.select("annee").distinct().collect()}

@@ -57,8 +57,8 @@ def test_batches_order_and_a_replay_do_not_matter(spark, awkward_dir, warehouse,
 def test_a_revision_withdraws_an_alert_and_a_late_update_does_not_restore_it(spark, warehouse, tmp_path):
     arrivals = inbox(tmp_path, schemas.PRICE_UPDATES)
 
-    def alerts_after(*updates: tuple[int, int, float]) -> list[tuple]:
-        shared = {"code_postal": "75001", "annee": 2023, "sent_at": MOMENTS[0]}
+    def alerts_after(*updates: tuple[int, int, float], year: int = 2023) -> list[tuple]:
+        shared = {"code_postal": "75001", "annee": year, "sent_at": MOMENTS[0]}
         rows = [shared | dict(zip(("update_id", "mois", "prix_m2_median"), update)) for update in updates]
         pq.write_table(arrow_table(schemas.PRICE_UPDATES, rows), arrivals / f"{updates[0][0]}.parquet")
         drain(prices.maintain_alerts(stream_input(spark, str(tmp_path), schemas.PRICE_UPDATES), warehouse))
@@ -67,3 +67,14 @@ def test_a_revision_withdraws_an_alert_and_a_late_update_does_not_restore_it(spa
     assert alerts_after((1, 1, 100), (2, 2, 110)) == [(2, 10)]
     assert alerts_after((9, 1, 109)) == []
     assert alerts_after((5, 1, 50)) == []
+
+    assert alerts_after((20, 1, 100), (21, 3, 50), year=2022) == [(3, -50)]
+    files_of_2022 = warehouse.table(schemas.LIVE_ALERTS).read(2022).inputFiles()
+    assert alerts_after((30, 1, 100)) == [(2, 10), (3, -50)]
+    assert warehouse.table(schemas.LIVE_ALERTS).read(2022).inputFiles() == files_of_2022
+
+
+def test_deduplication_keeps_no_streaming_state(spark, awkward_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(streams, "new_warehouse", lambda _spark: warehouse)
+    assert not streams.stream_deduplicate_sales(spark, awkward_dir).isEmpty()
+    assert not list(Path(warehouse.root).glob("checkpoints/*/state/*"))
