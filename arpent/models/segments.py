@@ -4,16 +4,16 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arpent.functions.columns import exprs
 from arpent.operators.quantiles import aggregate_with_median, aggregate_with_quantiles
 from arpent.scratch import materialize
 
 # Price comes first: segments are numbered by it.
 _FEATURES = ("prix_m2_median", "surface_mediane", "nb_transactions")
 _CODES_PER_PARTITION = 2000
-_SEEDS = range(10)
 
 
 def market_profiles(sales: DataFrame) -> DataFrame:
@@ -23,31 +23,48 @@ def market_profiles(sales: DataFrame) -> DataFrame:
     return aggregate_with_median(coded, ["code_postal"]).join(areas, "code_postal")
 
 
-def segment_markets(profiles: DataFrame, segments: int = 6) -> DataFrame:
-    """Add ``segment``, from 1 for the cheapest, by k-means on the standardized logarithms of the profiles."""
+def segment_markets(profiles: DataFrame, segments: int = 6, first_steps: int = 100) -> DataFrame:
+    """Add ``segment``, from 1 for the cheapest, by k-means on the standardized logarithms of the profiles.
+
+    After the ``first_steps`` of Spark's k-means, the result is checked, and improved step by step until every segment
+    is used and at most one code in a thousand is nearer to the mean of another.
+    """
     profiles = materialize(profiles)
     codes, distinct_points = profiles.selectExpr("count(*)", f"count(DISTINCT {', '.join(_FEATURES)})").first()
-    segments = min(segments, distinct_points)
-    if segments < 2:
+    if min(segments, distinct_points) < 2:
         return profiles.withColumn("segment", F.lit(1))
     # The start of k-means depends on how rows are partitioned, so that follows the data and not the cluster.
     partitions = math.ceil(codes / _CODES_PER_PARTITION)
-    points = _with_features(profiles).repartition(partitions, "code_postal").sortWithinPartitions("code_postal")
-    # An unlucky start can leave a cluster empty.
-    for seed in _SEEDS:
-        clustered = KMeans(k=segments, seed=seed, maxIter=300, tol=1e-3).fit(points).transform(points)
-        means = clustered.groupBy("prediction").agg(F.expr("avg(ln(prix_m2_median))")).collect()
-        if len(means) == segments:
-            cheapest_first = [cluster for _, cluster in sorted((price, cluster) for cluster, price in means)]
-            segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
+    points = _with_points(profiles).repartition(partitions, "code_postal").sortWithinPartitions("code_postal")
+    segments = min(segments, points.select("point").distinct().count())
+    start = KMeans(k=max(segments, 2), seed=0, maxIter=first_steps, tol=1e-3)
+    fitted = start.fit(points.select(array_to_vector(F.col("point")).alias("features")))
+    centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    mean = f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(_FEATURES)))}) AS mean"
+    while True:
+        clustered = points.withColumn("own", _nearest(centres))
+        summaries = clustered.groupBy("own.cluster").agg(*exprs(mean, "max(struct(own.distance, point)) AS farthest"))
+        clusters = sorted(summaries.collect())
+        centres = [cluster.mean for cluster in clusters]
+        if len(clusters) < segments:
+            centres.append(max(cluster.farthest for cluster in clusters).point)
+        elif clustered.where(F.col("own.cluster") != _nearest(centres)["cluster"]).count() <= codes / 1000:
+            cheapest_first = sorted(range(segments), key=centres.__getitem__)
+            segment = F.array_position(F.lit(cheapest_first), F.col("own.cluster")).cast("int")
             return clustered.select(*profiles.columns, segment.alias("segment"))
-    raise RuntimeError(f"k-means left one of {segments} segments empty with each of {len(_SEEDS)} seeds.")
 
 
-def _with_features(profiles: DataFrame) -> DataFrame:
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` from ``point`` to the nearest centre, and that centre's number as ``cluster``."""
+    squares = (" + ".join(f"pow(point[{axis}] - ({at!r}D), 2)" for axis, at in enumerate(centre)) for centre in centres)
+    choices = (f"struct({distance} AS distance, {cluster} AS cluster)" for cluster, distance in enumerate(squares))
+    return F.expr(f"array_min(array({', '.join(choices)}))")
+
+
+def _with_points(profiles: DataFrame) -> DataFrame:
     moments = profiles.selectExpr(*(f"array(avg(ln({name})), stddev_pop(ln({name})))" for name in _FEATURES)).first()
     standardized = [
         (F.ln(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(_FEATURES, moments)
     ]
-    return profiles.withColumn("features", array_to_vector(F.array(*standardized)))
+    return profiles.withColumn("point", F.array(*standardized))
