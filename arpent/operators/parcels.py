@@ -1,4 +1,4 @@
-"""Estates and land assemblies: parcels tied together by having been sold together."""
+"""Land parcels: what is known of each, and the estates that they form by being sold together."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,3 +30,35 @@ def linked_parcel_groups(raw: DataFrame) -> DataFrame:
         *exprs("min(id_parcelle) AS group_id", "count(*) AS nb_parcelles", "sum(anchored_sales) AS nb_mutations")
     )
     return join_lookup(members, groups, ["component"]).select("id_parcelle", "group_id", "nb_parcelles", "nb_mutations")
+
+
+def parcel_register(raw: DataFrame) -> DataFrame:
+    """One row per parcel: its rows, sales and lots, its last sale, and its latest address, position and land area.
+
+    Values that belong together come from one row: the newest that has them, or the greatest among equally new.
+    """
+
+    def newest(values: str, condition: str, name: str) -> str:
+        return f"max(struct(date_mutation, id_mutation, {values})) FILTER (WHERE {condition}) AS {name}"
+
+    parcels = raw.where("id_parcelle IS NOT NULL").groupBy("id_parcelle")
+    facts = exprs(
+        "count(*) AS nb_lignes",
+        "count(DISTINCT id_mutation) AS nb_mutations",
+        "count(DISTINCT lot_numero) AS nb_lots",
+        newest("valeur_fonciere", "true", "sale"),
+        newest("adresse_nom_voie, adresse_numero", "adresse_nom_voie IS NOT NULL", "address"),
+        newest("longitude, latitude", "longitude IS NOT NULL AND latitude IS NOT NULL", "place"),
+        newest("surface_terrain", "surface_terrain IS NOT NULL", "land"),
+    )
+    return parcels.agg(*facts).selectExpr(
+        "* EXCEPT (sale, address, place, land)",
+        "sale.id_mutation AS last_mutation",
+        "sale.date_mutation",
+        "sale.valeur_fonciere",
+        "address.adresse_nom_voie",
+        "address.adresse_numero",
+        "place.longitude",
+        "place.latitude",
+        "land.surface_terrain",
+    )

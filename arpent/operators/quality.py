@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import exprs
-from arpent.functions.numbers import nan_to_null
+from arpent.functions.numbers import finite_or_null, nan_to_null
 from arpent.functions.postal import department, normalize_postal_code
 from arpent.operators.cleaning import cleaning_tests, is_kept
 from arpent.rules import DEFAULT_RULES, Rules
@@ -157,3 +157,32 @@ def profile_columns(raw: DataFrame, by: Sequence[str], columns: Sequence[str] =
             "max(length(text)) AS max_length",
         )
     )
+
+
+def run_log_anomalies(runs: DataFrame, rules: Rules = DEFAULT_RULES, usual_days: int = 7) -> DataFrame:
+    """Each day from the first logged run to the last: was its run missed, retried or refused, or far worse than usual?
+
+    A day's rate is that of its last run, and the usual one is the median of those over the ``usual_days`` before.
+    """
+    dated = runs.where("date_run IS NOT NULL").withColumn("rate", finite_or_null("taux_validite"))
+    days = dated.groupBy(F.expr("date(date_run) AS jour")).agg(
+        *exprs(
+            "count(*) AS nb_runs",
+            f"count_if(rate < {rules.min_valid_pct}D) AS nb_failed",
+            "max_by(rate, struct(date_run, id)) AS taux_validite",
+        )
+    )
+    following = days.selectExpr(f"explode(sequence(jour + 1, jour + {usual_days})) AS jour", "taux_validite")
+    usual = following.groupBy("jour").agg(F.expr("median(taux_validite) AS taux_habituel"))
+    calendar = days.selectExpr("sequence(min(jour), max(jour)) AS span").selectExpr("explode(span) AS jour")
+    filled = calendar.join(days, "jour", "left").join(usual, "jour", "left").fillna(0, ["nb_runs", "nb_failed"])
+    return filled.selectExpr(
+        "jour",
+        "nb_runs",
+        "nb_runs = 0 AS missed",
+        "nb_runs > 1 AS retried",
+        "nb_failed",
+        "taux_validite",
+        "taux_habituel",
+        "(taux_validite < taux_habituel / 2) IS TRUE AS sudden_drop",
+    )

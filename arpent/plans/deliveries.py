@@ -27,15 +27,17 @@ log = logging.getLogger(__name__)
 DELIVERY = ("snapshot_year", "fetched_at")
 
 
-def land_deliveries(spark: SparkSession, source: str, lake: Lake, concurrent_years: int = 4) -> None:
-    """Land every delivery in the order fetched, each replacing its whole year whatever its quality.
+def land_deliveries(
+    spark: SparkSession, source: str, lake: Lake, latest_only: bool = False, concurrent_years: int = 4
+) -> None:
+    """Land all deliveries in the order fetched, or each year's latest. Each replaces its year whatever its quality.
 
     Years have separate folders, so several are landed at once. Raises ``FileNotFoundError`` if there is no delivery.
     """
 
     @inheritable_thread_target(spark)
     def land_in_order(editions: Sequence[Delivery]) -> None:
-        for edition in editions:
+        for edition in editions[-1:] if latest_only else editions:
             lake.replace_year(read_csv_files(spark, edition.path, lake.columns), edition.snapshot_year)
             log.info("Landed %d as fetched at %s", edition.snapshot_year, edition.fetched_at)
 

@@ -7,11 +7,21 @@ from arpent.functions.columns import exprs
 from arpent.functions.numbers import finite_or_null
 from arpent.operators import csv_lines
 from arpent.operators.history import diff_editions
+from arpent.operators.linkage import link_editions
+from arpent.operators.parcels import parcel_register
 from arpent.plans.deliveries import land_deliveries
 from arpent.queries import REPORT_YEAR
 from arpent.queries.workspace import new_warehouse, restore_source
 from arpent.rules import PARIS
-from arpent.schemas import CSV_FILES, CSV_LINES, MUTATIONS, MUTATIONS_REISSUED, QUARANTINE, SALE_COLUMNS
+from arpent.schemas import (
+    CSV_FILES,
+    CSV_LINES,
+    MUTATIONS,
+    MUTATIONS_REISSUED,
+    PARCEL_REGISTER,
+    QUARANTINE,
+    SALE_COLUMNS,
+)
 from arpent.scratch import new_folder
 from arpent.sources.csv_files import list_deliveries, read_csv_files
 from arpent.sources.inputs import read_input
@@ -52,16 +62,20 @@ def audit_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_snapshots_in_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivery in turn, each replacing its year, and describe the folders of the final lake."""
-    source, lake = restore_source(spark, data_dir), Lake(spark, new_folder(spark, "lake"))
-    if list_deliveries(spark, source):
-        land_deliveries(spark, source, lake)
     measures = exprs(
         "count(*) AS nb_lignes",
         "count(valeur_fonciere) AS nb_prix",
         "min(date_mutation) AS date_min",
         "max(date_mutation) AS date_max",
     )
-    return lake.read(missing_ok=True).groupBy("annee", "dept").agg(*measures)
+    return _landed_rows(spark, data_dir).groupBy("annee", "dept").agg(*measures)
+
+
+def build_parcel_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each year's latest files, and store from the lake each parcel's address, position, land and last sale."""
+    table = new_warehouse(spark).table(PARCEL_REGISTER)
+    table.replace(parcel_register(_landed_rows(spark, data_dir, latest_only=True)))
+    return table.read()
 
 
 def overwrite_lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +101,15 @@ def read_lake_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_snapshot_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that the reissued file adds, removes or changes."""
     return diff_editions(read_input(spark, data_dir, MUTATIONS), read_input(spark, data_dir, MUTATIONS_REISSUED))
+
+
+def link_sales_across_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reissued sale with the earlier sale that it repeats or corrects, judged by content and not by id."""
+    return link_editions(read_input(spark, data_dir, MUTATIONS), read_input(spark, data_dir, MUTATIONS_REISSUED))
+
+
+def _landed_rows(spark: SparkSession, data_dir: str, latest_only: bool = False) -> DataFrame:
+    source, lake = restore_source(spark, data_dir), Lake(spark, new_folder(spark, "lake"))
+    if list_deliveries(spark, source):
+        land_deliveries(spark, source, lake, latest_only)
+    return lake.read(missing_ok=True)

@@ -88,3 +88,24 @@ sales AS (
 SELECT *, CASE WHEN nb_before = 0 THEN 'added' WHEN nb_after = 0 THEN 'removed' ELSE 'changed' END AS status
 FROM sales SEMI JOIN differing USING (snapshot_year, id_mutation)
 """
+
+
+def _newest(values: str, condition: str) -> str:
+    order = ", ".join(f"{name} DESC NULLS LAST" for name in ["date_mutation", "id_mutation", *values.split(", ")])
+    return f"""LEFT JOIN (
+        SELECT id_parcelle, {values} FROM lake WHERE {condition}
+        QUALIFY row_number() OVER (PARTITION BY id_parcelle ORDER BY {order}) = 1) USING (id_parcelle)"""
+
+
+BUILD_PARCEL_REGISTER = f"""
+WITH latest AS (SELECT snapshot_year, max(fetched_at) AS fetched_at FROM csv_files GROUP BY ALL),
+lake AS (FROM {_ALL_COLUMNS} SEMI JOIN latest USING (snapshot_year, fetched_at) WHERE id_parcelle NOT NULL)
+SELECT * RENAME (id_mutation AS last_mutation)
+FROM (SELECT id_parcelle, count(*) AS nb_lignes, count(DISTINCT id_mutation) AS nb_mutations,
+          count(DISTINCT lot_numero) AS nb_lots
+      FROM lake GROUP BY ALL)
+{_newest("date_mutation, id_mutation, valeur_fonciere", "true")}
+{_newest("adresse_nom_voie, adresse_numero", "adresse_nom_voie NOT NULL")}
+{_newest("longitude, latitude", "longitude NOT NULL AND latitude NOT NULL")}
+{_newest("surface_terrain", "surface_terrain NOT NULL")}
+"""

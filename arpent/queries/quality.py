@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators import quality
-from arpent.schemas import MUTATIONS
+from arpent.schemas import MUTATIONS, STORED_RUNS
 from arpent.sources.inputs import read_input
 
 
@@ -35,3 +35,8 @@ def quality_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_row_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that count as duplicates, and whether they come from one sale or several."""
     return quality.duplicate_groups(read_input(spark, data_dir, MUTATIONS))
+
+
+def quality_run_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log day by day, with missed days, retries, refusals and sudden drops of the validity rate."""
+    return quality.run_log_anomalies(read_input(spark, data_dir, STORED_RUNS))

@@ -69,3 +69,18 @@ SELECT snapshot_year, {SALE}, count(*) AS nb_lignes, count(DISTINCT id_mutation)
     min(id_mutation) AS first_mutation
 FROM {_COMPARABLE} GROUP BY ALL HAVING count(*) > 1
 """
+
+QUALITY_RUN_ANOMALIES = """
+WITH runs AS (
+    SELECT *, date_run::DATE AS jour, CASE WHEN isfinite(taux_validite) THEN taux_validite END AS rate
+    FROM quality_runs),
+calendar AS (SELECT unnest(generate_series(min(jour), max(jour), INTERVAL 1 DAY))::DATE AS jour FROM runs),
+days AS (
+    SELECT jour, count(id) AS nb_runs, count(*) FILTER (rate < 0.1::DOUBLE) AS nb_failed,
+        last(rate ORDER BY date_run, id) AS taux_validite
+    FROM calendar LEFT JOIN runs USING (jour) GROUP BY jour)
+SELECT *, nb_runs = 0 AS missed, nb_runs > 1 AS retried,
+    median(taux_validite) OVER (ORDER BY jour ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS taux_habituel,
+    coalesce(taux_validite < taux_habituel / 2, false) AS sudden_drop
+FROM days
+"""

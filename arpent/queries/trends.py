@@ -7,6 +7,7 @@ from arpent.operators import activity, series, trends
 from arpent.operators.cleaning import clean_sales, dated_sales
 from arpent.operators.prices import rounded_medians
 from arpent.operators.rankings import rank_moves
+from arpent.operators.significance import monthly_rank_tests
 from arpent.operators.trailing import trailing_year_prices
 from arpent.queries import REPORT_YEAR
 from arpent.schemas import MUTATIONS, STORED_SALES
@@ -74,3 +75,8 @@ def seasonal_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late sales reach the warehouse, which tells when a month's statistics can be trusted."""
     return activity.load_delays(read_input(spark, data_dir, STORED_SALES))
+
+
+def price_change_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each postal code's prices moved from one month to the next by more than chance would explain."""
+    return monthly_rank_tests(_sales(spark, data_dir))

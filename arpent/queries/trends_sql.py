@@ -110,3 +110,20 @@ SELECT {department("code_postal")} AS dept, {YEAR_AND_MONTH}, count(*) AS nb_lig
     median(delay) FILTER (delay >= 0) AS median_delay
 FROM (SELECT *, created_at::DATE - date_mutation AS delay FROM stored_sales) WHERE delay IS NOT NULL GROUP BY ALL
 """
+
+PRICE_CHANGE_SIGNIFICANCE = f"""
+WITH sales AS {DATED_SALES},
+compared AS (
+    SELECT a.code_postal, a.t, a.annee, a.mois,
+        count(DISTINCT a.id) AS nb_courant, count(DISTINCT b.id) AS nb_precedent,
+        avg((sign(a.prix_m2 - b.prix_m2) + 1) / 2) AS part_hausse
+    FROM sales a JOIN sales b ON a.code_postal = b.code_postal AND a.t = b.t + 1 GROUP BY ALL),
+tied AS (
+    SELECT code_postal, t + ahead AS t, prix_m2, count(*) AS k FROM sales, (VALUES (0), (1)) v(ahead) GROUP BY ALL),
+spread AS (
+    SELECT code_postal, t, nullif(sum(k) ** 3 - sum(k ** 3), 0) / (12 * sum(k) * (sum(k) - 1)) AS variance
+    FROM tied GROUP BY ALL)
+SELECT * EXCLUDE (t, variance), (part_hausse - 0.5) * sqrt(nb_courant * nb_precedent / variance) AS z,
+    coalesce(abs(z) > 1.96, false) AS significatif
+FROM compared JOIN spread USING (code_postal, t)
+"""

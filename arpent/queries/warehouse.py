@@ -14,6 +14,7 @@ from arpent.operators.prices import district_monthly_stats, reconcile
 from arpent.operators.rankings import top_districts, with_report_lines
 from arpent.operators.trends import variation_alerts, with_alert_messages
 from arpent.plans import loads, migration, summary
+from arpent.plans.compaction import compact_table
 from arpent.plans.publish import publish_prices
 from arpent.plans.reports import write_ranking
 from arpent.plans.runs import Run
@@ -108,6 +109,16 @@ def compact_trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def compact_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the stored sales to a table in three loads, merge the small files this leaves, and read it back."""
+    table = new_warehouse(spark).table(schemas.SALES_BY_YEAR)
+    sales = read_input(spark, data_dir, schemas.STORED_SALES).withColumn("annee", F.year("date_mutation"))
+    for load in range(3):
+        table.append(sales.where(f"coalesce(month(created_at), 0) % 3 = {load}"))
+    compact_table(table)
+    return table.read()
+
+
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the monthly summary as it stood before the report year, then refresh it from all stored sales."""
     warehouse, sales = new_warehouse(spark), read_input(spark, data_dir, schemas.STORED_SALES)

@@ -142,3 +142,5 @@ QUALIFY edition = max(edition) OVER (PARTITION BY code_postal, annee, mois)
 READ_ALERTS_FROM_DATABASE = """
 SELECT id, arrondissement, annee, mois, variation_pct, created_at FROM trend_history WHERE abs(variation_pct) > 2
 """
+
+COMPACT_SALES_FILES = "SELECT *, year(date_mutation) AS annee FROM stored_sales"

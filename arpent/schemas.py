@@ -240,6 +240,31 @@ PRICE_SKETCHES = TableSpec(
     key=PRICE_KEY,
     sort_by=PRICE_KEY,
 )
+SALES_BY_YEAR = TableSpec(
+    "sales_by_year",
+    {"id": "bigint", "annee": "int", **{column: STORED_SALES.spark_type(column) for column in STORED_SALES.columns}},
+    partition_by=("annee",),
+    sort_by=("code_postal", "date_mutation"),
+)
+PARCEL_REGISTER = TableSpec(
+    "parcel_register",
+    {
+        "id_parcelle": "string",
+        "nb_lignes": "bigint",
+        "nb_mutations": "bigint",
+        "nb_lots": "bigint",
+        "last_mutation": "bigint",
+        "date_mutation": "date",
+        "valeur_fonciere": "double",
+        "adresse_nom_voie": "string",
+        "adresse_numero": "int",
+        "longitude": "double",
+        "latitude": "double",
+        "surface_terrain": "double",
+    },
+    key=("id_parcelle",),
+    sort_by=("id_parcelle",),
+)
 QUARANTINE = TableSpec(
     "quarantine",
     {

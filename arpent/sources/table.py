@@ -1,7 +1,7 @@
 """A warehouse table: a plain Parquet folder that any Spark job can read, with the writes that jobs need."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, eq
 from typing import NamedTuple
@@ -16,6 +16,8 @@ from arpent.scratch import materialized
 from arpent.sources import filesystem
 
 Folder = Sequence[int | str]
+# Deals rows out to the tasks that write them.
+Layout = Callable[[DataFrame], DataFrame]
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -104,36 +106,49 @@ class ParquetTable:
                 require_valid(batch, self.spec)
             touched = batch.groupBy(*self.spec.partition_by).count().collect()
             stored, incoming = self.read().where(self._in_folders(touched)), conform_to_schema(batch, self.spec)
-            self._overwrite(merge_by_key(stored, incoming, self.spec.key, version, preserve), (), True, staged=True)
+            self._stage_and_copy(merge_by_key(stored, incoming, self.spec.key, version, preserve), (), dynamic=True)
         return sum(folder["count"] for folder in touched)
 
+    def rearrange(self, folders: Column, layout: Layout) -> None:
+        """Rewrite the folders whose partition values meet a condition, from their own rows, in another layout."""
+        self.recover()
+        rows = self.read().where(folders)
+        self._stage_and_copy(rows, (), dynamic=True, layout=layout, row_count=rows.count())
+
     def recover(self, *folder: int | str) -> None:
         """Finish copying in the staged rows of a write that stopped, for the table or one of its folders."""
         for staged in self._pending(folder):
             self._copy_in(staged)
 
-    def _overwrite(self, rows: DataFrame, folder: Folder, dynamic: bool, staged: bool = False) -> None:
+    def _overwrite(self, rows: DataFrame, folder: Folder, dynamic: bool) -> None:
         self.recover(*folder)
-        if not staged and self.is_new(*folder):
+        if self.is_new(*folder):
             creating = f"{self._creating_flags}/{'.'.join(['table', *self._folder_names(folder)])}"
             filesystem.set_flag(self.spark, creating)
             self._save(rows, mode="overwrite", folder=folder, dynamic=dynamic)
             filesystem.set_flag(self.spark, creating, raised=False)
-            return
+        else:
+            self._stage_and_copy(rows, folder, dynamic)
+
+    def _stage_and_copy(
+        self, rows: DataFrame, folder: Folder, dynamic: bool, layout: Layout | None = None, row_count: int | None = None
+    ) -> None:
         name = ".".join([uuid.uuid4().hex, "parts" if dynamic else "whole", *map(str, folder)])
         staging = filesystem.OwnFolder(self.spark, f"{self._staging}/{name}")
         try:
             rows.write.parquet(f"{staging.path}/rows")
+            if row_count is not None and self.spark.read.parquet(f"{staging.path}/rows").count() != row_count:
+                raise UnfinishedWriteError(f"The copy of {self.path} does not have its {row_count} rows.")
         except Exception:
             staging.remove()
             raise
         filesystem.set_flag(self.spark, f"{staging.path}/pending")
-        self._copy_in(_Staged(staging.path, dynamic, folder))
+        self._copy_in(_Staged(staging.path, dynamic, folder), layout)
         staging.remove()
 
-    def _copy_in(self, staged: _Staged) -> None:
+    def _copy_in(self, staged: _Staged, layout: Layout | None = None) -> None:
         rows = self.spark.read.schema(self.spec.ddl).parquet(f"{staged.path}/rows")
-        self._save(rows, mode="overwrite", folder=staged.folder, dynamic=staged.dynamic)
+        self._save(rows, mode="overwrite", folder=staged.folder, dynamic=staged.dynamic, layout=layout)
         filesystem.set_flag(self.spark, f"{staged.path}/pending", raised=False)
 
     def _pending(self, folder: Folder) -> list[_Staged]:
@@ -173,10 +188,13 @@ class ParquetTable:
 
         return reduce(and_, map(among_values, self.spec.partition_by), F.lit(True))
 
-    def _save(self, rows: DataFrame, mode: str, folder: Folder = (), dynamic: bool = False) -> None:
+    def _save(
+        self, rows: DataFrame, mode: str, folder: Folder = (), dynamic: bool = False, layout: Layout | None = None
+    ) -> None:
         fixed, below = self.spec.partition_by[: len(folder)], self.spec.partition_by[len(folder) :]
         # Rebalancing gathers a small folder into one file and splits a hot one over many tasks.
-        rows = rows.hint("rebalance", *(below or self.spec.sort_by[:1] or self.spec.key)).drop(*fixed)
+        rows = layout(rows) if layout else rows.hint("rebalance", *(below or self.spec.sort_by[:1] or self.spec.key))
+        rows = rows.drop(*fixed)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*below, *self.spec.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")

@@ -5,12 +5,14 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from arpent import schemas, scratch
 from arpent.operators.constraints import ConstraintError
 from arpent.plans import loads, summary
+from arpent.plans.compaction import compact_table
 from arpent.plans.runs import Run
 from arpent.sources.inputs import read_input
 from arpent.sources.lake import Lake
@@ -237,6 +239,22 @@ def test_an_incremental_refresh_equals_a_full_one(spark, warehouse, awkward_dir)
     assert_same_rows(incremental, table.read())
 
 
+def test_compaction_leaves_few_sorted_files_and_does_not_touch_them_again(spark, warehouse, data_dir):
+    sales = read_input(spark, data_dir, schemas.STORED_SALES).selectExpr("*", "IF(id % 50 = 0, NULL, 2023) AS annee")
+    table = warehouse.table(schemas.SALES_BY_YEAR)
+    for load in range(12):
+        table.append(sales.where(f"id div 50 % 12 = {load}"))
+    (before, after), (_, undated) = compact_table(table, target_bytes=50_000).values()
+    assert (before.files, undated.files) == (12, 1) and 1 < after.files <= 5
+    assert_same_rows(table.read(), sales)
+
+    files = sorted(Path(table.path).glob("*/*.parquet"))
+    for keys in (pq.ParquetFile(file).read(table.spec.sort_by).to_pylist() for file in files):
+        assert keys == sorted(keys, key=lambda row: [(value is not None, value) for value in row.values()])
+    compact_table(table, target_bytes=50_000)
+    assert sorted(Path(table.path).glob("*/*.parquet")) == files
+
+
 def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
