@@ -19,8 +19,8 @@ from arpent.scratch import materialize
 class Pattern(NamedTuple):
     """A Java regular expression for one kind of part.
 
-    The part is its ``group``, which must end where the match ends. Matches are taken leftmost and without overlap;
-    then those whose part is under ``min_length`` characters are dropped.
+    The part's value is its ``group``, which must end where the match ends. Matches are taken leftmost and without
+    overlap; then those whose value is under ``min_length`` characters are dropped.
     """
 
     kind: str
@@ -45,16 +45,16 @@ PATTERNS = (
     Pattern("hex", "secret", r"[0-9a-f]{32,}", strong=True),
     Pattern("password", "secret", rf"""(?i)(?<![a-z])p(?:ass(?:word|wd|phrase)?|wd){_IS}([^\s"',;]+)""", 1, 4),
     Pattern("random", "secret", _RANDOM),
-    Pattern("url_password", "secret", r"://[^\s/:@]+:([^\s/@]+)(?=@)", 1),
     Pattern("user", "identifier", rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|client_?id){_IS}([\w.@-]+)", 1, 2),
-    Pattern("url_user", "identifier", r"(?<=://)[^\s/:@]+(?=:[^\s/@]+@)"),
     Pattern("host", "endpoint", rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}(?![a-z]+://)({_HOST})", 1),
+    Pattern("url_user", "identifier", r"://([^\s/:@]+)(?=:[^\s/@]+@)", 1),
+    Pattern("url_password", "secret", r"://[^\s/:@]+:([^\s/@]+)(?=@)", 1),
     Pattern("url_host", "endpoint", rf"://(?:[^\s/@]+@)?({_HOST})", 1),
 )
 # A scope ends at a blank line, or where a line starts with a section heading such as [default].
 SCOPE_BREAK = Pattern("break", "break", r"\n[\x20\t\r]*(?:\n|\[[^\]\n]{1,80}\])")
 
-_FINDINGS = "array<struct<kind: string, role: string, start: long, end: long, strong: boolean, linked: boolean>>"
+_FINDING = "struct(kind, role, start, value_start, end, strong, linked)"
 
 
 def scan_secrets(
@@ -62,9 +62,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the parts found in each text, by their start and then in the order of ``patterns``.
 
-    Each has its ``kind`` and ``role``, its ``start`` and exclusive ``end`` in code points from 0, and whether it is
-    ``strong`` and ``linked``. Linked parts do not overlap and are at most ``max_distance`` characters apart. A
-    weak part with the very span of a strong one is left out.
+    Each has its ``kind`` and ``role``, the ``start`` and exclusive ``end`` of its match in code points from 0, the
+    ``value_start`` after any key name, and whether it is ``strong`` and ``linked``. Linked values do not overlap and
+    are at most ``max_distance`` characters apart. A weak part with the very value of a strong one is left out.
 
     A null or empty text has an empty list. The result depends on the text alone, so copies get equal lists and
     are linked only once. Time is linear in the length of a text, and only the places of parts are shuffled
@@ -78,11 +78,11 @@ def scan_secrets(
     linked = _linked(parts, max_distance).withColumn("linked", F.lit(True))
     reported = linked.unionByName(parts.where("strong").withColumn("linked", F.lit(False)))
     reported = reported.groupBy(*parts.columns).agg(F.max("linked").alias("linked"))
-    in_order = "sort_array(collect_list(struct(start, rank, struct(kind, role, start, end, strong, linked) AS part)))"
+    in_order = f"sort_array(collect_list(struct(start, rank, {_FINDING} AS part)))"
     findings = materialize(reported.groupBy("digest").agg(F.expr(f"{in_order}.part AS secrets")))
     n_parts = findings.agg(F.sum(F.size("secrets"))).first()[0] or 0
     found = join_lookup(rows, broadcast_if_small(findings, n_parts), ["digest"])
-    return unpack(found, secrets=F.coalesce("secrets", F.array().cast(_FINDINGS)))
+    return unpack(found, secrets=F.coalesce("secrets", F.array()))
 
 
 def _locate_parts(rows: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
@@ -100,29 +100,29 @@ def _locate_parts(rows: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     pieces = pieces.select("digest", "rank", "kind", "role", "strong", "min_length", "index", "step.*").distinct()
 
     of_text = Window.partitionBy("digest")
-    end = F.sum("advance").over(Window.partitionBy("digest", "rank").orderBy("index"))
+    end = F.sum(F.expr("gap + whole")).over(Window.partitionBy("digest", "rank").orderBy("index"))
     parts = pieces.repartition("digest").withColumn("end", end).where("length >= min_length")
-    parts = parts.withColumn("start", F.expr("end - length")).withColumns(
+    parts = parts.selectExpr("*", "end - whole AS start", "end - length AS value_start").withColumns(
         {
             "scope": F.count_if(F.col("role") == "break").over(of_text.orderBy("start")),
-            "proven": F.max("strong").over(Window.partitionBy("digest", "start", "end")),
+            "proven": F.max("strong").over(Window.partitionBy("digest", "value_start", "end")),
         }
     )
     parts = parts.where("role != 'break' AND (strong OR NOT proven)")
-    return parts.select("digest", "scope", "rank", "kind", "role", "strong", "start", "end")
+    return parts.select("digest", "scope", "rank", "kind", "role", "strong", "start", "value_start", "end")
 
 
 def _steps(pattern: Pattern, rank: int, matches: Column) -> Column:
-    """For each match, how far its end is from that of the match before, and the length of its part."""
+    """For each match, the length of the ``gap`` before it, of the ``whole`` match, and the ``length`` of its value."""
 
-    def step(advance: Column, part: Column) -> Column:
-        return F.struct(advance.alias("advance"), F.length(part).alias("length"))
+    def lengths(texts: Column) -> Column:
+        return F.struct(*(F.length(texts[name]).alias(name) for name in ("gap", "whole", "length")))
 
     gaps = F.slice(F.split("text", pattern.regex), 1, F.size(matches))
-    advances = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-    parts = F.regexp_extract_all("text", F.lit(pattern.regex), pattern.group) if pattern.group else matches
+    values = F.regexp_extract_all("text", F.lit(pattern.regex), pattern.group) if pattern.group else matches
+    texts = F.arrays_zip(gaps.alias("gap"), matches.alias("whole"), values.alias("length"))
     facts = {"rank": rank} | {name: getattr(pattern, name) for name in ("kind", "role", "strong", "min_length")}
-    steps = F.when(F.size(matches) > 0, F.zip_with(advances, parts, step))
+    steps = F.when(F.size(matches) > 0, F.transform(texts, lengths))
     return F.struct(*(F.lit(value).alias(name) for name, value in facts.items()), steps.alias("steps"))
 
 
@@ -130,12 +130,12 @@ def _linked(parts: DataFrame, max_distance: int) -> DataFrame:
     """The parts with a complementary part in reach: an interval join on cells of ``max_distance`` characters."""
 
     def in_cells(reach: int) -> DataFrame:
-        cells = f"sequence(greatest(start - {reach}, 0) DIV {max_distance}, (end + {reach}) DIV {max_distance})"
+        cells = f"sequence(greatest(value_start - {reach}, 0) DIV {max_distance}, (end + {reach}) DIV {max_distance})"
         return parts.selectExpr("*", f"explode({cells}) AS cell")
 
     completes = F.expr(f"""
         part.digest = other.digest AND part.scope = other.scope AND part.cell = other.cell
         AND (part.role = 'secret') != (other.role = 'secret')
-        AND greatest(other.start - part.end, part.start - other.end) BETWEEN 0 AND {max_distance}
+        AND greatest(other.value_start - part.end, part.value_start - other.end) BETWEEN 0 AND {max_distance}
     """)
     return in_cells(0).alias("part").join(in_cells(max_distance).alias("other"), completes, "left_semi").drop("cell")

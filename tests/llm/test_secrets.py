@@ -47,7 +47,7 @@ LINKING = {
 
 def brute_force(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, regex, group, least) in enumerate(STRONG)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -57,9 +57,11 @@ def brute_force(text: str | None) -> tuple:
 
 
 def test_strong_findings_match_a_plain_regular_expression_scan(spark, tmp_path):
-    pieces = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n\n", "😀é", "abc", "AKIA", ACCESS, HEX, "Z9"]
+    pieces = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n\n", "😀é"]
+    pieces += ["abc", "AKIA", ACCESS, HEX, "Z9"]
     texts = ["".join(random.Random(seed).choices(pieces, k=60)) for seed in range(300)]
-    texts += [*AWKWARD_TEXTS, "token=secret: abcdefgh", HEX[:31], ACCESS[:15], ACCESS[:16], f"{HEX} " * 20_000, HEX, HEX]
+    texts += [*AWKWARD_TEXTS, "token=secret: abcdefgh", HEX[:31], ACCESS[:15], ACCESS[:16]]
+    texts += [f"{HEX} " * 20_000, HEX, HEX]
     pq.write_table(arrow_table("doc_id long, text string", list(enumerate(texts))), tmp_path / "documents.parquet")
     found = tuples(secret_findings(spark, str(tmp_path)), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
     assert found == [(index, *brute_force(text)) for index, text in enumerate(texts)]
@@ -68,7 +70,7 @@ def test_strong_findings_match_a_plain_regular_expression_scan(spark, tmp_path):
 def test_weak_parts_are_reported_only_beside_a_complementary_part_in_their_scope():
     found = by_id(scan_secrets(documents(LINKING)), "secrets")
     described = {
-        text: [(part["kind"], text[part["start"] : part["end"]], part["linked"]) for part in parts]
+        text: [(part["kind"], text[part["value_start"] : part["end"]], part["linked"]) for part in parts]
         for text, parts in zip(LINKING, found)
     }
     assert described == LINKING
