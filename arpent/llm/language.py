@@ -90,7 +90,8 @@ def identify_language(
     """
 
     def identify(texts: pa.Array) -> dict:
-        names, scores, clear = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
+        names = np.full(len(texts), UNDETERMINED, object)
+        scores, clear = np.zeros(len(texts)), np.zeros(len(texts), bool)
         lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False))
         if model.languages and len(lettered):
             margins = [model.margins(text) for text in encoded(fold(texts.take(lettered)))]

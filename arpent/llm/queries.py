@@ -122,5 +122,5 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _decisions(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
-    predicted = (F.col(score) >= DECISION_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    predicted = (F.col(score) >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)

@@ -125,7 +125,7 @@ def _calibrate(texts: list[bytes], is_toxic: np.ndarray, dictionary_words: int)
 
 
 def _evidence(gains: list[np.ndarray], thresholds: np.ndarray, alarm_rates: np.ndarray) -> np.ndarray:
-    """Per text a 1, and for each threshold the log of its alarms over those expected of ordinary text, plus one each."""
+    """Per text a 1, and per threshold the log of its alarms over those of as much ordinary text, plus one each."""
     evidence = np.ones((len(gains), 1 + len(thresholds)))
     for row, windows in zip(evidence, gains):
         row[1:] = np.log((1 + (windows > thresholds[:, None]).sum(axis=1)) / (1 + len(windows) * alarm_rates))

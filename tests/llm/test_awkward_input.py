@@ -50,8 +50,8 @@ OPERATORS = {
 @pytest.fixture(scope="module")
 def awkward() -> DataFrame:
     texts = [*AWKWARD_TEXTS, prose(400_000, 0), prose(20, 5), prose(20, 6)]
-    rows = [(index, text, ["north", "south", None][index % 3], ["a", None][index % 2], None) for index, text in enumerate(texts)]
-    rows += [(None, prose(30, 1), "north", "a", 1), (None, None, None, None, None), (50, prose(30, 2), "north", "", 1)] * 2
+    rows = [(n, text, ["north", "south", None][n % 3], ["a", None][n % 2], None) for n, text in enumerate(texts)]
+    rows += [(None, prose(30, 1), "north", "a", 1), (None,) * 5, (50, prose(30, 2), "north", "", 1)] * 2
     return materialize(frame(DOCUMENTS, rows).withColumn("embedding", F.array(F.length("text"), F.lit(9))))
 
 

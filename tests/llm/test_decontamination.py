@@ -67,7 +67,8 @@ def test_case_punctuation_and_spacing_do_not_hide_an_item_however_late_it_comes(
     items = ["Où est l'école, s'il vous plaît?", "这是一个虚构的测试问题", None, "", "too short", "这是一个虚构的测试问题"]
     texts = [f"{prose(200_000, 0)} «OÙ  EST L’ÉCOLE\ns’il vous plaît»", "前文这是一个虚构的考试问题后文", "too short"]
     found = by_id(find_benchmark_passages(documents(texts), benchmark(items)), "leaks")
-    assert [[tuple(leak.values()) for leak in leaks] for leaks in found] == [[(200_000, 200_007, 0, 0)], [(2, 12, 1, 1)], []]
+    places = [[tuple(leak.values()) for leak in leaks] for leaks in found]
+    assert places == [[(200_000, 200_007, 0, 0)], [(2, 12, 1, 1)], []]
 
 
 def test_a_benchmark_too_large_for_one_index_is_searched_in_parts():

@@ -20,7 +20,7 @@ def test_matching_statistics_and_their_places_match_brute_force(sequences, text)
         known = (text[start:end] for start in range(end) if any(text[start:end] in other for other in sequences))
         longest = next(known, "")
         assert length == len(longest)
-        places = {(n, e) for n, other in enumerate(sequences) for e in range(1, len(other) + 1) if other[:e].endswith(longest)}
+        places = {(n, e) for n, s in enumerate(sequences) for e in range(1, len(s) + 1) if s[:e].endswith(longest)}
         assert set(automaton.ends[state]) == places
 
 
@@ -54,8 +54,8 @@ def test_matches_are_chained_across_edits_but_not_across_long_gaps_or_out_of_ord
 def test_each_template_is_found_whole_wherever_it_repeats():
     found = by_id(scan_licenses(documents(f"{template.text}\n" * 300 for template in TEMPLATES)), "licenses")
     for template, findings in zip(TEMPLATES, found):
-        whole = [f for f in findings if (f["label"], f["phrase"], f["coverage"]) == (template.label, template.phrase, 1)]
-        assert len(whole) == 300
+        kinds = [(finding["label"], finding["phrase"], finding["coverage"]) for finding in findings]
+        assert kinds.count((template.label, template.phrase, 1)) == 300
 
 
 def test_a_template_of_one_word_is_refused():

@@ -26,7 +26,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap():
 
 
 def test_sources_without_weight_or_words_get_nothing_and_the_budget_may_stay_unspent():
-    docs = ten_word_documents({"a": 2, "unlisted": 20, "zero": 5, "unset": 5}).union(frame(SCHEMA, [(99, None, "empty")]))
+    docs = ten_word_documents({"a": 2, "unlisted": 20, "zero": 5, "unset": 5})
+    docs = docs.union(frame(SCHEMA, [(99, None, "empty")]))
     weights = frame(WEIGHTS, [("a", 1), ("a", 1), ("zero", 0), ("unset", None), ("empty", 9), ("absent", 4)])
     assert Counter(tuples(mix_sources(docs, weights), "doc_id")) == {(0,): 3, (1,): 3}
 

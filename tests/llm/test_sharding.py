@@ -64,7 +64,8 @@ def test_shards_are_even_keep_copies_together_and_have_gapless_slots(configure):
 
 
 def test_a_huge_group_gets_its_own_shard_and_the_rest_stay_even():
-    table = assign_shards(documents([prose(99, 0)] * 150 + [prose(9, seed) for seed in range(300)]), shards=4).toPandas()
+    docs = documents([prose(99, 0)] * 150 + [prose(9, seed) for seed in range(300)])
+    table = assign_shards(docs, shards=4).toPandas()
     loads = table.groupby("shard")["size"].sum()
     assert sorted(table[table.shard == 0].doc_id) == list(range(150))
     assert loads[1:].max() < 1.02 * loads[1:].min()
