@@ -1,8 +1,14 @@
-"""A valuation model for flats: local price level, a discount for size, and the latest year's market."""
+"""A valuation model for flats: local price level, a discount for size, and the latest year's market.
 
+Few sales cannot carry that much detail. Training therefore tries it on its own last year, and falls back on the
+plain median of each department unless it clearly does better there.
+"""
+
+import math
 from dataclasses import dataclass
-from datetime import date
-from typing import Self
+from datetime import date, timedelta
+from itertools import product
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,36 +16,47 @@ from pyspark.sql import functions as F
 from arpent.functions.postal import department
 from arpent.models.levels import fit_place_levels, with_place_level
 from arpent.models.regression import fit_plane
+from arpent.operators.quantiles import aggregate_with_quantiles
+from arpent.scratch import materialize
 
 _LOG_SIZE = "ln(double(surface_reelle_bati) / 50)"
-# Up to a third of the rows carry the price of several flats, so the middle of the others lies below the median.
-_TYPICAL_FRACTION = 1 / 3
-# Rows this far from their local level are mostly such block sales or typos, and would tilt the fit.
+# Rows this far from their local level are mostly block sales or typos, and would tilt the fit.
 _ORDINARY = "abs(log_price - level) < ln(1.5)"
+_YEAR = timedelta(days=365)
+# A detailed model must be closer than the plain medians on more than half of the trial by this many standard errors.
+# Over fewer sales than these, a year's median error is so noisy that even the better model often loses.
+_CLEAR_LEAD = 3
+_MIN_TRIAL_SALES = 500
+
+
+class Settings(NamedTuple):
+    """The quantile that counts as a place's price, and how many of a code's sales its department is worth."""
+
+    fraction: float
+    department_weight: float
+
+
+# Rows that carry the price of several flats push the median up, so a lower quantile is tried too.
+_CANDIDATES = [Settings(*values) for values in product((1 / 3, 1 / 2), (1, 5))]
 
 
 @dataclass(frozen=True)
 class ValuationModel:
-    """``ln(price / area) = level of the place + size_slope * ln(area / 50)``."""
+    """``price / area = level of the place * (area / 50) ** size_slope``.
+
+    A place is a postal code, else its first two characters as ``dept``, else the row where both are null.
+    """
 
     levels: DataFrame
     size_slope: float
 
     @classmethod
     def train(cls, sales: DataFrame, cutoff: date) -> Self:
-        """Learn from the ``plausible_sales`` dated before ``cutoff``, at the prices of the year leading up to it."""
-        training = sales.where(F.col("date_mutation") < cutoff).withColumns(
-            {"dept": department(), "log_price": F.ln("prix_m2")}
-        )
-        levels = fit_place_levels(training, "log_price", fraction=_TYPICAL_FRACTION)
-        ordinary = with_place_level(training, levels, "level").where(_ORDINARY)
-        is_older = f"double(date_mutation < add_months(DATE '{cutoff}', -12))"
-        fit = fit_plane(ordinary, [], y="log_price - level", u=_LOG_SIZE, v=is_older).first()
-        if fit is None:
-            return cls(levels, size_slope=0.0)
-        # Rounding hides the order in which tasks added up; the bounds keep a fit on a handful of sales finite.
-        market_shift, size_slope = (round(max(-1.0, min(term, 1.0)), 6) for term in (fit.intercept, fit.slope_u))
-        return cls(levels.withColumn("level", F.col("level") + market_shift), size_slope)
+        """Learn from the ``plausible_sales`` dated before ``cutoff``. No later row has a say, even in the settings."""
+        known = sales.where(F.col("date_mutation") < cutoff)
+        known = materialize(known.select("date_mutation", "code_postal", "surface_reelle_bati", "prix_m2"))
+        settings = cls._choose_settings(known, cutoff - _YEAR)
+        return cls._detailed(known, cutoff, settings) if settings else cls._plain(known)
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, as one Parquet table."""
@@ -53,6 +70,43 @@ class ValuationModel:
 
     def estimate(self, sales: DataFrame) -> DataFrame:
         """Add ``prix_estime`` from postal code and area alone. A model trained on nothing gives no rows."""
-        placed = with_place_level(sales.withColumn("dept", department()), self.levels, "level")
-        price = f"double(surface_reelle_bati) * exp(level + {self.size_slope}D * {_LOG_SIZE})"
-        return placed.where("level IS NOT NULL").selectExpr(*sales.columns, f"{price} AS prix_estime")
+        (anywhere,) = self.levels.where("dept IS NULL AND code_postal IS NULL").agg(F.max("level")).first()
+        placed = with_place_level(sales.withColumn("dept", F.left("code_postal", F.lit(2))), self.levels, "level")
+        by_size = F.expr(f"double(surface_reelle_bati) * exp({self.size_slope}D * {_LOG_SIZE})")
+        valued = placed.select(*sales.columns, (F.coalesce("level", F.lit(anywhere)) * by_size).alias("prix_estime"))
+        return valued.where("prix_estime IS NOT NULL")
+
+    @classmethod
+    def _choose_settings(cls, known: DataFrame, trial_start: date) -> Settings | None:
+        """The candidate that best values the sales from ``trial_start`` on by earlier ones, if any clearly leads."""
+        is_earlier = F.col("date_mutation") < trial_start
+        earlier, trial = known.where(is_earlier), known.where(~is_earlier)
+        if (size := trial.count()) < _MIN_TRIAL_SALES:
+            return None
+        trial = cls._plain(earlier).estimate(trial).withColumnRenamed("prix_estime", "plain")
+        trial = materialize(trial.withColumn("paid", F.expr("prix_m2 * surface_reelle_bati")))
+        is_closer = "abs(prix_estime - paid) < abs(plain - paid)"
+        wins = {
+            settings: cls._detailed(earlier, trial_start, settings).estimate(trial).where(is_closer).count()
+            for settings in _CANDIDATES
+        }
+        best = max(wins, key=wins.__getitem__)
+        return best if 2 * wins[best] - size > _CLEAR_LEAD * math.sqrt(size) else None
+
+    @classmethod
+    def _plain(cls, known: DataFrame) -> Self:
+        twice = known.selectExpr("prix_m2", "explode(array_distinct(array(left(code_postal, 2), NULL))) AS dept")
+        medians = aggregate_with_quantiles(twice, ["dept"], "prix_m2", {"level": 0.5})
+        return cls(materialize(medians.selectExpr("dept", "string(NULL) AS code_postal", "level")), size_slope=0.0)
+
+    @classmethod
+    def _detailed(cls, known: DataFrame, cutoff: date, settings: Settings) -> Self:
+        training = known.withColumns({"dept": department(), "log_price": F.ln("prix_m2")})
+        levels = fit_place_levels(training, "log_price", **settings._asdict())
+        ordinary = with_place_level(training, levels, "level").where(_ORDINARY)
+        is_older = f"double(date_mutation < DATE '{cutoff - _YEAR}')"
+        fit = fit_plane(ordinary, [], y="log_price - level", u=_LOG_SIZE, v=is_older).first()
+        # Rounding hides the order in which tasks added up; the bounds keep a fit on a handful of sales finite.
+        terms = (fit.intercept, fit.slope_u) if fit else (0.0, 0.0)
+        market_shift, size_slope = (round(max(-1.0, min(term, 1.0)), 6) for term in terms)
+        return cls(levels.withColumn("level", F.exp(F.col("level") + market_shift)), size_slope)

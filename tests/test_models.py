@@ -32,16 +32,30 @@ def altered_copy(data_dir: str, folder, column: str, value: str, condition: str)
     return str(folder)
 
 
-def test_valuation_beats_the_department_median(spark, data_dir):
+def valuation_and_baseline_errors(spark, data_dir: str) -> tuple[float, float]:
     sql = f"SELECT id, left(code_postal, 2) AS area_code, prix_m2, annee FROM {PRICED_SALES} WHERE {IS_FLAT}"
     flats = run_sql(data_dir, sql).to_pandas()
     training, later = flats[flats.annee < 2023], flats[flats.annee >= 2023]
+    assert len(training) >= 1000
     baseline = later.area_code.map(training.groupby("area_code").prix_m2.median()).fillna(training.prix_m2.median())
 
     valued = models.flat_valuation_model(spark, data_dir).toArrow().to_pandas()
     assert sorted(valued.id) == sorted(later.id)
-    paid = valued.valeur_fonciere.astype(float)
-    assert median_error(valued.prix_estime, paid) < median_error(baseline, later.prix_m2)
+    return median_error(valued.prix_estime, valued.valeur_fonciere.astype(float)), median_error(baseline, later.prix_m2)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_valuation_beats_the_department_median(spark, data_root, scale):
+    error, baseline = valuation_and_baseline_errors(spark, str(data_root / scale))
+    assert error < baseline - 1e-12
+
+
+@pytest.mark.parametrize("part", [2, 9, 13, 17])
+def test_valuation_from_a_thousand_flats_is_no_worse_than_the_department_median(spark, data_root, tmp_path, part):
+    sales = run_sql(data_root / "sf0.1", f"FROM stored_sales WHERE id % 20 = {part}")
+    pq.write_table(sales, tmp_path / "stored_sales.parquet")
+    error, baseline = valuation_and_baseline_errors(spark, str(tmp_path))
+    assert error <= baseline + 1e-12
 
 
 def test_valuation_ignores_the_prices_it_is_asked_for(spark, awkward_dir, tmp_path):
@@ -111,8 +125,17 @@ def test_segments_are_a_converged_and_repeatable_clustering(spark, any_data_dir)
         FROM {PRICED_SALES} WHERE code_postal NOT NULL GROUP BY ALL"""
     assert_same_rows(clustered.drop_columns("segment"), run_sql(any_data_dir, profiles))
     assert_same_rows(clustered, models.cluster_local_markets(spark, any_data_dir))
+    assert_converged(clustered.to_pandas())
+
+
+def test_segments_go_on_until_they_converge_after_a_poor_start():
+    draw = random.Random(4)
+    rows = [(str(code), draw.lognormvariate(8, 1), draw.uniform(20, 200), draw.randint(1, 99)) for code in range(150)]
+    profiles = frame("code_postal string, prix_m2_median double, surface_mediane double, nb_transactions long", rows)
+    assert_converged(segment_markets(profiles, first_steps=0).toPandas())
+
 
-    codes = clustered.to_pandas()
+def assert_converged(codes: pd.DataFrame) -> None:
     logs = np.log(codes[PROFILE])
     features = (logs - logs.mean()) / logs.std(ddof=0)
     means = features.groupby(codes.segment).mean()
