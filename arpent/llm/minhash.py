@@ -2,7 +2,7 @@
 
 1. One scan gives each text a fingerprint of its shingle set and one key per band of its signature.
 2. Equal sets are reduced to one representative, so exact copies cost nothing further.
-3. Buckets with the same smallest member form a *circle*. A set travels once per circle, not once per band or pair.
+3. Buckets with the same leader form a *circle*. A text travels once per circle, not once per band or pair.
 4. Circles are cut into blocks that fit a task. Each block is linked on its own and reports a spanning forest.
 5. Blocks of one circle are then compared, except those that already lie in its largest component. A huge group
    of near copies is thus settled in linear time, and only its outsiders meet all the rest.
@@ -10,8 +10,7 @@
 
 import math
 from collections.abc import Sequence
-from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +20,16 @@ from xxhash import xxh3_128_digest
 
 from arpent.llm.components import Forest, star_components
 from arpent.llm.frames import pack, unpack, with_text_results
-from arpent.llm.text import NON_WHITESPACE, Words, bounds_of, mix, ranges
+from arpent.llm.text import NON_WHITESPACE, Words, bounds_of, chunks, mix, ranges
 from arpent.operators.skew import join_lookup, measured_lookup
 from arpent.scratch import materialize
 
-_SKETCH = "n_shingles long, set_key binary, bands array<long>, signature binary, shingles binary"
+_SKETCH = "n_shingles long, set_key binary, bands array<long>"
 # A block is charged this many shingles for each document, which bounds the number of its pairs.
 _SHINGLES_PER_DOCUMENT = 1000
+_CACHED_NUMBERS = 1 << 16
 _MILLION = 1_000_000
+_DOCUMENT = ["id", "text_key"]
 
 
 class MinHash:
@@ -59,19 +60,16 @@ class MinHash:
     def is_similar(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
         return shared * _MILLION >= union * self._threshold_millionths
 
-    def sketch(self, texts: pa.Array, with_sets: bool) -> dict:
-        sets = self._shingle_sets(texts)
-        minima = mix(self._minima(sets))
-        banded = minima[:, : self.bands * self.band_rows].reshape(len(sets), self.bands, self.band_rows)
+    def sketch(self, texts: pa.Array) -> dict:
+        sets = self.shingle_sets(texts)
+        banded = self.signatures(sets)[:, : self.bands * self.band_rows].reshape(len(sets), self.bands, -1)
         return {
             "n_shingles": [len(shingles) for shingles in sets],
             "set_key": [xxh3_128_digest(shingles.tobytes()) for shingles in sets],
             "bands": list(banded.sum(axis=2).view(np.int64)),
-            "signature": [row.tobytes() for row in minima.astype(np.uint8)],
-            "shingles": [shingles.tobytes() if with_sets else None for shingles in sets],
         }
 
-    def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words(texts, NON_WHITESPACE)
         grams, sets = words.gram_hashes(self.shingle_words), []
         for first, end in pairwise(words.bounds.tolist()):
@@ -79,16 +77,17 @@ class MinHash:
             sets.append(np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]]))
         return sets
 
-    def _minima(self, sets: list[np.ndarray]) -> np.ndarray:
-        """The minimum of each set under each multiply-add hash, a universal family on 32-bit keys."""
+    def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
+        """The minimum of each set, scrambled, under each multiply-add hash: a universal family on 32-bit keys."""
         sizes = np.array([len(shingles) for shingles in sets])
         keys, filled = np.concatenate(sets) >> np.uint64(32), np.flatnonzero(sizes)
-        starts, hashed = bounds_of(sizes)[filled], np.empty_like(keys)
-        minima = np.zeros((len(sets), len(self._factors)), np.uint64)
-        for index, (factor, addend) in enumerate(zip(self._factors, self._addends)):
-            np.add(np.multiply(keys, factor, out=hashed), addend, out=hashed)
-            minima[filled, index] = np.minimum.reduceat(hashed, starts)
-        return minima
+        starts, minima = bounds_of(sizes)[filled], np.zeros((len(sets), len(self._factors)), np.uint64)
+        step = max(1, _CACHED_NUMBERS // max(len(keys), 1))
+        for some in (slice(first, first + step) for first in range(0, len(self._factors), step)):
+            hashed = self._factors[some, None] * keys
+            hashed += self._addends[some, None]
+            minima[filled, some] = np.minimum.reduceat(hashed, starts, axis=1).T
+        return mix(minima)
 
 
 def near_duplicate_components(
@@ -105,13 +104,11 @@ def near_duplicate_components(
     so repeated rows get equal results. A task holds about twice ``block_shingles`` shingles, or a few very long
     texts; the number has no effect on the result.
     """
-    minhash = minhash or MinHash()
-    rows = pack(docs, id=id_column, text=F.col(text_column).cast("string")).withColumn("text_key", F.xxhash64("text"))
-    sketches = _sketches(rows, minhash)
-    components = _components(rows, sketches, minhash, block_shingles)
-    sizes = measured_lookup(sketches.select("id", "text_key", "n_shingles").distinct())
-    found = join_lookup(join_lookup(rows, sizes, ["id", "text_key"]), measured_lookup(components), ["id"])
-    return unpack(found, n_shingles="n_shingles", component_id=F.coalesce("component", "id"), kept=F.isnull("component"))
+    search = _Search(docs, minhash or MinHash(), id_column, text_column, block_shingles)
+    sizes = search.sketches.select(*_DOCUMENT, "n_shingles").distinct()
+    found = join_lookup(join_lookup(search.rows, sizes, _DOCUMENT), measured_lookup(search.components()), ["id"])
+    component_id = F.coalesce("component", "id")
+    return unpack(found, n_shingles="n_shingles", component_id=component_id, kept=F.isnull("component"))
 
 
 def drop_near_duplicates(
@@ -121,105 +118,110 @@ def drop_near_duplicates(
     text_column: str = "text",
     block_shingles: int = _MILLION,
 ) -> DataFrame:
-    """The rows that ``near_duplicate_components`` keeps, and only one of those that share an id."""
-    minhash = minhash or MinHash()
-    rows = pack(docs, id=id_column, text=F.col(text_column).cast("string")).withColumn("text_key", F.xxhash64("text"))
-    sketches = _sketches(rows, minhash)
-    dropped = _components(rows, sketches, minhash, block_shingles).select("id")
-    repeated = materialize(sketches.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select("id"))
-    kept = join_lookup(rows, measured_lookup(dropped.union(repeated)), ["id"], "left_anti").select("row")
+    """The rows that ``near_duplicate_components`` keeps, unchanged, and only one of those that share an id."""
+    search = _Search(docs, minhash or MinHash(), id_column, text_column, block_shingles)
+    dropped = search.components().select("id")
+    repeated = materialize(search.sketches.groupBy("id").count().where("id IS NOT NULL AND count > 1").select("id"))
+    kept = join_lookup(search.rows, measured_lookup(dropped.union(repeated)), ["id"], "left_anti").select("row")
     if not repeated.isEmpty():
-        versions = join_lookup(rows, measured_lookup(repeated.subtract(dropped)), ["id"], "left_semi")
+        versions = join_lookup(search.rows, measured_lookup(repeated.subtract(dropped)), ["id"], "left_semi")
         kept = kept.union(versions.groupBy("id").agg(F.min_by("row", "text_key").alias("row")).select("row"))
     return unpack(kept)
 
 
-def _sketches(rows: DataFrame, minhash: MinHash) -> DataFrame:
-    sketched = with_text_results(rows, "text", partial(minhash.sketch, with_sets=False), _SKETCH)
-    return materialize(sketched.select("id", "text_key", "n_shingles", "set_key", "bands"))
-
-
-def _components(rows: DataFrame, sketches: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
-    """``id`` and ``component`` of the documents that reach a smaller id."""
-    sketches = sketches.where("id IS NOT NULL AND n_shingles > 0")
-    one_per_set = [F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")]
-    distinct_sets = materialize(sketches.groupBy("set_key").agg(*one_per_set, F.count("*").alias("copies")))
-    originals = distinct_sets.where("copies > 1").selectExpr("set_key", "id AS b")
-    copy_edges = join_lookup(sketches.selectExpr("set_key", "id AS a"), originals, ["set_key"], "inner").drop("set_key")
-
-    members = materialize(_in_blocks(_circles(distinct_sets), ["circle"], block_shingles))
-    wanted = join_lookup(rows.select("id", "text"), measured_lookup(members.select("id").distinct()), ["id"], "semi")
-    sets = with_text_results(wanted, "text", partial(minhash.sketch, with_sets=True), _SKETCH)
-    sets = materialize(sets.select("id", "set_key", "signature", "shingles").dropDuplicates(["id", "set_key"]))
-
-    # The circle's smallest member visits every block, which ties the blocks of a tight group together.
-    visitors = members.where("blocks > 1").selectExpr("circle", "block", "circle AS id").distinct()
-    own_block = members.select("circle", "block", "id").union(visitors)
-    tiles = own_block.selectExpr("id", "struct(circle, block) AS tile", "true AS is_left", "true AS is_right")
-    components = star_components(_link_tiles(tiles, sets, minhash).union(copy_edges))
-
-    split = members.where("blocks > 1").select("circle", "id", "n_shingles")
-    if not split.isEmpty():
-        edges = _link_tiles(_open_tiles(split, components, block_shingles), sets, minhash)
-        components = star_components(edges.union(components))
-    return components.withColumnRenamed("node", "id")
+class _Search:
+    """The search of one corpus. It reads the texts for their ``sketches``, and again to fetch the candidates."""
+
+    def __init__(self, docs: DataFrame, minhash: MinHash, id_column: str, text_column: str, block_size: int) -> None:
+        self._minhash, self._block_size = minhash, block_size
+        text = F.col(text_column).cast("string")
+        self.rows = pack(docs, id=id_column, text=text, text_key=F.xxhash64(text))
+        sketched = with_text_results(self.rows, "text", minhash.sketch, _SKETCH)
+        self.sketches = materialize(sketched.select(*_DOCUMENT, "n_shingles", "set_key", "bands"))
+
+    def components(self) -> DataFrame:
+        """``id`` and ``component`` of the documents that reach a smaller id."""
+        sketches = self.sketches.where("id IS NOT NULL AND n_shingles > 0")
+        first = F.min(F.struct(*_DOCUMENT, "n_shingles", "bands")).alias("first")
+        distinct_sets = sketches.groupBy("set_key").agg(first, F.count("*").alias("copies"))
+        distinct_sets = materialize(distinct_sets.select("set_key", "copies", "first.*"))
+        originals = distinct_sets.where("copies > 1").selectExpr("set_key", "id AS b")
+        copy_edges = join_lookup(sketches.selectExpr("set_key", "id AS a"), originals, ["set_key"], "inner")
+
+        members = self._in_blocks(_circles(distinct_sets), ["circle"])
+        # The leader visits every block of its circle, which ties the blocks of a tight group together.
+        blocks = F.expr("explode(if(rank = circle, sequence(0, blocks - 1), array(block)))")
+        tiles = members.withColumn("block", blocks).withColumn("other", F.col("block"))
+        components = star_components(materialize(self._link_tiles(tiles)).union(copy_edges.drop("set_key")))
+
+        split = members.where("blocks > 1").select("circle", *_DOCUMENT, "n_shingles")
+        if not split.isEmpty():
+            components = star_components(self._link_tiles(self._open_tiles(split, components)).union(components))
+        return components.withColumnRenamed("node", "id")
+
+    def _in_blocks(self, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the number of ``blocks`` that the members of a key need, and each member's ``block``."""
+        members = materialize(members)
+        needed = f"least(count(*), ceil(sum(n_shingles + {_SHINGLES_PER_DOCUMENT}) / {self._block_size})) AS blocks"
+        large = measured_lookup(members.groupBy(*keys).agg(F.expr(needed)).where("blocks > 1"))
+        sized = join_lookup(members, large, keys).fillna({"blocks": 1})
+        return sized.withColumn("block", F.expr("pmod(xxhash64(circle, text_key), blocks)"))
+
+    def _open_tiles(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """Pair each block of a circle's outsiders with every ``other``. Its largest component is the *core*."""
+        labelled = join_lookup(members, components.withColumnRenamed("node", "id"), ["id"])
+        labelled = materialize(labelled.withColumn("component", F.coalesce("component", "id")))
+        sizes = labelled.groupBy("circle", "component").count()
+        cores = sizes.groupBy("circle").agg(F.expr("max(struct(count, component)).component AS core"))
+        sided = join_lookup(labelled, measured_lookup(cores), ["circle"])
+        blocked = self._in_blocks(sided.withColumn("outside", F.expr("component != core")), ["circle", "outside"])
+        # Blocks of outsiders are numbered from -1 down, those of the core from 0 up.
+        blocked = blocked.withColumn("block", F.expr("if(outside, -1 - block, block)"))
+        extent = blocked.groupBy("circle").agg(F.min("block").alias("lowest"), F.max("block").alias("highest"))
+        paired = join_lookup(blocked, measured_lookup(extent.where("lowest < 0")), ["circle"], "inner")
+        return paired.withColumn("other", F.expr("explode(sequence(lowest, if(block < 0, highest, -1)))"))
+
+    def _link_tiles(self, tiles: DataFrame) -> DataFrame:
+        """Edges ``a``-``b`` that connect the same documents as all links between each ``block`` and its ``other``."""
+        minhash = self._minhash
+
+        def link_tile(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("id")
+            roots = _linked_roots(tile, minhash)
+            moved = np.flatnonzero(roots != np.arange(len(roots)))
+            return pa.table({"a": tile["id"].take(moved), "b": tile["id"].take(roots[moved])})
+
+        wanted = measured_lookup(tiles.select(*_DOCUMENT).distinct())
+        texts = join_lookup(self.rows.select(*_DOCUMENT, "text"), wanted, _DOCUMENT, "left_semi")
+        filled = tiles.join(texts.dropDuplicates(_DOCUMENT), _DOCUMENT).selectExpr(
+            "struct(circle, least(block, other) AS low, greatest(block, other) AS high) AS tile",
+            "block <= other AS is_left",
+            "block >= other AS is_right",
+            "id",
+            "text",
+        )
+        id_type = filled.schema["id"].dataType.simpleString()
+        return filled.groupBy("tile").applyInArrow(link_tile, f"a {id_type}, b {id_type}")
 
 
 def _circles(distinct_sets: DataFrame) -> DataFrame:
-    """The members of all buckets of two or more, under the ``circle`` of their bucket's smallest id."""
-    entries = distinct_sets.selectExpr("id", "n_shingles", "explode(bands) AS bucket")
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("circle"), F.count("*").alias("size"))
-    shared = measured_lookup(buckets.where("size > 1").drop("size"))
-    return materialize(join_lookup(entries, shared, ["bucket"], "inner").select("circle", "id", "n_shingles").distinct())
-
-
-def _in_blocks(members: DataFrame, keys: Sequence[str], block_shingles: int) -> DataFrame:
-    """Add the number of ``blocks`` that the members of a key need, and each member's ``block``."""
-    blocks = members.groupBy(*keys).agg(
-        F.expr(f"least(count(*), ceil(sum(n_shingles + {_SHINGLES_PER_DOCUMENT}) / {block_shingles})) AS blocks")
-    )
-    return join_lookup(members, blocks, keys).withColumn("block", F.expr("pmod(xxhash64(circle, id), blocks)"))
-
-
-def _open_tiles(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair each block of a circle's outsiders with all its other blocks. Its largest component is the *core*."""
-    labelled = join_lookup(members, components.withColumnRenamed("node", "id"), ["id"])
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "id")))
-    sizes = labelled.groupBy("circle", "component").count()
-    cores = sizes.groupBy("circle").agg(F.expr("max(struct(count, component)).component AS core"))
-    sided = join_lookup(labelled, cores, ["circle"]).withColumn("outside", F.expr("component != core"))
-    # Blocks of outsiders are numbered from -1 down, those of the core from 0 up.
-    blocked = _in_blocks(materialize(sided), ["circle", "outside"], block_shingles)
-    blocked = materialize(blocked.selectExpr("circle", "id", "if(outside, -1 - block, block) AS block"))
-    extent = blocked.groupBy("circle").agg(F.min("block").alias("lowest"), F.max("block").alias("highest"))
-    paired = join_lookup(blocked, extent.where("lowest < 0"), ["circle"], "inner").selectExpr(
-        "*", "explode(sequence(lowest, if(block < 0, highest, -1))) AS other"
-    )
-    tile = "struct(circle, least(block, other) AS low, greatest(block, other) AS high) AS tile"
-    return paired.selectExpr("id", tile, "block <= other AS is_left", "block >= other AS is_right")
-
-
-def _link_tiles(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Edges ``a``-``b`` that connect the same documents as all links between a tile's left and right rows."""
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        roots = _linked_roots(tile, minhash)
-        moved = np.flatnonzero(roots != np.arange(len(roots)))
-        return pa.table({"a": tile["id"].take(moved), "b": tile["id"].take(roots[moved])})
-
-    id_type = sets.schema["id"].dataType.simpleString()
-    filled = join_lookup(tiles, sets.drop("set_key"), ["id"], "inner")
-    return filled.groupBy("tile").applyInArrow(link_tile, f"a {id_type}, b {id_type}")
+    """The members of all buckets of two or more, under the ``circle`` of the lowest ``rank`` in their bucket."""
+    # Ranks are hashes that put much-copied texts first: near copies tend to gather around those.
+    rank = "shiftrightunsigned(text_key, 8) - shiftleft(least(copies, 127), 56) AS rank"
+    entries = distinct_sets.selectExpr(rank, "explode(bands) AS bucket")
+    buckets = entries.groupBy("bucket").agg(F.min("rank").alias("circle"), F.count("*").alias("size"))
+    circles = join_lookup(entries, buckets.where("size > 1"), ["bucket"], "inner").select("circle", "rank").distinct()
+    return circles.join(distinct_sets.selectExpr(rank, *_DOCUMENT, "n_shingles"), "rank")
 
 
 def _linked_roots(tile: pa.Table, minhash: MinHash) -> np.ndarray:
     """For each row, the first row of the tile that confirmed links connect it with."""
-    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    sets = tile["shingles"].to_pylist()
-    sizes = np.array([len(shingles) // 8 for shingles in sets])
-    bounds = bounds_of(sizes)
-    coded = pa.array(np.frombuffer(b"".join(sets), np.uint64)).dictionary_encode()
+    chunked = [minhash.shingle_sets(texts) for texts in chunks(tile["text"].combine_chunks())]
+    # One byte of each minimum is enough to screen: chance agreements only let more pairs through.
+    signatures = np.vstack([minhash.signatures(sets).astype(np.uint8) for sets in chunked])
+    sets = list(chain.from_iterable(chunked))
+    sizes = np.array([len(shingles) for shingles in sets])
+    bounds, coded = bounds_of(sizes), pa.array(np.concatenate(sets)).dictionary_encode()
     codes, in_row = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), bool)
     waiting, forest = tile["is_right"].to_numpy().copy(), Forest(len(tile))
     for row in np.flatnonzero(tile["is_left"].to_numpy()):
