@@ -75,8 +75,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "tex
     return unpack(found.where("size(leaks) = 0"))
 
 
-def best_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
-    """The least edit distance of the item to any passage of the text, and that passage's start and end."""
+def close_passages(item: np.ndarray, text: np.ndarray, max_edits: int) -> Iterator[tuple[int, int, int]]:
+    """The edit distance, start and end of passages within ``max_edits`` of the item: the closest, without overlap."""
     # A cell holds its distance times ``unit`` plus the start of its passage, so minima carry the start along.
     unit = len(text) + 1
     row, skipped = np.arange(unit), np.arange(unit) * unit
@@ -84,8 +84,12 @@ def best_passage(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
         below = row + unit
         np.minimum(below[1:], row[:-1] + unit * (text != word), out=below[1:])
         row = np.minimum.accumulate(below - skipped) + skipped
-    end = int(row.argmin())
-    return *divmod(int(row[end]), unit), end
+    ends, taken = np.flatnonzero(row // unit <= max_edits), np.zeros(len(text), bool)
+    for cell, end in sorted(zip(row[ends].tolist(), ends.tolist())):
+        distance, start = divmod(cell, unit)
+        if not taken[start:end].any():
+            taken[start:end] = True
+            yield distance, start, end
 
 
 def _words(texts: pa.Array) -> Words:
@@ -154,9 +158,8 @@ class _ItemIndex:
             present = set(region.tolist())
             if sum(word not in present for word in pattern.tolist()) > allowed:
                 continue
-            distance, start, end = best_passage(pattern, region)
-            if distance <= allowed:
-                offset = low - words.bounds[text]
+            offset = low - words.bounds[text]
+            for distance, start, end in close_passages(pattern, region, allowed):
                 found[text].append((offset + start, offset + end - 1, self._ids[item], distance))
         return {"found": found}
 

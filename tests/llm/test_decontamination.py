@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from arpent.llm.decontamination import best_passage, drop_contaminated, find_benchmark_passages
+from arpent.llm.decontamination import close_passages, drop_contaminated, find_benchmark_passages
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, words
 from tests.support import frame, tuples
 
@@ -36,7 +36,7 @@ def with_edits(item: list[str], edits: int, seed: int) -> list[str]:
 
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=7), st.lists(st.integers(0, 3), max_size=10))
 def test_the_best_passage_matches_brute_force(item, text):
-    distance, start, end = best_passage(np.array(item), np.array(text))
+    distance, start, end = next(close_passages(np.array(item), np.array(text), len(item)))
     passages = [text[low:high] for high in range(len(text) + 1) for low in range(high + 1)]
     assert distance == edit_distance(item, text[start:end]) == min(edit_distance(item, p) for p in passages)
 
@@ -71,6 +71,12 @@ def test_case_punctuation_and_spacing_do_not_hide_an_item_however_late_it_comes(
     assert places == [[(200_000, 200_007, 0, 0)], [(2, 12, 1, 1)], []]
 
 
+def test_each_of_several_copies_in_a_row_is_a_leak():
+    docs, items = documents([" ".join(ITEMS[2] * 3)]), benchmark([" ".join(ITEMS[2])])
+    (leaks,) = by_id(find_benchmark_passages(docs, items), "leaks")
+    assert [(leak["first_word"], leak["last_word"]) for leak in leaks] == [(0, 14), (15, 29), (30, 44)]
+
+
 def test_a_benchmark_too_large_for_one_index_is_searched_in_parts():
     docs = documents([" ".join(sum(ITEMS, [])), prose(100, 1)])
     found = find_benchmark_passages(docs, benchmark(map(" ".join, ITEMS)), index_bytes=80_000)
