@@ -30,6 +30,7 @@ _FACTORS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D], [0x27D4EB2F]], np
 _SNIPPET_WORDS = (2, 4, 8, 16, 48)
 # Confidence grows with the n-grams of a text up to about those of the longest snippet.
 _FULL_EVIDENCE = 1000
+_BYTES_AT_ONCE = 1 << 16
 _LEARNING_RATE = 0.5
 _EPOCHS = 2
 
@@ -44,8 +45,7 @@ class LanguageModel:
     coefficients: np.ndarray
 
     def margins(self, text: bytes) -> np.ndarray:
-        buckets, values = _features(text)
-        return values @ self.coefficients.take(buckets, axis=0)
+        return sum(values @ self.coefficients.take(buckets, axis=0) for buckets, values in _features(text))
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """For each row of bit margins, the chance of each language."""
@@ -129,14 +129,16 @@ def _snippets(text: bytes) -> Iterator[bytes]:
         words = words[size:]
 
 
-def _features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram buckets of a folded text and their values. Anything but letters counts as one space."""
+def _features(text: bytes, step: int = _BYTES_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-gram buckets and values of each ``step`` bytes of a folded text. All but letters counts as one space."""
     spaced = b" %b \0\0\0" % b" ".join(text.translate(ALPHABETIC).split())
-    four_bytes = np.ndarray(len(spaced) - 3, "<u4", spaced, strides=(1,)).copy()
-    grams = np.sort((four_bytes & _MASKS) * _FACTORS >> np.uint32(16), axis=None)
-    bounds = np.concatenate([[0], np.flatnonzero(grams[1:] != grams[:-1]) + 1, [len(grams)]])
-    scale = math.sqrt(min(len(grams), _FULL_EVIDENCE)) / len(grams)
-    return grams[bounds[:-1]], (bounds[1:] - bounds[:-1]).astype(np.float32) * np.float32(scale)
+    four_bytes = np.ndarray(len(spaced) - 3, "<u4", spaced, strides=(1,))
+    total = len(four_bytes) * len(_MASKS)
+    scale = np.float32(math.sqrt(min(total, _FULL_EVIDENCE)) / total)
+    for start in range(0, len(four_bytes), step):
+        grams = np.sort((four_bytes[start : start + step].copy() & _MASKS) * _FACTORS >> np.uint32(16), axis=None)
+        bounds = np.concatenate([[0], np.flatnonzero(grams[1:] != grams[:-1]) + 1, [len(grams)]])
+        yield grams[bounds[:-1]], (bounds[1:] - bounds[:-1]).astype(np.float32) * scale
 
 
 def _train(snippets: list[tuple[str, bytes]], random: np.random.Generator) -> LanguageModel:
@@ -147,7 +149,8 @@ def _train(snippets: list[tuple[str, bytes]], random: np.random.Generator) -> La
     squares, times_right = np.full_like(coefficients, 0.01), np.ones(code.shape)
     for epoch in range(_EPOCHS):
         for index in random.permutation(len(snippets)):
-            language, (buckets, values) = languages[snippets[index][0]], _features(snippets[index][1])
+            name, snippet = snippets[index]
+            language, [(buckets, values)] = languages[name], _features(snippet, step=len(snippet) + 2)
             current = coefficients.take(buckets, axis=0)
             agreement = code[language] * (values @ current)
             if epoch == 0:

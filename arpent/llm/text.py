@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 # Work on a chunk stays in the processor's cache. Each text is charged a little, which bounds their number too.
 _CHUNK_BYTES = 1 << 19
 _BYTES_PER_TEXT = 1 << 10
+_WORDS_AT_ONCE = 1 << 14
 _SPACE = ord(" ")
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,18 +80,20 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.origins)
         self.counts = np.diff(self.bounds)
         self.owners = np.repeat(np.arange(len(parts)), self.counts)
-        self.hashes = self._hash()
+        self.hashes = np.empty(len(self.starts), np.uint64)
+        for first in range(0, len(self.starts), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            self.hashes[some] = self._hash(self.starts[some], self.ends[some] - self.starts[some])
 
-    def _hash(self) -> np.ndarray:
+    def _hash(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Hash each word to 64 bits, as the sum of its scrambled eight-byte pieces."""
-        lengths = self.ends - self.starts
         pieces = (lengths + 7) >> 3
         bounds = bounds_of(pieces)
         word = np.repeat(np.arange(len(lengths)), pieces)
         done = (np.arange(len(word)) - bounds[word]) << 3
         width = np.minimum(lengths[word] - done, 8)
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        values = eight_bytes[self.starts[word] + done] << ((8 - width) << 3).view(np.uint64)
+        values = eight_bytes[starts[word] + done] << ((8 - width) << 3).view(np.uint64)
         totals = np.cumsum(mix(values + (done + width).view(np.uint64) * _GOLDEN_RATIO))
         return np.diff(totals[bounds[1:] - 1], prepend=np.uint64(0))
 
