@@ -48,7 +48,8 @@ def fingerprint(value: Column) -> Column:
 def text_udf(spark: SparkSession, function: TextFunction, schema: str) -> Callable[[Column], Column]:
     """An Arrow UDF that gives the results of ``function`` as a struct, feeding it small chunks of whole texts.
 
-    The function is broadcast together with the model that it holds, after a check of their size.
+    The function is broadcast together with the model that it holds, after a check of their size. Bytes that are
+    not valid UTF-8 reach it as replacement characters.
     """
     payload = cloudpickle.dumps(function)
     if len(payload) > MAX_MODEL_BYTES:
@@ -66,7 +67,7 @@ def text_udf(spark: SparkSession, function: TextFunction, schema: str) -> Callab
             yield pa.concat_arrays([as_struct(compute(chunk)) for chunk in chunks(texts)])
 
     udf = F.arrow_udf(apply_to_texts, result_type)
-    return lambda text: udf(text.cast("string"))
+    return lambda text: udf(F.make_valid_utf8(text.cast("string")))
 
 
 def with_text_results(docs: DataFrame, text: ColumnOrName, function: TextFunction, schema: str) -> DataFrame:

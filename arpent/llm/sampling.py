@@ -35,4 +35,5 @@ def labelled_sample(
     chosen = thinned.select("id", "label", rank.alias("rank")).where(f"rank <= {quota}")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).dropna()
     examples = texts.join(broadcast_if_small(chosen, max_examples), "id")
-    return examples.groupBy("id", "label").agg(F.min("text").alias("text")).select("text", "label").distinct()
+    one_per_id = examples.groupBy("id", "label").agg(F.make_valid_utf8(F.min("text")).alias("text"))
+    return one_per_id.select("text", "label").distinct()

@@ -112,6 +112,12 @@ def test_texts_without_letters_are_undetermined_and_an_unknown_script_is_ambiguo
     assert tuples(drop_unidentified(docs, language_model), "doc_id") == [(5,)]
 
 
+def test_bytes_that_are_not_utf_8_do_not_stop_a_job():
+    # Deliberately corrupted text, made up for the test.
+    docs = documents([prose(20, 0)]).selectExpr("doc_id", "string(binary(text) || X'FFC3') AS text")
+    assert by_id(identify_language(docs, fit_language_model(docs, labels(["a"], "string"))), "language") == ["a"]
+
+
 @pytest.mark.parametrize(("known", "expected"), [([], ("und", 0, True)), (["only"], ("only", 1, False))])
 def test_models_of_no_or_one_language(known, expected):
     docs = documents([prose(20, 0)])
