@@ -69,14 +69,16 @@ def _level(bins: list[Bin]) -> list[Bin]:
     while moved:
         moved = False
         for giver, items in enumerate(bins):
-            (_, taker), others = _pop_ceiling(by_load, (0, 0))
-            size, gap = min(items, default=0), loads[giver] - loads[taker]
-            if 0 < size < gap:
-                handed = Counter({size: min(items[size], max(1, gap // (2 * size)))})
-                items -= handed
-                bins[taker] += handed
+            for size in sorted(items):
+                (lowest, taker), others = _pop_ceiling(by_load, (0, 0))
+                if size >= (gap := loads[giver] - lowest):
+                    break
+                handed = min(items[size], max(1, gap // (2 * size)))
+                bins[taker][size] += handed
+                if left := items.pop(size) - handed:
+                    items[size] = left
                 _, others = _pop_ceiling(others, (loads[giver], giver))
-                loads[giver], loads[taker] = loads[giver] - load(handed), loads[taker] + load(handed)
+                loads[giver], loads[taker] = loads[giver] - handed * size, lowest + handed * size
                 by_load, moved = _insert(_insert(others, (loads[giver], giver)), (loads[taker], taker)), True
     return bins
 
