@@ -1,4 +1,4 @@
-"""Near-duplicate vectors by int8 tile products with rigorous error bounds. No link is lost.
+"""Near-duplicate vectors by int8 tile products with rigorous error bounds.
 
 A unit vector x is stored as ``scale * code`` with the length ``error`` of what that leaves out. By the
 Cauchy-Schwarz inequality, the cosine of x and y is at most the product of their stored forms plus
@@ -10,15 +10,18 @@ Cauchy-Schwarz inequality, the cosine of x and y is at most the product of their
 3. Only those vectors travel in full precision, and only those pairs are recomputed. A tile reports a count and
    one edge per vector, never its pairs.
 
-The products grow with the square of the number of distinct vectors that are compared with each other.
+No link is lost, but the products grow with the square of the distinct vectors. Where that is too much, random
+hyperplanes can deal the vectors into cells, several times over, and only blocks of one cell then meet.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.llm.components import Forest, star_components
@@ -32,8 +35,9 @@ _BLOCK_NUMBERS = 1 << 22
 _SLAB_NUMBERS = 1 << 20
 # Far more than single precision can lose in scaling a product.
 _ROUNDING = 1e-5
-# A tile is a pair of blocks of one scope.
-_TILE = ("scope", "low", "high")
+# A scope is the vectors of one length that one deal puts in the same cell. A tile is a pair of its blocks.
+_SCOPE = ("length", "deal", "cell")
+_TILE = (*_SCOPE, "low", "high")
 
 
 def near_duplicate_vectors(
@@ -41,32 +45,32 @@ def near_duplicate_vectors(
     threshold: float = 0.95,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    within: Sequence[str] = (),
+    max_miss: float = 0.0,
     block_rows: int = 8192,
 ) -> DataFrame:
     """Link rows whose cosine, in double precision, reaches ``threshold``.
 
     Adds ``n_links`` (the other rows linked directly), ``component_id`` (the smallest id reachable) and ``kept``
-    (it is the row's own). Only vectors of one length are compared, and only rows that agree on ``within``: name a
-    cluster or language there to split a corpus that is too large to compare in full.
+    (it is the row's own). Only vectors of one length are compared. A ``max_miss`` above 0 is the chance with which
+    a link right at the threshold may be lost; it makes the work grow little faster than the number of vectors.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Nor does a row
     without an id, which is kept with a null component. Repeated rows count as links of each other, and rows that
     share an id are one node of the graph. ``block_rows`` bounds a task and has no effect on the result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
+    if not (0 < threshold <= 1 and 0 <= max_miss < 1):
+        raise ValueError("The threshold must be above 0 and at most 1, and max_miss a chance below 1.")
     vector = F.col(vector_column).cast("array<double>")
-    scope = F.unhex(F.md5(F.to_json(F.struct(F.size(vector), *within))))
     usable = "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
-    rows = pack(vectors, id=id_column, vector=vector, scope=scope)
-    rows = rows.withColumn("digest", F.when(F.expr(usable), fingerprint(F.struct("scope", "vector"))))
+    rows = pack(vectors, id=id_column, vector=vector)
+    rows = rows.withColumn("digest", F.when(F.expr(usable), fingerprint(F.col("vector"))))
 
-    one_of_each = [F.min("id").alias("id"), F.first("scope").alias("scope"), F.first("vector").alias("vector")]
-    distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(*one_of_each, F.count("*").alias("copies"))
+    one_of_each = [F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("copies")]
+    distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(*one_of_each)
     distinct = materialize(distinct.withColumn("key", F.monotonically_increasing_id()))
-    suspects = _screen_tiles(_quantised_blocks(distinct, block_rows), threshold)
-    links = materialize(_confirm_tiles(suspects, distinct, threshold))
+    routing = _Routing.plan(distinct.count() / block_rows, threshold, max_miss) if max_miss else _Routing()
+    suspects = _screen_tiles(_quantised_blocks(distinct, routing, block_rows), threshold)
+    links = materialize(_confirm_tiles(suspects, distinct, routing, threshold))
 
     counted = distinct.join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
     counted = counted.selectExpr("digest", "id AS original", "copies - 1 + coalesce(links, 0) AS n_links")
@@ -110,37 +114,65 @@ def possible_links(left: Quantised, right: Quantised, threshold: float) -> Itera
             yield start + row, np.flatnonzero(bounds[row] >= needed[start + row])
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors, each scaled by a power of two. That changes no cosine and keeps their squares in range."""
-    matrix = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+class _Routing(NamedTuple):
+    """Each of the ``deals`` sorts the vectors into cells by their sides of so many random ``planes``."""
+
+    deals: int = 1
+    planes: int = 0
+
+    @classmethod
+    def plan(cls, blocks: float, threshold: float, max_miss: float) -> "_Routing":
+        """Cells of about a block, and enough deals for one of them to keep a link together."""
+        planes = math.ceil(math.log2(max(blocks, 1)))
+        parted = 1 - (1 - math.acos(threshold) / math.pi) ** planes
+        return cls(math.ceil(math.log(max_miss, parted)) if parted else 1, planes)
+
+    def cells(self, matrix: np.ndarray) -> np.ndarray:
+        normals = np.random.default_rng(0).normal(size=(matrix.shape[1], self.deals * self.planes))
+        return (matrix @ normals > 0).reshape(len(matrix), self.deals, self.planes) @ (1 << np.arange(self.planes))
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length, each scaled by a power of two. That changes no cosine and keeps their squares in range."""
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _quantised_blocks(distinct: DataFrame, block_rows: int) -> DataFrame:
-    """One row per ``block`` of a scope's ``blocks``, with the keys, codes, scales and errors of its vectors."""
+def _encoded(vector: Column, routing: _Routing) -> Column:
+    """A vector's ``codes``, ``scale`` and ``error``, and its ``cells``."""
+
+    def encode(vectors: pa.Array) -> pa.Array:
+        lengths, pieces = pc.list_value_length(vectors).to_numpy(), []
+        for length in np.unique(lengths):
+            matrix = _matrix(vectors.filter(lengths == length))
+            codes, scales, errors = quantise(matrix)
+            fields = [[row.tobytes() for row in codes], scales, errors, list(routing.cells(matrix))]
+            pieces.append(pa.StructArray.from_arrays(fields, ["codes", "scale", "error", "cells"]))
+        return pa.concat_arrays(pieces).take(np.argsort(np.argsort(lengths, kind="stable")))
+
+    return F.arrow_udf(encode, "codes binary, scale float, error float, cells array<long>")(vector)
 
-    def pack_block(block: pa.Table) -> pa.Table:
-        arrays = {"keys": block["key"].to_numpy(), **quantise(_matrix(block))._asdict()}
-        place = {name: block[name].slice(0, 1) for name in ("scope", "block", "blocks")}
-        return pa.table(place | {name: [array.tobytes()] for name, array in arrays.items()})
 
-    needed = f"ceil(greatest(count(*) / {block_rows}, sum(size(vector)) / {_BLOCK_NUMBERS})) AS blocks"
-    blocked = join_lookup(distinct, measured_lookup(distinct.groupBy("scope").agg(F.expr(needed))), ["scope"])
-    blocked = blocked.selectExpr("scope", "pmod(digest.low, blocks) AS block", "blocks", "key", "vector")
-    schema = "scope binary, block long, blocks long, keys binary, codes binary, scales binary, errors binary"
-    return materialize(blocked.groupBy("scope", "block").applyInArrow(pack_block, schema))
+def _quantised_blocks(distinct: DataFrame, routing: _Routing, block_rows: int) -> DataFrame:
+    """One row per ``block`` of a scope's ``blocks``, with the key, codes, scale and error of its ``members``."""
+    coded = distinct.select("key", "digest", _encoded(F.col("vector"), routing).alias("coded")).select("*", "coded.*")
+    coded = materialize(coded.selectExpr("* EXCEPT (coded)", "length(codes) AS length"))
+    dealt = coded.selectExpr("*", "posexplode(cells) AS (deal, cell)")
+    needed = F.expr(f"ceil(greatest(count(*) / {block_rows}, sum(length) / {_BLOCK_NUMBERS})) AS blocks")
+    blocked = join_lookup(dealt, measured_lookup(dealt.groupBy(*_SCOPE).agg(needed)), _SCOPE)
+    blocks = blocked.groupBy(*_SCOPE, "blocks", F.expr("pmod(digest.low, blocks) AS block"))
+    return materialize(blocks.agg(F.expr("collect_list(struct(key, codes, scale, error)) AS members")))
 
 
 def _screen_tiles(blocks: DataFrame, threshold: float) -> DataFrame:
     """The ``key`` and ``block`` of each vector that may have a link in a tile."""
 
-    def unpack_block(block: dict) -> tuple[np.ndarray, Quantised]:
-        keys = np.frombuffer(block["keys"], np.int64)
-        scales, errors = (np.frombuffer(block[name], np.float32) for name in ("scales", "errors"))
-        return keys, Quantised(np.frombuffer(block["codes"], np.int8).reshape(len(keys), -1), scales, errors)
+    def unpack_block(members: pa.ListScalar) -> tuple[np.ndarray, Quantised]:
+        keys, codes, scales, errors = (field.to_numpy(zero_copy_only=False) for field in members.values.flatten())
+        return keys, Quantised(np.frombuffer(b"".join(codes), np.int8).reshape(len(keys), -1), scales, errors)
 
     def screen_tile(tile: pa.Table) -> pa.Table:
-        keys, sides = zip(*map(unpack_block, tile.to_pylist()))
+        keys, sides = zip(*map(unpack_block, tile["members"]))
         suspect = [np.zeros(len(side), bool) for side in keys]
         for row, others in possible_links(sides[0], sides[-1], threshold):
             suspect[0][row] = suspect[-1][others] = True
@@ -150,25 +182,28 @@ def _screen_tiles(blocks: DataFrame, threshold: float) -> DataFrame:
 
     paired = blocks.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    schema = "scope binary, low long, high long, block long, key long"
+    schema = "length int, deal int, cell long, low long, high long, block long, key long"
     # A tile is few bytes and much work, so adaptive execution must not merge tasks by their size.
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return paired.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(screen_tile, schema)
 
 
-def _confirm_tiles(suspects: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+def _confirm_tiles(suspects: DataFrame, distinct: DataFrame, routing: _Routing, threshold: float) -> DataFrame:
     """Per tile and linked vector: its number of ``links`` there, and the smallest id that they reach, ``root``."""
 
     def confirm_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
-        matrix, copies = _matrix(tile), tile["copies"].to_numpy()
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+        matrix, copies = _matrix(tile["vector"].combine_chunks()), tile["copies"].to_numpy()
+        deal, low, high = (tile[name][0].as_py() for name in ("deal", "low", "high"))
+        earlier_cells = routing.cells(matrix)[:, :deal]
         norms, links, forest = np.linalg.norm(matrix, axis=1), np.zeros(len(tile), np.int64), Forest(len(tile))
         left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
         if len(left) and len(right):
             for index, candidates in possible_links(quantise(matrix[left]), quantise(matrix[right]), threshold):
                 row, others = left[index], right[candidates]
                 others = others[others > row] if low == high else others
+                # A link counts in the first deal that puts its vectors together.
+                others = others[(earlier_cells[others] != earlier_cells[row]).all(axis=1)]
                 others = others[matrix[others] @ matrix[row] / (norms[others] * norms[row]) >= threshold]
                 links[row] += copies[others].sum()
                 links[others] += copies[row]

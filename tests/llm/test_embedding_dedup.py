@@ -25,8 +25,8 @@ def test_the_bound_never_rules_out_a_pair_at_its_own_cosine(seed, length):
     assert list(possible_links(quantise(pair[:1]), quantise(pair[1:]), cosines(pair)[0, 1]))
 
 
-@pytest.mark.parametrize("block_rows", [8192, 40])
-def test_links_match_brute_force_at_any_block_size(block_rows):
+@pytest.mark.parametrize("options", [{}, {"block_rows": 40}, {"block_rows": 40, "max_miss": 1e-6}], ids=str)
+def test_links_match_brute_force_at_any_block_size_and_with_routing(options):
     random = np.random.default_rng(0)
     clustered = random.normal(size=(5, 24)).repeat(40, axis=0) + random.normal(scale=0.27, size=(200, 24))
     matrix = random.permutation(np.vstack([clustered, clustered[:30], 3 * clustered[:5], random.normal(size=(60, 24))]))
@@ -34,7 +34,7 @@ def test_links_match_brute_force_at_any_block_size(block_rows):
     roots = smallest_reachable(range(len(matrix)), np.argwhere(linked).tolist())
     assert (np.abs(cosines(matrix) - 0.95) < 0.001).sum() > 20
 
-    found = near_duplicate_vectors(frame(SCHEMA, list(enumerate(matrix.tolist()))), block_rows=block_rows)
+    found = near_duplicate_vectors(frame(SCHEMA, list(enumerate(matrix.tolist()))), **options)
     assert tuples(found, *RESULTS) == [(row, linked[row].sum(), root, root == row) for row, root in roots.items()]
 
 
@@ -49,9 +49,3 @@ def test_repeated_rows_link_but_rows_without_an_id_do_not():
     rows = [(2, [1.0, 0.0]), (2, [1.0, 0.0]), (1, [1.0, 0.01]), (None, [1.0, 0.0])]
     expected = [(None, 0, None, True), (1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False)]
     assert tuples(near_duplicate_vectors(frame(SCHEMA, rows)), *RESULTS) == expected
-
-
-def test_rows_are_only_compared_within_their_cluster_if_one_is_named():
-    rows = frame(f"{SCHEMA}, cluster int", [(row, [1.0, row / 100], [7, None][row % 2]) for row in range(4)])
-    found = near_duplicate_vectors(rows, within=["cluster"])
-    assert tuples(found, "vec_id", "component_id") == [(0, 0), (1, 1), (2, 0), (3, 1)]
