@@ -13,7 +13,7 @@ def hash_slice(spark: SparkSession, hashed: str, largest_key_rows: int) -> Colum
 
     Slices follow the order of the hash, so their number has no effect on totals taken in that order.
     """
-    slices = max(largest_key_rows // max_group_rows(spark), spark.sparkContext.defaultParallelism)
+    slices = max(largest_key_rows // max_group_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     return F.shiftright(hashed, 64 - slices.bit_length())
 
 
