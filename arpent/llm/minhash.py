@@ -4,8 +4,9 @@
 2. Equal sets are reduced to one representative, so exact copies cost nothing further.
 3. Buckets with the same leader form a *circle*. A text travels once per circle, not once per band or pair.
 4. Circles are cut into blocks that fit a task. Each block is linked on its own and reports a spanning forest.
-5. Blocks of one circle are then compared, except those that already lie in its largest component. A huge group
-   of near copies is thus settled in linear time, and only its outsiders meet all the rest.
+5. Blocks of one circle are then compared with each other. That leaves out texts with too many shingles of their
+   own to have a link, and pairs within the circle's largest component. Texts that merely share a passage, and a
+   huge group of near copies, are thus settled in linear time.
 """
 
 import math
@@ -14,7 +15,7 @@ from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -57,7 +58,7 @@ class MinHash:
         self._threshold_millionths = round(threshold * _MILLION)
         self._factors, self._addends = np.random.default_rng(seed).integers(1 << 64, size=(2, hashes), dtype=np.uint64)
 
-    def is_similar(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def is_similar(self, shared: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
         return shared * _MILLION >= union * self._threshold_millionths
 
     def sketch(self, texts: pa.Array) -> dict:
@@ -156,7 +157,8 @@ class _Search:
 
         split = members.where("blocks > 1").select("circle", *_DOCUMENT, "n_shingles")
         if not split.isEmpty():
-            components = star_components(self._link_tiles(self._open_tiles(split, components)).union(components))
+            tiles = self._open_tiles(self._without_loners(split), components)
+            components = star_components(self._link_tiles(tiles).union(components))
         return components.withColumnRenamed("node", "id")
 
     def _in_blocks(self, members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,6 +169,25 @@ class _Search:
         sized = join_lookup(members, large, keys).fillna({"blocks": 1})
         return sized.withColumn("block", F.expr("pmod(xxhash64(circle, text_key), blocks)"))
 
+    def _texts_of(self, members: DataFrame) -> DataFrame:
+        wanted = measured_lookup(members.select(*_DOCUMENT).distinct())
+        texts = join_lookup(self.rows.select(*_DOCUMENT, "text"), wanted, _DOCUMENT, "left_semi")
+        return texts.dropDuplicates(_DOCUMENT)
+
+    def _without_loners(self, members: DataFrame) -> DataFrame:
+        """Leave out members that would miss the threshold even with a text of all the shingles that they share."""
+        minhash = self._minhash
+
+        def list_shingles(texts: pa.Array) -> dict:
+            return {"shingles": [shingles.view(np.int64) for shingles in minhash.shingle_sets(texts)]}
+
+        sets = with_text_results(self._texts_of(members), "text", list_shingles, "shingles array<long>")
+        holders = sets.select(*_DOCUMENT, F.explode("shingles").alias("shingle")).groupBy("shingle")
+        holders = holders.agg(*(F.min(name).alias(name) for name in _DOCUMENT), F.count("*").alias("holders"))
+        own = holders.where("holders = 1").groupBy(*_DOCUMENT).agg(F.count("*").alias("own"))
+        may_link = minhash.is_similar(F.expr("n_shingles - zeroifnull(own)"), F.col("n_shingles"))
+        return members.join(own, _DOCUMENT, "left").where(may_link).drop("own")
+
     def _open_tiles(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """Pair each block of a circle's outsiders with every ``other``. Its largest component is the *core*."""
         labelled = join_lookup(members, components.withColumnRenamed("node", "id"), ["id"])
@@ -191,9 +212,7 @@ class _Search:
             moved = np.flatnonzero(roots != np.arange(len(roots)))
             return pa.table({"a": tile["id"].take(moved), "b": tile["id"].take(roots[moved])})
 
-        wanted = measured_lookup(tiles.select(*_DOCUMENT).distinct())
-        texts = join_lookup(self.rows.select(*_DOCUMENT, "text"), wanted, _DOCUMENT, "left_semi")
-        filled = tiles.join(texts.dropDuplicates(_DOCUMENT), _DOCUMENT).selectExpr(
+        filled = tiles.join(self._texts_of(tiles), _DOCUMENT).selectExpr(
             "struct(circle, least(block, other) AS low, greatest(block, other) AS high) AS tile",
             "block <= other AS is_left",
             "block >= other AS is_right",

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from arpent.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_components
+from arpent.llm.minhash import MinHash, _Search, drop_near_duplicates, near_duplicate_components
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, smallest_reachable, words
 from tests.support import frame, tuples
 
@@ -46,6 +46,21 @@ def test_components_match_brute_force_at_any_block_size(percent, block_shingles)
     assert tuples(found, "doc_id", "n_shingles", "component_id", "kept") == brute_force(texts, percent)
 
 
+def test_a_huge_group_of_near_copies_and_a_much_shared_passage_need_no_pairs_of_blocks(monkeypatch):
+    link_tiles, sent = _Search._link_tiles, []
+
+    def count_and_link(search, tiles):
+        sent.append(tiles.count())
+        return link_tiles(search, tiles)
+
+    monkeypatch.setattr(_Search, "_link_tiles", count_and_link)
+    texts = [f"{prose(150, 0)} copy{number}" for number in range(300)]
+    texts += [f"{prose(100, 1)} {prose(40, 2 + number)}" for number in range(300)]
+    found = near_duplicate_components(documents(texts), block_shingles=15_000)
+    assert by_id(found, "component_id") == [0] * 300 + list(range(300, 600))
+    assert sent[1:] == [0]
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not():
     first, second = ([f"{prefix}{index}" for index in range(104)] for prefix in "ab")
     texts = [" ".join(text) for text in (first, first[:89], second, second[:88])]
