@@ -8,11 +8,12 @@ from arpent.llm.embedding_dedup import near_duplicate_vectors
 from arpent.llm.language import fit_language_model, identify_language
 from arpent.llm.licenses import scan_licenses
 from arpent.llm.minhash import MinHash, near_duplicate_components
-from arpent.llm.mixing import cyclic_weights, plan_mix
+from arpent.llm.mixing import cyclic_weights, plan_mix, word_count
 from arpent.llm.quality import fit_quality_model, score_quality
 from arpent.llm.secrets import scan_secrets
 from arpent.llm.sharding import assign_shards
 from arpent.llm.toxicity import fit_toxicity_model, score_toxicity
+from arpent.scratch import materialize
 
 # The weights that the sources get in turn, the most times a document is repeated, and the number of shards.
 WEIGHT_CYCLE = (5, 2, 1)
@@ -78,7 +79,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, with no source beyond three epochs."""
     docs = read_table(spark, data_dir, "documents")
-    planned = plan_mix(docs, cyclic_weights(docs, WEIGHT_CYCLE), MAX_EPOCHS)
+    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    planned = plan_mix(sized, cyclic_weights(sized, WEIGHT_CYCLE), MAX_EPOCHS, size="size", identity=["doc_id"])
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
