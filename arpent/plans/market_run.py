@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from enum import StrEnum
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,8 @@ def run_market(
         rows = read_csv_files(spark, source, multiline=multiline).select(*schemas.DELIVERED_COLUMNS)
         edition = listing_digest(spark, source)
     else:
-        rows, edition = source, f"{listing_digest(spark, source.inputFiles())} {source.semanticHash()}"
+        files = [unquote(uri) for uri in source.inputFiles()]
+        rows, edition = source, f"{listing_digest(spark, files)} {source.semanticHash()}"
     raw_lake = Lake(spark, lake, dict(rows.dtypes))
     job = MarketRun(raw_lake, Warehouse(spark, warehouse), year, periods, rules, run or Run())
     job.execute(rows, f"{edition=} {multiline=} {lake=} periods={periods} {rules}", stop_after)

@@ -4,6 +4,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from arpent import cli, schemas
 from arpent.operators.cleaning import clean_sales, normalize_column_names
@@ -26,7 +27,7 @@ RESULT_TABLES = (schemas.SALES, schemas.DISTRICT_PRICES, schemas.MARKET_TRENDS,
 
 @pytest.fixture
 def start(spark, warehouse, tmp_path):
-    def run(source: str, **options: object):
+    def run(source: str | DataFrame, **options: object):
         return run_market(spark, source, str(tmp_path / "lake"), warehouse.root, 2023, **options)
 
     return run
@@ -139,6 +140,14 @@ def test_a_reused_run_id_takes_in_a_mended_file_and_skips_an_unchanged_one(start
     assert start(str(path.parent), run=Run("today")).lake.read().inputFiles() == files
 
 
+def test_a_reused_run_id_notices_other_typed_rows_too(spark, start, tmp_path):
+    folder = str(tmp_path / "typed rows")
+    frame(schemas.MUTATIONS, [flat()] * 3).write.parquet(folder)
+    editions = [frame(schemas.MUTATIONS, [flat()] * count) for count in (1, 2)] + [spark.read.parquet(folder)]
+    for count, rows in enumerate(editions, start=1):
+        assert start(rows, run=Run("today"), stop_after=Step.LAKE).lake.read().count() == count
+
+
 def test_a_price_too_large_for_its_column_fails_the_run(start, tmp_path):
     with pytest.raises(ConstraintError, match="prix_m2_max"):
         start(write_csv(tmp_path / "source" / "sales.csv", [KEPT[0].replace("500000", "5000000000")]))
