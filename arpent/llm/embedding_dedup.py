@@ -1,14 +1,14 @@
 """Near-duplicate vectors by int8 tile products with rigorous error bounds.
 
 A unit vector x is stored as ``scale * code`` with the length ``error`` of what that leaves out. By the
-Cauchy-Schwarz inequality, the cosine of x and y is at most the product of their stored forms plus
+Cauchy-Schwarz inequality, the cosine of x and y differs from the product of their stored forms by at most
 ``error_x + error_y + error_x * error_y``.
 
 1. Equal vectors are reduced to one, and the rest are quantised and packed into blocks.
 2. Each pair of blocks is a tile. It sees only codes, and names the vectors that have a pair whose bound
    reaches the threshold.
-3. Only those vectors travel in full precision, and only those pairs are recomputed. A tile reports a count and
-   one edge per vector, never its pairs.
+3. Only those vectors travel in full precision, and only pairs with the threshold between their bounds are
+   recomputed. A tile reports a count and one edge per vector, never its pairs.
 
 No link is lost, but the products grow with the square of the distinct vectors. Where that is too much, random
 hyperplanes can deal the vectors into cells, several times over, and only blocks of one cell then meet.
@@ -95,23 +95,29 @@ def quantise(matrix: np.ndarray) -> Quantised:
     return Quantised(codes.astype(np.int8), scales[:, 0], errors.astype(np.float32))
 
 
-def possible_links(left: Quantised, right: Quantised, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Each left row with the right rows whose cosine with it may reach the threshold, if there are any."""
+def possible_links(left: Quantised, right: Quantised, threshold: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each left row that may have a link, with masks of the right rows that may, and that must, reach the threshold."""
     # Sums of products of codes are whole numbers, which BLAS computes exactly while they fit the mantissa.
     exact = np.float32 if left.codes.shape[1] * _MAX_CODE**2 < 1 << 24 else np.float64
     right_codes = np.ascontiguousarray(right.codes.T, exact)
-    needed = threshold - _ROUNDING - left.errors * (1 + right.errors.max())
+    needed = threshold - _error_bound(left.errors, right.errors.max())
     step = max(1, _SLAB_NUMBERS // len(right.codes))
     for start in range(0, len(left.codes), step):
         slab = slice(start, start + step)
-        bounds = left.codes[slab].astype(exact) @ right_codes
-        bounds *= right.scales
-        bounds *= left.scales[slab, None]
-        bounds += right.errors
+        products = left.codes[slab].astype(exact) @ right_codes
+        products *= right.scales
         if left is right:
-            np.fill_diagonal(bounds[:, start:], -np.inf)
-        for row in np.flatnonzero(bounds.max(axis=1) >= needed[slab]):
-            yield start + row, np.flatnonzero(bounds[row] >= needed[start + row])
+            np.fill_diagonal(products[:, start:], -np.inf)
+        # Most rows are ruled out by their largest product, and never need a bound for each pair.
+        for row in start + np.flatnonzero(products.max(axis=1) * left.scales[slab] >= needed[slab]):
+            excess = products[row - start] * left.scales[row] - np.float32(threshold)
+            bound = _error_bound(left.errors[row], right.errors)
+            if (possible := excess >= -bound).any():
+                yield row, possible, excess >= bound
+
+
+def _error_bound(left_errors: np.ndarray, right_errors: np.ndarray) -> np.ndarray:
+    return (1 + left_errors) * right_errors + (left_errors + _ROUNDING)
 
 
 class _Routing(NamedTuple):
@@ -174,8 +180,9 @@ def _screen_tiles(blocks: DataFrame, threshold: float) -> DataFrame:
     def screen_tile(tile: pa.Table) -> pa.Table:
         keys, sides = zip(*map(unpack_block, tile["members"]))
         suspect = [np.zeros(len(side), bool) for side in keys]
-        for row, others in possible_links(sides[0], sides[-1], threshold):
-            suspect[0][row] = suspect[-1][others] = True
+        for row, possible, _ in possible_links(sides[0], sides[-1], threshold):
+            suspect[0][row] = True
+            suspect[-1] |= possible
         found = [side[mask] for side, mask in zip(keys, suspect)]
         places = tile.select([*_TILE, "block"]).take(np.repeat(np.arange(len(found)), [len(side) for side in found]))
         return places.append_column("key", pa.array(np.concatenate(found)))
@@ -199,12 +206,15 @@ def _confirm_tiles(suspects: DataFrame, distinct: DataFrame, routing: _Routing,
         norms, links, forest = np.linalg.norm(matrix, axis=1), np.zeros(len(tile), np.int64), Forest(len(tile))
         left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
         if len(left) and len(right):
-            for index, candidates in possible_links(quantise(matrix[left]), quantise(matrix[right]), threshold):
-                row, others = left[index], right[candidates]
-                others = others[others > row] if low == high else others
-                # A link counts in the first deal that puts its vectors together.
-                others = others[(earlier_cells[others] != earlier_cells[row]).all(axis=1)]
-                others = others[matrix[others] @ matrix[row] / (norms[others] * norms[row]) >= threshold]
+            for index, possible, certain in possible_links(quantise(matrix[left]), quantise(matrix[right]), threshold):
+                if low == high:
+                    possible[: index + 1] = False
+                row, unsure = left[index], right[possible & ~certain]
+                confirmed = unsure[matrix[unsure] @ matrix[row] / (norms[unsure] * norms[row]) >= threshold]
+                others = np.concatenate([right[possible & certain], confirmed])
+                if deal:
+                    # A link counts in the first deal that puts its vectors together.
+                    others = others[(earlier_cells[others] != earlier_cells[row]).all(axis=1)]
                 links[row] += copies[others].sum()
                 links[others] += copies[row]
                 forest.join(row, others)

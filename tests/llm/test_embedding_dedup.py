@@ -25,6 +25,26 @@ def test_the_bound_never_rules_out_a_pair_at_its_own_cosine(seed, length):
     assert list(possible_links(quantise(pair[:1]), quantise(pair[1:]), cosines(pair)[0, 1]))
 
 
+@given(st.integers(0, 1000), st.sampled_from([1, 2, 64, 1500]))
+def test_a_link_is_never_certain_above_its_own_cosine(seed, length):
+    pair = np.random.default_rng(seed).standard_cauchy((2, length))
+    found = possible_links(quantise(pair[:1]), quantise(pair[1:]), cosines(pair)[0, 1] + 1e-12)
+    assert not any(certain.any() for _, _, certain in found)
+
+
+def test_a_tight_group_is_settled_by_the_bounds_alone():
+    random = np.random.default_rng(0)
+    group = quantise(random.normal(size=64) + random.normal(scale=0.05, size=(200, 64)))
+    assert [(may.sum(), must.sum()) for _, may, must in possible_links(group, group, 0.95)] == [(199, 199)] * 200
+
+
+def test_full_precision_decides_a_hair_from_the_threshold():
+    above, below = 0.95 + 1e-12, 0.95 - 1e-12
+    rows = [(0, [1.0, 0.0]), (1, [above, math.sqrt(1 - above**2)]), (2, [below, -math.sqrt(1 - below**2)])]
+    expected = [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+    assert tuples(near_duplicate_vectors(frame(SCHEMA, rows)), *RESULTS) == expected
+
+
 @pytest.mark.parametrize("options", [{}, {"block_rows": 40}, {"block_rows": 40, "max_miss": 1e-6}], ids=str)
 def test_links_match_brute_force_at_any_block_size_and_with_routing(options):
     random = np.random.default_rng(0)
