@@ -1,10 +1,15 @@
 import random
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from arpent.llm.minhash import MinHash, _Search, drop_near_duplicates, near_duplicate_components
+from arpent.llm.queries import text_duplicates
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, smallest_reachable, words
 from tests.support import frame, tuples
 
@@ -22,6 +27,19 @@ def brute_force(texts: list[str | None], percent: int) -> list[tuple]:
     return [(index, len(sets[index]), root, root == index) for index, root in roots.items()]
 
 
+def exact_links(sets: dict[int, np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """All links among many sorted sets. A set must share one of its smallest members, or it would lack too many."""
+    holders = defaultdict(list)
+    for key, members in sets.items():
+        smallest = members[: len(members) * (100 - percent) // 100 + 1].tolist()
+        for other in {holder for member in smallest for holder in holders[member]}:
+            shared = len(np.intersect1d(members, sets[other], assume_unique=True))
+            if 100 * shared >= percent * (len(members) + len(sets[other]) - shared):
+                yield key, other
+        for member in smallest:
+            holders[member].append(key)
+
+
 def edited(base: list[str], edits: int, seed: int) -> list[str]:
     places = random.Random(seed).sample(range(len(base)), edits)
     return [f"edit{seed}" if index in places else word for index, word in enumerate(base)]
@@ -46,6 +64,14 @@ def test_components_match_brute_force_at_any_block_size(percent, block_shingles)
     assert tuples(found, "doc_id", "n_shingles", "component_id", "kept") == brute_force(texts, percent)
 
 
+def test_no_link_is_lost_or_invented_in_the_largest_sample(spark, data_root):
+    texts = tuples(pq.read_table(data_root / "sf0.1" / "documents.parquet"), "doc_id", "text")
+    sets = {doc_id: np.sort(np.fromiter(map(hash, shingles(text)), np.int64)) for doc_id, text in texts}
+    roots = smallest_reachable(list(sets), exact_links(sets, 85))
+    found = tuples(text_duplicates(spark, str(data_root / "sf0.1")), "doc_id", "n_shingles", "component_id")
+    assert found == [(doc_id, len(sets[doc_id]), root) for doc_id, root in roots.items()]
+
+
 def test_a_huge_group_of_near_copies_and_a_much_shared_passage_need_no_pairs_of_blocks(monkeypatch):
     link_tiles, sent = _Search._link_tiles, []
 
