@@ -55,3 +55,11 @@ class Forest:
             merged = np.zeros(len(self.roots), bool)
             merged[roots] = True
             self.roots[merged[self.roots]] = lowest
+
+    def join_pairs(self, rows: np.ndarray, others: np.ndarray) -> None:
+        """Join each of the rows with the other at its place, in a few passes however many they are."""
+        while (self.roots[rows] != self.roots[others]).any():
+            ends = self.roots[rows], self.roots[others]
+            np.minimum.at(self.roots, np.maximum(*ends), np.minimum(*ends))
+            while ((above := self.roots[self.roots]) != self.roots).any():
+                self.roots = above

@@ -5,17 +5,18 @@ Cauchy-Schwarz inequality, the cosine of x and y differs from the product of the
 ``error_x + error_y + error_x * error_y``.
 
 1. Equal vectors are reduced to one, and the rest are quantised and packed into blocks.
-2. Each pair of blocks is a tile. It sees only codes, and names the vectors that have a pair whose bound
-   reaches the threshold.
-3. Only those vectors travel in full precision, and only pairs with the threshold between their bounds are
-   recomputed. A tile reports a count and one edge per vector, never its pairs.
+2. Each pair of blocks is a tile. A task takes two *panels* of many blocks and works through all their tiles, so
+   codes travel once per panel. Pairs whose lower bound reaches the threshold are links at once.
+3. Only pairs with the threshold between their bounds are recomputed, and only their vectors travel in full
+   precision. Every task reports a count and one edge per vector, never its pairs.
 
 No link is lost, but the products grow with the square of the distinct vectors. Where that is too much, random
 hyperplanes can deal the vectors into cells, several times over, and only blocks of one cell then meet.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from arpent.llm.components import Forest, star_components
 from arpent.llm.frames import fingerprint, pack, unpack
@@ -33,6 +35,9 @@ _MAX_CODE = 127
 # The most numbers in a block, whatever the length of its vectors, and in one product inside a task.
 _BLOCK_NUMBERS = 1 << 22
 _SLAB_NUMBERS = 1 << 20
+# The size of a full panel, and what a vector takes there besides its codes.
+_PANEL_BYTES = 32 << 20
+_BYTES_PER_VECTOR = 32
 # Far more than single precision can lose in scaling a product.
 _ROUNDING = 1e-5
 # A scope is the vectors of one length that one deal puts in the same cell. A tile is a pair of its blocks.
@@ -69,8 +74,8 @@ def near_duplicate_vectors(
     distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(*one_of_each)
     distinct = materialize(distinct.withColumn("key", F.monotonically_increasing_id()))
     routing = _Routing.plan(distinct.count() / block_rows, threshold, max_miss) if max_miss else _Routing()
-    suspects = _screen_tiles(_quantised_blocks(distinct, routing, block_rows), threshold)
-    links = materialize(_confirm_tiles(suspects, distinct, routing, threshold))
+    settled, suspects = _screen_tiles(_quantised_blocks(distinct, routing, block_rows), threshold)
+    links = settled.unionByName(materialize(_confirm_tiles(suspects, distinct, routing, threshold)))
 
     counted = distinct.join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
     counted = counted.selectExpr("digest", "id AS original", "copies - 1 + coalesce(links, 0) AS n_links")
@@ -160,67 +165,131 @@ def _encoded(vector: Column, routing: _Routing) -> Column:
 
 
 def _quantised_blocks(distinct: DataFrame, routing: _Routing, block_rows: int) -> DataFrame:
-    """One row per ``block`` of a scope's ``blocks``, with the key, codes, scale and error of its ``members``."""
-    coded = distinct.select("key", "digest", _encoded(F.col("vector"), routing).alias("coded")).select("*", "coded.*")
-    coded = materialize(coded.selectExpr("* EXCEPT (coded)", "length(codes) AS length"))
+    """One row per ``block`` of a scope, with its quantised ``members`` and its ``panel`` among the ``panels``."""
+    coded = distinct.select("key", "id", "copies", "digest", _encoded(F.col("vector"), routing).alias("coded"))
+    coded = materialize(coded.selectExpr("* EXCEPT (coded)", "coded.*", "length(coded.codes) AS length"))
     dealt = coded.selectExpr("*", "posexplode(cells) AS (deal, cell)")
-    needed = F.expr(f"ceil(greatest(count(*) / {block_rows}, sum(length) / {_BLOCK_NUMBERS})) AS blocks")
-    blocked = join_lookup(dealt, measured_lookup(dealt.groupBy(*_SCOPE).agg(needed)), _SCOPE)
-    blocks = blocked.groupBy(*_SCOPE, "blocks", F.expr("pmod(digest.low, blocks) AS block"))
-    return materialize(blocks.agg(F.expr("collect_list(struct(key, codes, scale, error)) AS members")))
-
-
-def _screen_tiles(blocks: DataFrame, threshold: float) -> DataFrame:
-    """The ``key`` and ``block`` of each vector that may have a link in a tile."""
-
-    def unpack_block(members: pa.ListScalar) -> tuple[np.ndarray, Quantised]:
-        keys, codes, scales, errors = (field.to_numpy(zero_copy_only=False) for field in members.values.flatten())
-        return keys, Quantised(np.frombuffer(b"".join(codes), np.int8).reshape(len(keys), -1), scales, errors)
-
-    def screen_tile(tile: pa.Table) -> pa.Table:
-        keys, sides = zip(*map(unpack_block, tile["members"]))
-        suspect = [np.zeros(len(side), bool) for side in keys]
-        for row, possible, _ in possible_links(sides[0], sides[-1], threshold):
-            suspect[0][row] = True
-            suspect[-1] |= possible
-        found = [side[mask] for side, mask in zip(keys, suspect)]
-        places = tile.select([*_TILE, "block"]).take(np.repeat(np.arange(len(found)), [len(side) for side in found]))
-        return places.append_column("key", pa.array(np.concatenate(found)))
-
-    paired = blocks.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-    paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    schema = "length int, deal int, cell long, low long, high long, block long, key long"
-    # A tile is few bytes and much work, so adaptive execution must not merge tasks by their size.
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return paired.repartition(tasks, *_TILE).groupBy(*_TILE).applyInArrow(screen_tile, schema)
+    sizes = dealt.groupBy(*_SCOPE).agg(
+        F.expr(f"ceil(greatest(count(*) / {block_rows}, sum(length) / {_BLOCK_NUMBERS})) AS blocks"),
+        F.expr(f"ceil(sum(length + {_BYTES_PER_VECTOR}) / {_PANEL_BYTES}) AS panels"),
+    )
+    # As few panels as fit in memory, but enough for each task to get about two pairs of them.
+    enough = math.ceil(2 * math.sqrt(_tasks(distinct)))
+    sizes = sizes.withColumn("panels", F.expr(f"least(blocks, greatest(panels, {enough}))"))
+    blocked = join_lookup(dealt, measured_lookup(sizes), _SCOPE)
+    blocks = blocked.groupBy(*_SCOPE, "panels", F.expr("pmod(digest.low, blocks) AS block"))
+    blocks = blocks.agg(F.expr("collect_list(struct(key, id, copies, codes, scale, error)) AS members"))
+    return materialize(blocks.withColumn("panel", F.expr("block % panels")))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _screen_tiles(blocks: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The links that codes alone prove, as ``_Linker`` reports them, and per tile the vectors with an open pair."""
+    suspects = blocks.selectExpr(*_SCOPE, "block AS low", "block AS high", "block", "inline(members)")
+    schema = suspects.selectExpr("*", "copies AS links", "id AS root").schema.toNullable()
+    fields = to_arrow_schema(schema)
+
+    def as_batches(table: pa.Table, **constants: int) -> list[pa.RecordBatch]:
+        """Suspects and links share one output, in which a column that a table lacks is constant or null."""
+        for field in fields:
+            if field.name not in table.column_names:
+                value = pa.scalar(constants.get(field.name), field.type)
+                table = table.append_column(field, pa.repeat(value, len(table)))
+        return table.select(fields.names).cast(fields).to_batches()
+
+    def screen_panels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.Table.from_batches(list(batches))
+        place, members = held.select([*_SCOPE, "pair"]).to_pylist()[0], held["members"].combine_chunks()
+        block_of_member = held["block"].take(pc.list_parent_indices(members))
+        linker = _Linker(pa.Table.from_struct_array(members.flatten()).append_column("block", block_of_member))
+        is_suspect = np.zeros(len(linker.vectors), bool)
+
+        def settle(row: int, certain: np.ndarray, unsure: np.ndarray) -> np.ndarray:
+            if place["deal"]:
+                # Only the full vectors tell whether an earlier deal has counted a link.
+                certain, unsure = certain[:0], np.concatenate([certain, unsure])
+            if len(unsure):
+                is_suspect[row] = is_suspect[unsure] = True
+            return certain
+
+        panel_of = dict(zip(held["block"].to_pylist(), held["panel"].to_pylist()))
+        for low, high in combinations_with_replacement(sorted(panel_of), 2):
+            if sorted([panel_of[low], panel_of[high]]) == place["pair"]:
+                linker.link_tile(low, high, threshold, settle)
+                yield from as_batches(linker.vectors.filter(is_suspect), low=low, high=high, **place)
+                is_suspect[:] = False
+        yield from as_batches(linker.report())
+
+    paired = blocks.selectExpr("*", "explode(sequence(0, panels - 1)) AS other")
+    paired = paired.withColumn("pair", F.sort_array(F.array("panel", "other")))
+    # A pair of panels is few bytes and much work, so adaptive execution must not merge tasks by their size.
+    grouped = paired.repartition(_tasks(blocks), *_SCOPE, "pair").groupBy(*_SCOPE, "pair")
+    screened = materialize(grouped.applyInArrow(screen_panels, schema))
+    settled = screened.where("links IS NOT NULL").select("key", "id", "links", "root")
+    return settled, screened.where("links IS NULL").select(*suspects.columns)
 
 
 def _confirm_tiles(suspects: DataFrame, distinct: DataFrame, routing: _Routing, threshold: float) -> DataFrame:
-    """Per tile and linked vector: its number of ``links`` there, and the smallest id that they reach, ``root``."""
+    """The links among the pairs that the screen left open, as ``_Linker`` reports them.
+
+    The suspects bring the very codes that were screened, so both steps agree on which pairs those are.
+    """
 
     def confirm_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        matrix, copies = _matrix(tile["vector"].combine_chunks()), tile["copies"].to_numpy()
+        linker = _Linker(tile)
         deal, low, high = (tile[name][0].as_py() for name in ("deal", "low", "high"))
-        earlier_cells = routing.cells(matrix)[:, :deal]
-        norms, links, forest = np.linalg.norm(matrix, axis=1), np.zeros(len(tile), np.int64), Forest(len(tile))
-        left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-        if len(left) and len(right):
-            for index, possible, certain in possible_links(quantise(matrix[left]), quantise(matrix[right]), threshold):
-                if low == high:
-                    possible[: index + 1] = False
-                row, unsure = left[index], right[possible & ~certain]
-                confirmed = unsure[matrix[unsure] @ matrix[row] / (norms[unsure] * norms[row]) >= threshold]
-                others = np.concatenate([right[possible & certain], confirmed])
-                if deal:
-                    # A link counts in the first deal that puts its vectors together.
-                    others = others[(earlier_cells[others] != earlier_cells[row]).all(axis=1)]
-                links[row] += copies[others].sum()
-                links[others] += copies[row]
-                forest.join(row, others)
-        found = {"key": tile["key"], "id": tile["id"], "links": links, "root": tile["id"].take(forest.roots)}
-        return pa.table(found).filter(links > 0)
+        matrix = _matrix(linker.vectors["vector"].combine_chunks())
+        norms, earlier_cells = np.linalg.norm(matrix, axis=1), routing.cells(matrix)[:, :deal]
+
+        def confirm(row: int, certain: np.ndarray, unsure: np.ndarray) -> np.ndarray:
+            confirmed = unsure[matrix[unsure] @ matrix[row] / (norms[unsure] * norms[row]) >= threshold]
+            if not deal:
+                return confirmed
+            # A link counts in the first deal that puts its vectors together.
+            others = np.concatenate([certain, confirmed])
+            return others[(earlier_cells[others] != earlier_cells[row]).all(axis=1)]
+
+        linker.link_tile(low, high, threshold, confirm)
+        return linker.report()
 
     id_type = distinct.schema["id"].dataType.simpleString()
-    filled = join_lookup(suspects, distinct.select("key", "id", "vector", "copies"), ["key"], "inner")
+    filled = join_lookup(suspects, distinct.select("key", "vector"), ["key"], "inner")
     return filled.groupBy(*_TILE).applyInArrow(confirm_tile, f"key long, id {id_type}, links long, root {id_type}")
+
+
+class _Linker:
+    """The links among one task's quantised ``vectors``, gathered tile by tile."""
+
+    def __init__(self, vectors: pa.Table) -> None:
+        self.vectors = vectors = vectors.sort_by([("id", "ascending"), ("key", "ascending")])
+        codes = np.frombuffer(b"".join(vectors["codes"].to_numpy()), np.int8).reshape(len(vectors), -1)
+        self._quantised = Quantised(codes, vectors["scale"].to_numpy(), vectors["error"].to_numpy())
+        self._blocks, self._copies = vectors["block"].to_numpy(), vectors["copies"].to_numpy()
+        self._links, self._forest = np.zeros(len(vectors), np.int64), Forest(len(vectors))
+
+    def link_tile(
+        self, low: int, high: int, threshold: float, decide: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+    ) -> None:
+        """Link each row with those that ``decide`` picks, given the row and its certain and its unsure partners."""
+        in_low, in_high = self._blocks == low, self._blocks == high
+        left, right, rows = map(np.flatnonzero, (in_low, in_high, in_low | in_high))
+        sides = [Quantised(*(field[side] for field in self._quantised)) for side in (left, right)]
+        forest, in_tile = Forest(len(rows)), np.cumsum(in_low | in_high) - 1
+        for index, possible, certain in possible_links(sides[0], sides[low != high], threshold):
+            if low == high:
+                possible[: index + 1] = False
+            row = left[index]
+            others = decide(row, right[possible & certain], right[possible & ~certain])
+            self._links[row] += self._copies[others].sum()
+            self._links[others] += self._copies[row]
+            forest.join(in_tile[row], in_tile[others])
+        self._forest.join_pairs(rows, rows[forest.roots])
+
+    def report(self) -> pa.Table:
+        """Per linked vector: its ``key``, ``id``, number of ``links``, and the smallest id they reach, ``root``."""
+        keys, ids = self.vectors["key"], self.vectors["id"]
+        found = pa.table({"key": keys, "id": ids, "links": self._links, "root": ids.take(self._forest.roots)})
+        return found.filter(self._links > 0)

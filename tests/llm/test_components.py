@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from arpent.llm.components import star_components
+from arpent.llm.components import Forest, star_components
 from tests.llm.support import smallest_reachable
 from tests.support import frame, tuples
 
@@ -22,3 +25,11 @@ def test_components_match_union_find(name):
     expected = smallest_reachable(sorted({node for edge in edges for node in edge}), edges)
     found = tuples(star_components(frame("a long, b long", [*edges, (None, 1)])))
     assert found == [(node, root) for node, root in expected.items() if node != root]
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=15), max_size=3))
+def test_a_forest_joined_in_batches_matches_union_find(batches):
+    forest = Forest(20)
+    for pairs in batches:
+        forest.join_pairs(*np.array(pairs, int).reshape(-1, 2).T)
+    assert dict(enumerate(forest.roots.tolist())) == smallest_reachable(range(20), sum(batches, []))

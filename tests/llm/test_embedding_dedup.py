@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from arpent.llm import embedding_dedup
 from arpent.llm.embedding_dedup import near_duplicate_vectors, possible_links, quantise
 from tests.llm.support import smallest_reachable
 from tests.support import frame, tuples
@@ -45,7 +46,9 @@ def test_full_precision_decides_a_hair_from_the_threshold():
     assert tuples(near_duplicate_vectors(frame(SCHEMA, rows)), *RESULTS) == expected
 
 
-@pytest.mark.parametrize("options", [{}, {"block_rows": 40}, {"block_rows": 40, "max_miss": 1e-6}], ids=str)
+@pytest.mark.parametrize(
+    "options", [{}, {"block_rows": 40}, {"block_rows": 3}, {"block_rows": 40, "max_miss": 1e-6}], ids=str
+)
 def test_links_match_brute_force_at_any_block_size_and_with_routing(options):
     random = np.random.default_rng(0)
     clustered = random.normal(size=(5, 24)).repeat(40, axis=0) + random.normal(scale=0.27, size=(200, 24))
@@ -58,6 +61,23 @@ def test_links_match_brute_force_at_any_block_size_and_with_routing(options):
     assert tuples(found, *RESULTS) == [(row, linked[row].sum(), root, root == row) for row, root in roots.items()]
 
 
+def test_no_vector_of_a_tight_group_travels_in_full_precision_and_each_is_reported_once_per_panel(monkeypatch):
+    screen, results = embedding_dedup._screen_tiles, []
+
+    def screen_and_record(*arguments):
+        results.extend(screen(*arguments))
+        return results
+
+    monkeypatch.setattr(embedding_dedup, "_screen_tiles", screen_and_record)
+    random = np.random.default_rng(0)
+    group = random.normal(size=64) + random.normal(scale=0.05, size=(600, 64))
+    found = near_duplicate_vectors(frame(SCHEMA, list(enumerate(group.tolist()))), block_rows=20)
+    assert tuples(found, *RESULTS) == [(row, 599, 0, row == 0) for row in range(600)]
+    settled, suspects = results
+    # Thirty blocks make six panels in a session of eight partitions.
+    assert (settled.count(), suspects.count()) == (600 * 6, 0)
+
+
 def test_unusable_vectors_and_other_lengths_link_with_nothing():
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]] * 2
     rows = list(enumerate([[1.0, 1.0], [1e300, 1e300], [1e-310, 1e-310], [1.0, 1.0, 0.0], *unusable]))
