@@ -51,13 +51,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--year", required=True, type=int, help="the year that the edition covers")
     run.add_argument("--periods", type=Periods, choices=list(Periods), default=Periods.YEAR)
     run.add_argument("--stop-after", type=Step, choices=list(Step), help="the last step to do for now")
-    run.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
 
     land = commands.add_parser("land", help="land a folder of deliveries in the lake")
     land.set_defaults(command=_land)
     backfill = commands.add_parser("backfill", help="rebuild yearly prices from a folder of deliveries")
     backfill.set_defaults(command=_backfill)
 
+    for command in (run, land, backfill):
+        command.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     for command in (land, backfill):
         command.add_argument("--source", required=True, help="folder laid out as snapshot_year=…/fetched_at=…")
     for command in (run, land):
@@ -103,12 +104,12 @@ def _run(options: argparse.Namespace) -> None:
 
 def _land(options: argparse.Namespace) -> None:
     spark = _session(options)
-    deliveries.land_deliveries(spark, options.source, Lake(spark, options.lake))
+    deliveries.land_deliveries(spark, options.source, Lake(spark, options.lake), multiline=options.multiline)
 
 
 def _backfill(options: argparse.Namespace) -> None:
     warehouse = Warehouse(_session(options), options.warehouse)
-    deliveries.backfill(warehouse, options.source, options.run, Rules(city=CITIES[options.city]))
+    deliveries.backfill(warehouse, options.source, options.run, Rules(city=CITIES[options.city]), options.multiline)
 
 
 def _publish(options: argparse.Namespace) -> None:

@@ -1,4 +1,7 @@
-"""Jobs over a whole folder of deliveries, laid out as ``arpent.sources.csv_files`` describes."""
+"""Jobs over a whole folder of deliveries, laid out as ``arpent.sources.csv_files`` describes.
+
+Each takes ``multiline``, to be set if quoted fields of the files may hold line breaks.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -28,7 +31,12 @@ DELIVERY = ("snapshot_year", "fetched_at")
 
 
 def land_deliveries(
-    spark: SparkSession, source: str, lake: Lake, latest_only: bool = False, concurrent_years: int = 4
+    spark: SparkSession,
+    source: str,
+    lake: Lake,
+    latest_only: bool = False,
+    concurrent_years: int = 4,
+    multiline: bool = False,
 ) -> None:
     """Land all deliveries in the order fetched, or each year's latest. Each replaces its year whatever its quality.
 
@@ -38,7 +46,8 @@ def land_deliveries(
     @inheritable_thread_target(spark)
     def land_in_order(editions: Sequence[Delivery]) -> None:
         for edition in editions[-1:] if latest_only else editions:
-            lake.replace_year(read_csv_files(spark, edition.path, lake.columns), edition.snapshot_year)
+            rows = read_csv_files(spark, edition.path, lake.columns, multiline=multiline)
+            lake.replace_year(rows, edition.snapshot_year)
             log.info("Landed %d as fetched at %s", edition.snapshot_year, edition.fetched_at)
 
     years = [list(editions) for _, editions in groupby(_found_in(spark, source), attrgetter("snapshot_year"))]
@@ -47,12 +56,15 @@ def land_deliveries(
             landing.result()
 
 
-def gate_deliveries(warehouse: Warehouse, source: str, run: Run, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def gate_deliveries(
+    warehouse: Warehouse, source: str, run: Run, rules: Rules = DEFAULT_RULES, multiline: bool = False
+) -> DataFrame:
     """Log one quality row per delivery and return those rows; ``passed`` says which may be loaded."""
-    return _log_verdicts(warehouse, source, read_csv_files(warehouse.spark, source, SALE_COLUMNS), run, rules)
+    rows = read_csv_files(warehouse.spark, source, SALE_COLUMNS, multiline=multiline)
+    return _log_verdicts(warehouse, source, rows, run, rules)
 
 
-def backfill(warehouse: Warehouse, source: str, run: Run, rules: Rules = DEFAULT_RULES) -> None:
+def backfill(warehouse: Warehouse, source: str, run: Run, rules: Rules = DEFAULT_RULES, multiline: bool = False) -> None:
     """Rebuild ``yearly_prices`` from all deliveries, logging each and skipping those that fail the gate.
 
     Upserting deliveries one by one leaves each district with the figures of the last passing delivery that
@@ -60,7 +72,8 @@ def backfill(warehouse: Warehouse, source: str, run: Run, rules: Rules = DEFAULT
     Raises ``FileNotFoundError`` if there is no delivery. Files outside any are logged with null keys, not loaded.
     """
     _found_in(warehouse.spark, source)
-    with materialized(read_csv_files(warehouse.spark, source, SALE_COLUMNS).drop("file_name")) as rows:
+    parsed = read_csv_files(warehouse.spark, source, SALE_COLUMNS, multiline=multiline)
+    with materialized(parsed.drop("file_name")) as rows:
         passed = _log_verdicts(warehouse, source, rows, run, rules).where("passed").select(*DELIVERY)
         stats = aggregate_with_median(clean_sales(rows, rules), [*DELIVERY, "code_postal"])
         accepted = stats.join(passed, list(DELIVERY), "left_semi").withColumnRenamed("snapshot_year", "annee")

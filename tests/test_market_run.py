@@ -212,6 +212,17 @@ def test_command_line_lands_deliveries(spark, tmp_path):
     assert Lake(spark, str(tmp_path / "lake")).read(2022, "75").count() == len(KEPT)
 
 
+def test_command_line_lands_and_backfills_a_sale_whose_address_has_a_line_break(spark, warehouse, tmp_path):
+    header = "adresse_nom_voie,nature_mutation,type_local,code_postal,surface_reelle_bati,valeur_fonciere"
+    folder = tmp_path / "source" / "snapshot_year=2022" / "fetched_at=2024-04-01 06%3A00%3A00"
+    write_csv(folder / "sales.csv", ['"RUE A\nBAT B",Vente,Appartement,75001,50,500000'], header)
+    options, lake = ["--source", str(tmp_path / "source"), "--multiline"], str(tmp_path / "lake")
+    assert cli.main(["land", "--lake", lake, *options]) == 0
+    assert tuples(Lake(spark, lake).read(), "adresse_nom_voie", "valeur_fonciere") == [("RUE A\nBAT B", 500_000)]
+    assert cli.main(["backfill", "--warehouse", str(tmp_path / "warehouse"), *options]) == 0
+    assert tuples(warehouse.table(schemas.QUALITY_RUNS).read(), "nb_total") == [(1,)]
+
+
 @pytest.mark.parametrize("command", [["land", "--lake"], ["backfill", "--warehouse"]])
 def test_command_line_fails_on_a_folder_without_deliveries(tmp_path, command):
     source = write_csv(tmp_path / "source" / "sales.csv")
