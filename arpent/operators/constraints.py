@@ -1,8 +1,9 @@
 """The rules that a relational table would enforce and Parquet does not: not-null, length, precision, unique."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from arpent.functions.columns import exprs
 from arpent.functions.numbers import GUARD_DECIMALS
@@ -66,15 +67,9 @@ def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     The ``unique`` rule counts the surplus rows of each key. As in SQL, a key with a null is never a repeat.
     """
-    checks = _row_checks(spec)
-    labels = [(rule, column) for rule, column, _ in checks]
-    counts = [f"count_if({check.broken_when})" for check in checks]
-    if spec.key:
-        labels.append(("unique", ",".join(spec.key)))
-        counts.append(f"greatest(count({', '.join(spec.key)}) - 1, 0)")
-    if not counts:
+    labels, per_key = _violations_per_key(rows, spec)
+    if not labels:
         raise ValueError(f"{spec.name} declares no constraints.")
-    per_key = rows.groupBy(*spec.key).agg(*exprs(*(f"{count} AS _{index}" for index, count in enumerate(counts))))
     report = ", ".join(
         f"named_struct('rule', '{rule}', 'column_name', '{column}', 'nb_violations', coalesce(sum(_{index}), 0))"
         for index, (rule, column) in enumerate(labels)
@@ -84,9 +79,25 @@ def constraint_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def require_valid(rows: DataFrame, spec: TableSpec) -> None:
     """Raise ``ConstraintError``, naming each broken rule, unless the table can take all of ``rows``."""
-    if not (spec.key or _row_checks(spec)):
-        return
-    broken = [row for row in constraint_violations(rows, spec).collect() if row.nb_violations]
-    if broken:
-        details = "; ".join(f"{row.rule}({row.column_name}): {row.nb_violations}" for row in broken)
+    if spec.key or _row_checks(spec):
+        count_valid(rows, spec)
+
+
+def count_valid(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> list[Row]:
+    """Like ``require_valid``, and in the same pass ``count`` the rows ``by`` key columns that have few values."""
+    labels, per_key = _violations_per_key(rows, spec)
+    sums = (f"zeroifnull(sum({name})) AS {name}" for name in per_key.columns[len(spec.key) :])
+    groups = per_key.groupBy(*by).agg(*exprs(*sums)).collect()
+    totals = (sum(group[f"_{index}"] for group in groups) for index in range(len(labels)))
+    if details := "; ".join(f"{rule}({column}): {total}" for (rule, column), total in zip(labels, totals) if total):
         raise ConstraintError(f"Rows refused by {spec.name}: {details}")
+    return groups
+
+
+def _violations_per_key(rows: DataFrame, spec: TableSpec) -> tuple[list[tuple[str, str]], DataFrame]:
+    """The rules with their columns, and per key its ``count`` and the rows ``_0``, ``_1``… that break each rule."""
+    counts = {(rule, column): f"count_if({broken_when})" for rule, column, broken_when in _row_checks(spec)}
+    if spec.key:
+        counts["unique", ",".join(spec.key)] = f"greatest(count({', '.join(spec.key)}) - 1, 0)"
+    numbered = (f"{count} AS _{index}" for index, count in enumerate(counts.values()))
+    return list(counts), rows.groupBy(*spec.key).agg(*exprs("count(*) AS count", *numbered))

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.operators.constraints import conform_to_schema, require_valid
+from arpent.operators.constraints import conform_to_schema, count_valid, require_valid
 from arpent.operators.merge import merge_by_key
 from arpent.schemas import TableSpec
 from arpent.scratch import materialized
@@ -98,13 +98,14 @@ class ParquetTable:
         """Merge ``rows`` in by key, as ``merge_by_key`` describes, and return their number.
 
         Only the folders with an incoming row are read and rewritten. Without ``version`` columns, a key that
-        comes in twice raises ``ConstraintError``.
+        comes in twice raises ``ConstraintError``. The key must tell a row's folder, or its old row could be missed.
         """
+        folders = self.spec.partition_by
+        if not self.spec.key or not set(folders) <= set(self.spec.key):
+            raise ValueError(f"An upsert into {self.spec.name} needs a key that includes its partition columns.")
         self.recover()
         with materialized(rows.select(*self.spec.columns)) as batch:
-            if not version:
-                require_valid(batch, self.spec)
-            touched = batch.groupBy(*self.spec.partition_by).count().collect()
+            touched = batch.groupBy(*folders).count().collect() if version else count_valid(batch, self.spec, folders)
             stored, incoming = self.read().where(self._in_folders(touched)), conform_to_schema(batch, self.spec)
             self._stage_and_copy(merge_by_key(stored, incoming, self.spec.key, version, preserve), (), dynamic=True)
         return sum(folder["count"] for folder in touched)

@@ -68,6 +68,18 @@ def test_one_breach_rejects_the_whole_upsert(warehouse, bad_row, rule):
     assert tuples(table.read(), "code_postal") == [("A",)]
 
 
+def test_a_refused_upsert_adds_up_the_breaches_of_all_folders(warehouse):
+    rows = prices(*(price(code, annee=year) for year in (2022, 2023) for code in ("A", "A", "B" * 11)))
+    with pytest.raises(ConstraintError, match=r"length\(code_postal\): 2; unique\(.*\): 2$"):
+        warehouse.table(schemas.DISTRICT_PRICES).upsert(rows)
+
+
+def test_a_table_whose_key_does_not_tell_the_folder_refuses_upserts(warehouse):
+    table = warehouse.table(schemas.SALES)
+    with pytest.raises(ValueError, match="needs a key"):
+        table.upsert(table.empty())
+
+
 def test_insert_refuses_a_key_that_is_already_stored(warehouse):
     table = warehouse.table(schemas.DISTRICT_PRICES)
     table.insert(prices(price("A")))
