@@ -131,7 +131,7 @@ def drop_near_duplicates(
 
 
 class _Search:
-    """The search of one corpus. It reads the texts for their ``sketches``, and again to fetch the candidates."""
+    """The search of one corpus. It reads the texts for their ``sketches``, and once more for the candidates."""
 
     def __init__(self, docs: DataFrame, minhash: MinHash, id_column: str, text_column: str, block_size: int) -> None:
         self._minhash, self._block_size = minhash, block_size
@@ -150,15 +150,17 @@ class _Search:
         copy_edges = join_lookup(sketches.selectExpr("set_key", "id AS a"), originals, ["set_key"], "inner")
 
         members = self._in_blocks(_circles(distinct_sets), ["circle"])
+        candidates = materialize(_texts_of(members, self.rows))
         # The leader visits every block of its circle, which ties the blocks of a tight group together.
         blocks = F.expr("explode(if(rank = circle, sequence(0, blocks - 1), array(block)))")
         tiles = members.withColumn("block", blocks).withColumn("other", F.col("block"))
-        components = star_components(materialize(self._link_tiles(tiles)).union(copy_edges.drop("set_key")))
+        links = materialize(self._link_tiles(tiles, candidates))
+        components = star_components(links.union(copy_edges.drop("set_key")))
 
         split = members.where("blocks > 1").select("circle", *_DOCUMENT, "n_shingles")
         if not split.isEmpty():
-            tiles = self._open_tiles(self._without_loners(split), components)
-            components = star_components(self._link_tiles(tiles).union(components))
+            tiles = self._open_tiles(self._without_loners(split, candidates), components)
+            components = star_components(self._link_tiles(tiles, candidates).union(components))
         return components.withColumnRenamed("node", "id")
 
     def _in_blocks(self, members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -169,19 +171,15 @@ class _Search:
         sized = join_lookup(members, large, keys).fillna({"blocks": 1})
         return sized.withColumn("block", F.expr("pmod(xxhash64(circle, text_key), blocks)"))
 
-    def _texts_of(self, members: DataFrame) -> DataFrame:
-        wanted = measured_lookup(members.select(*_DOCUMENT).distinct())
-        texts = join_lookup(self.rows.select(*_DOCUMENT, "text"), wanted, _DOCUMENT, "left_semi")
-        return texts.dropDuplicates(_DOCUMENT)
-
-    def _without_loners(self, members: DataFrame) -> DataFrame:
+    def _without_loners(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
         """Leave out members that would miss the threshold even with a text of all the shingles that they share."""
         minhash = self._minhash
 
         def list_shingles(texts: pa.Array) -> dict:
             return {"shingles": [shingles.view(np.int64) for shingles in minhash.shingle_sets(texts)]}
 
-        sets = with_text_results(self._texts_of(members), "text", list_shingles, "shingles array<long>")
+        distinct_texts = _texts_of(members, candidates).dropDuplicates(_DOCUMENT)
+        sets = with_text_results(distinct_texts, "text", list_shingles, "shingles array<long>")
         holders = sets.select(*_DOCUMENT, F.explode("shingles").alias("shingle")).groupBy("shingle")
         holders = holders.agg(*(F.min(name).alias(name) for name in _DOCUMENT), F.count("*").alias("holders"))
         own = holders.where("holders = 1").groupBy(*_DOCUMENT).agg(F.count("*").alias("own"))
@@ -202,7 +200,7 @@ class _Search:
         paired = join_lookup(blocked, measured_lookup(extent.where("lowest < 0")), ["circle"], "inner")
         return paired.withColumn("other", F.expr("explode(sequence(lowest, if(block < 0, highest, -1)))"))
 
-    def _link_tiles(self, tiles: DataFrame) -> DataFrame:
+    def _link_tiles(self, tiles: DataFrame, candidates: DataFrame) -> DataFrame:
         """Edges ``a``-``b`` that connect the same documents as all links between each ``block`` and its ``other``."""
         minhash = self._minhash
 
@@ -212,7 +210,7 @@ class _Search:
             moved = np.flatnonzero(roots != np.arange(len(roots)))
             return pa.table({"a": tile["id"].take(moved), "b": tile["id"].take(roots[moved])})
 
-        filled = tiles.join(self._texts_of(tiles), _DOCUMENT).selectExpr(
+        filled = tiles.join(_texts_of(tiles, candidates).dropDuplicates(_DOCUMENT), _DOCUMENT).selectExpr(
             "struct(circle, least(block, other) AS low, greatest(block, other) AS high) AS tile",
             "block <= other AS is_left",
             "block >= other AS is_right",
@@ -223,6 +221,11 @@ class _Search:
         return filled.groupBy("tile").applyInArrow(link_tile, f"a {id_type}, b {id_type}")
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    wanted = measured_lookup(members.select(*_DOCUMENT).distinct())
+    return join_lookup(texts.select(*_DOCUMENT, "text"), wanted, _DOCUMENT, "left_semi")
+
+
 def _circles(distinct_sets: DataFrame) -> DataFrame:
     """The members of all buckets of two or more, under the ``circle`` of the lowest ``rank`` in their bucket."""
     # Ranks are hashes that put much-copied texts first: near copies tend to gather around those.

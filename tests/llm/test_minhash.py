@@ -75,9 +75,9 @@ def test_no_link_is_lost_or_invented_in_the_largest_sample(spark, data_root):
 def test_a_huge_group_of_near_copies_and_a_much_shared_passage_need_no_pairs_of_blocks(monkeypatch):
     link_tiles, sent = _Search._link_tiles, []
 
-    def count_and_link(search, tiles):
+    def count_and_link(search, tiles, candidates):
         sent.append(tiles.count())
-        return link_tiles(search, tiles)
+        return link_tiles(search, tiles, candidates)
 
     monkeypatch.setattr(_Search, "_link_tiles", count_and_link)
     texts = [f"{prose(150, 0)} copy{number}" for number in range(300)]
@@ -87,6 +87,19 @@ def test_a_huge_group_of_near_copies_and_a_much_shared_passage_need_no_pairs_of_
     assert sent[1:] == [0]
 
 
+def test_the_search_reads_the_corpus_twice_even_where_circles_are_split(spark):
+    texts, rows_read = corpus(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(texts)
+    _Search(docs.mapInArrow(counted, docs.schema), MinHash(), "doc_id", "text", 20_000).components().collect()
+    assert rows_read.value == 2 * len(texts)
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not():
     first, second = ([f"{prefix}{index}" for index in range(104)] for prefix in "ab")
     texts = [" ".join(text) for text in (first, first[:89], second, second[:88])]
