@@ -106,7 +106,10 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def records_read() -> Iterator[SimpleNamespace]:
-    """After the block: the number of ``jobs`` that it ran and of ``records`` that they read from files."""
+    """After the block: the number of ``jobs`` that it ran and of ``records`` that they read from files.
+
+    ``moved_bytes`` is what they shuffled, spilled and wrote.
+    """
     context, group, work = SparkSession.active().sparkContext, uuid4().hex, SimpleNamespace()
     context.setJobGroup(group, "measured by a test")
     try:
@@ -118,3 +121,5 @@ def records_read() -> Iterator[SimpleNamespace]:
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
     work.jobs, work.records = len(jobs), sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    attempts = map(store.lastStageAttempt, stages)
+    work.moved_bytes = sum(each.shuffleWriteBytes() + each.diskBytesSpilled() + each.outputBytes() for each in attempts)
