@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions.columns import exprs
 from arpent.operators.components import connected_components
-from arpent.operators.skew import join_lookup
+from arpent.operators.skew import join_lookup, large_groups, max_group_rows, measured_lookup
 from arpent.scratch import materialize
 
 
@@ -36,16 +36,34 @@ def parcel_register(raw: DataFrame) -> DataFrame:
     """One row per parcel: its rows, sales and lots, its last sale, and its latest address, position and land area.
 
     Values that belong together come from one row: the newest that has them, or the greatest among equally new.
+    Picking them sorts a task's rows, so the rows are first dealt out to a number of tasks that grows with them.
     """
+    spark, key = raw.sparkSession, "id_parcelle"
+    rows, limit = raw.where(f"{key} IS NOT NULL"), max_group_rows(spark)
+    total, largest = rows.groupBy(key).count().selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+    tasks = max(spark.sparkContext.defaultParallelism, total // limit + 1)
+    if largest <= limit:
+        return _parcel_facts(rows.repartition(tasks, key))
+
+    crowded = measured_lookup(large_groups(rows, [key]))
+    whole = rows.join(crowded, key, "left_anti").repartition(tasks, key)
+    spread = rows.join(crowded, key, "left_semi").repartition(tasks)
+    return _parcel_facts(whole).union(_parcel_facts(spread, fits_a_task=False))
+
+
+def _parcel_facts(rows: DataFrame, fits_a_task: bool = True) -> DataFrame:
+    def distinct(column: str) -> str:
+        # Two distinct counts triple the rows and shuffle them twice. Sets do not, but must fit in memory.
+        return f"bigint(size(collect_set({column})))" if fits_a_task else f"count(DISTINCT {column})"
 
     def newest(values: str, condition: str, name: str) -> str:
         return f"max(struct(date_mutation, id_mutation, {values})) FILTER (WHERE {condition}) AS {name}"
 
-    parcels = raw.where("id_parcelle IS NOT NULL").groupBy("id_parcelle")
+    parcels = rows.groupBy("id_parcelle")
     facts = exprs(
         "count(*) AS nb_lignes",
-        "count(DISTINCT id_mutation) AS nb_mutations",
-        "count(DISTINCT lot_numero) AS nb_lots",
+        f"{distinct('id_mutation')} AS nb_mutations",
+        f"{distinct('lot_numero')} AS nb_lots",
         newest("valeur_fonciere", "true", "sale"),
         newest("adresse_nom_voie, adresse_numero", "adresse_nom_voie IS NOT NULL", "address"),
         newest("longitude, latitude", "longitude IS NOT NULL AND latitude IS NOT NULL", "place"),
