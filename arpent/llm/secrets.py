@@ -5,7 +5,8 @@ itself. A *weak* one, such as a user name, a host or a random-looking string, is
 part stands nearby in the same scope: a secret needs an identifier or endpoint, and those need a secret.
 """
 
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,8 @@ class Pattern(NamedTuple):
 
     The part's value is its ``group``, which must end where the match ends. Matches are taken leftmost and without
     overlap; then those whose value is under ``min_length`` characters are dropped.
+
+    The expression only runs on texts that pass ``screen``, a cheap test that must hold for every text with a match.
     """
 
     kind: str
@@ -29,27 +32,56 @@ class Pattern(NamedTuple):
     group: int = 0
     min_length: int = 1
     strong: bool = False
+    screen: Callable[[Column], Column] = F.isnotnull
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
-_BASE64 = r"[A-Za-z0-9+/_-]"
+# Java looks listed characters up in one table, but tests ranges one after another.
+_ALPHANUMERIC = string.ascii_letters + string.digits
+_BASE64 = f"[{_ALPHANUMERIC}+/_-]"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{1,5})?"
 _MIXED = "".join(f"(?={_BASE64}{{0,127}}{needed})" for needed in ("[0-9]", "[A-Z]", "[a-z]"))
-_RANDOM = rf"(?<![A-Za-z0-9+/_.-])(?={_BASE64}{{24}}){_MIXED}{_BASE64}{{24,128}}+(?!{_BASE64})=*"
+_RANDOM = rf"(?<![{_ALPHANUMERIC}+/_.-])(?={_BASE64}{{24}}){_MIXED}{_BASE64}{{24,128}}+(?!{_BASE64})=*"
+_SECRET_KEY = "password|passwd|secret|token|api_?key"
+_PASSWORD_KEY = "p(?:ass(?:word|wd|phrase)?|wd)"
+_USER_KEY = "(?:user(?:_?name)?|login|client_?id)"
+_HOST_KEY = "(?:host(?:name)?|server|endpoint)"
+
+
+def _has_key(text: Column) -> Column:
+    """Whether a key name may be assigned to. Names are only tried behind each ``:`` or ``=``, not at every letter."""
+    key = "|".join((_SECRET_KEY, _PASSWORD_KEY, _USER_KEY, _HOST_KEY))
+    # A look-behind has a bounded length, so any sign after two spaces passes.
+    sign_after_key = rf"""(?i)[:=](?<=(?:(?:{key})["']?\x20?|\x20\x20)[:=])"""
+    return (text.contains(":") | text.contains("=")) & text.rlike(sign_after_key)
+
+
+def _has_long_run(text: Column) -> Column:
+    """Whether 24 Base64 characters stand in a row. Any such run covers a 24th position, so only those are tried."""
+    return text.rlike(rf"(?s)\A(?:.{{24}})*?{_BASE64}++(?<={_BASE64}{{24}})")
+
+
+def _has_access_prefix(text: Column) -> Column:
+    return text.contains("AKIA")
+
+
+def _has_url(text: Column) -> Column:
+    return text.contains("://")
+
 
 # The kinds of parts, in the order in which findings that start at the same place are listed.
 PATTERNS = (
-    Pattern("assign", "secret", rf"(?i)(password|passwd|secret|token|api_?key){_IS}({_VALUE}+)", 2, 8, strong=True),
-    Pattern("access", "identifier", r"AKIA[A-Z0-9]{12,}", strong=True),
-    Pattern("hex", "secret", r"[0-9a-f]{32,}", strong=True),
-    Pattern("password", "secret", rf"""(?i)(?<![a-z])p(?:ass(?:word|wd|phrase)?|wd){_IS}([^\s"',;]+)""", 1, 4),
-    Pattern("random", "secret", _RANDOM),
-    Pattern("user", "identifier", rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|client_?id){_IS}([\w.@-]+)", 1, 2),
-    Pattern("host", "endpoint", rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}(?![a-z]+://)({_HOST})", 1),
-    Pattern("url_user", "identifier", r"://([^\s/:@]+)(?=:[^\s/@]+@)", 1),
-    Pattern("url_password", "secret", r"://[^\s/:@]+:([^\s/@]+)(?=@)", 1),
-    Pattern("url_host", "endpoint", rf"://(?:[^\s/@]+@)?({_HOST})", 1),
+    Pattern("assign", "secret", rf"(?i)({_SECRET_KEY}){_IS}({_VALUE}+)", 2, 8, strong=True, screen=_has_key),
+    Pattern("access", "identifier", r"AKIA[A-Z0-9]{12,}", strong=True, screen=_has_access_prefix),
+    Pattern("hex", "secret", r"[0-9a-f]{32,}", strong=True, screen=_has_long_run),
+    Pattern("password", "secret", rf"""(?i)(?<![a-z]){_PASSWORD_KEY}{_IS}([^\s"',;]+)""", 1, 4, screen=_has_key),
+    Pattern("random", "secret", _RANDOM, screen=_has_long_run),
+    Pattern("user", "identifier", rf"(?i)(?<![a-z]){_USER_KEY}{_IS}([\w.@-]+)", 1, 2, screen=_has_key),
+    Pattern("host", "endpoint", rf"(?i)(?<![a-z]){_HOST_KEY}{_IS}(?![a-z]+://)({_HOST})", 1, screen=_has_key),
+    Pattern("url_user", "identifier", r"://([^\s/:@]+)(?=:[^\s/@]+@)", 1, screen=_has_url),
+    Pattern("url_password", "secret", r"://[^\s/:@]+:([^\s/@]+)(?=@)", 1, screen=_has_url),
+    Pattern("url_host", "endpoint", rf"://(?:[^\s/@]+@)?({_HOST})", 1, screen=_has_url),
 )
 # A scope ends at a blank line, or where a line starts with a section heading such as [default].
 SCOPE_BREAK = Pattern("break", "break", r"\n[\x20\t\r]*(?:\n|\[[^\]\n]{1,80}\])")
@@ -90,9 +122,17 @@ def _locate_parts(rows: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
 
     Spark does not tell where a match is, so the lengths of the matches and of the gaps between them are added up.
     """
-    matches = F.array(*(F.regexp_extract_all("text", F.lit(pattern.regex), 0) for pattern in patterns))
+    # Patterns share screens, so each screen is computed once, as a column.
+    passed = {pattern.screen: f"passed_{rank}" for rank, pattern in enumerate(patterns)}
+    screened = rows.withColumns({name: screen(F.col("text")) for screen, name in passed.items()})
+
+    def matches_of(pattern: Pattern) -> Column:
+        found = F.regexp_extract_all("text", F.lit(pattern.regex), 0)
+        return F.when(F.col(passed[pattern.screen]), found).otherwise(F.array())
+
+    matches = F.array(*map(matches_of, patterns))
     # Behind a generator, the filter cannot be pushed down to run every expression a second time.
-    matched = rows.select("digest", "text", F.explode(F.array(matches)).alias("matches"))
+    matched = screened.select("digest", "text", F.explode(F.array(matches)).alias("matches"))
     matched = matched.where("exists(matches, found -> size(found) > 0)")
     steps = [_steps(pattern, rank, F.col("matches")[rank]) for rank, pattern in enumerate(patterns)]
     steps.append(_steps(SCOPE_BREAK, len(patterns), F.regexp_extract_all("text", F.lit(SCOPE_BREAK.regex), 0)))

@@ -5,10 +5,11 @@ import re
 from hashlib import sha256
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from arpent.llm.queries import secret_findings
-from arpent.llm.secrets import scan_secrets
-from tests.llm.support import AWKWARD_TEXTS, by_id, documents
+from arpent.llm.secrets import PATTERNS, Pattern, scan_secrets
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose
 from tests.support import arrow_table, final_plan, tuples
 
 ACCESS = "AKIA" + "TEST" * 4
@@ -76,6 +77,37 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part_in_their_scope
     assert described == LINKING
 
 
+def test_screens_change_no_finding():
+    keys = "password passwd pass passphrase pwd secret token apikey api_key user username user_name login".split()
+    keys += "clientid client_id host hostname server endpoint".split()
+    keys += [key.upper() for key in keys]
+    signs = [quote + " " * spaces + sign for quote in ("", '"', "'") for spaces in (0, 1, 2, 40) for sign in ":="]
+    # The last two parts complete a weak part of any role, and have no key name of their own.
+    texts = [f"{key}{sign}madeup.value {ACCESS} {HEX}" for key in keys for sign in signs]
+    runs = [RANDOM[:23], RANDOM[:24], HEX[:31], HEX]
+    texts += [f"{ACCESS}{gap * offset}{run}" for gap in (" ", "😀", ",\n") for offset in range(50) for run in runs]
+    texts += [*LINKING, *LINKING, *AWKWARD_TEXTS, f"{RANDOM[:24]} {ACCESS}", f"{prose(100_000, 1)} {HEX}"]
+    unscreened = [pattern._replace(screen=F.isnotnull) for pattern in PATTERNS]
+    found = by_id(scan_secrets(documents(texts)), "secrets")
+    assert found == by_id(scan_secrets(documents(texts), patterns=unscreened), "secrets")
+    assert {part["kind"] for parts in found for part in parts} == {pattern.kind for pattern in PATTERNS}
+
+
+def test_ordinary_text_passes_no_screen():
+    docs = documents(["Note: the user forgot the password at 10:30, so x = 1. Internationalization!", prose(500, 2)])
+    passed = docs.select(F.array(*(pattern.screen(docs.text) for pattern in PATTERNS)))
+    assert not any(any(flags) for (flags,) in passed.collect())
+
+
+def test_an_expression_runs_on_the_texts_that_pass_its_screen_and_by_default_on_all():
+    patterns = [
+        Pattern("anywhere", "secret", "[0-9]+", strong=True),
+        Pattern("screened", "secret", "[0-9]+", strong=True, screen=lambda text: text.contains("pin")),
+    ]
+    found = by_id(scan_secrets(documents(["pin 12", "12", None]), patterns=patterns), "secrets")
+    assert [[part["kind"] for part in parts] for parts in found] == [["anywhere", "screened"], ["anywhere"], []]
+
+
 def test_no_python_runs_on_the_executors(monkeypatch):
     monkeypatch.setattr("arpent.llm.secrets.materialize", lambda rows: rows)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", final_plan(scan_secrets(documents(LINKING))))
