Shuffle each price once in trailing_year_median

Symptom: trailing_year_median shuffled 79 MB for 9 MB of sales, and its CPU seconds grew as the input to the power 1.12.
Evidence: Prices were copied to their twelve windows before the shuffle; that stage wrote 70 of the 79 MB and took 8 of 14.6 CPU seconds. On larger tables two histogram passes switch on and shuffle those copies again, for every postal code.
Fix: Prices are shuffled by postal code first, to a number of tasks that grows with them, and those too cheap or dear to be a median are merged before they spread. Only codes too large for one task take the histograms.
Effect: at 1 GB of input CPU 730 -> 298 s, shuffle 2.88 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 436 -> 76 MB; at 6 GB of input CPU 2429 -> 796 s, shuffle 9.88 -> 1.03 GB, spill 5.15 -> 0.00 GB, read 1.25 -> 1.66 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 986 -> 138 MB; with hot keys, at 1 GB of input CPU 579 -> 323 s, shuffle 2.60 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 403 -> 78 MB.

@@ -34,6 +34,7 @@ def aggregate_with_quantiles(
     fractions: Mapping[str, float],
     *aggregates: Column | str,
     weight: str = "1L",
+    groups_fit_a_task: bool = False,
 ) -> DataFrame:
     """Group rows and compute exact quantiles of one column, along with any other aggregates.
 
@@ -47,9 +48,10 @@ def aggregate_with_quantiles(
         fractions: The fraction between 0 and 1 of each quantile, by output column.
         aggregates: Further aggregates, as columns or SQL text. They come before the quantiles.
         weight: A column that says how many equal values each row stands for.
+        groups_fit_a_task: Whether the caller has made sure that no group is large, which spares the histogram.
     """
     rows = rows.selectExpr("*", f"nanvl(CAST({value} AS double), NULL) AS _value", f"{weight} AS _weight")
-    if estimated_tasks(rows.select(*keys, "_value")):
+    if not groups_fit_a_task and estimated_tasks(rows.select(*keys, "_value")):
         rows = _snap_to_brackets(rows, keys, fractions.values())
     # Spark evaluates the repeated call once, so all quantiles share one buffer.
     quantiles = f"percentile(_value, array({', '.join(f'{p}D' for p in fractions.values())}), _weight)"

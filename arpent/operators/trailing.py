@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import exprs
+from arpent.functions.numbers import nan_to_null
 from arpent.functions.periods import month_number, split_month_number
 from arpent.operators.quantiles import aggregate_with_quantiles
-from arpent.operators.skew import has_large_group, join_lookup, measured_lookup
+from arpent.operators.skew import has_large_group, join_lookup, large_groups, max_group_rows, measured_lookup
 from arpent.schemas import PRICE_KEY
 from arpent.scratch import materialize
 
@@ -16,9 +17,26 @@ _BINS_PER_LOG_UNIT = 256
 
 def trailing_year_prices(sales: DataFrame) -> DataFrame:
     """For each month in which a postal code has ``dated_sales``: count, median and mean of its last twelve."""
-    prices = materialize(sales.groupBy("code_postal", month_number().alias("sold_in"), "prix_m2").count())
-    if has_large_group(prices, ["code_postal"]):
-        prices = materialize(_merge_prices_that_no_median_needs(prices))
+    spark, code = sales.sparkSession, ["code_postal"]
+    prices = materialize(sales.select(*code, month_number().alias("sold_in"), "prix_m2"))
+    # Codes differ much in size, so the average task is only filled to a quarter.
+    tasks = max(spark.sparkContext.defaultParallelism, 4 * prices.count() // max_group_rows(spark) + 1)
+    if not has_large_group(sales, code):
+        return _stats_of_small_codes(prices, tasks)
+
+    large = measured_lookup(large_groups(prices, code))
+    of_small_codes = _stats_of_small_codes(join_lookup(prices, large, code, "left_anti"), tasks)
+    crowded = materialize(join_lookup(prices, large, code, "left_semi")).withColumn("count", F.lit(1))
+    return of_small_codes.union(_window_stats(materialize(_merge_prices_that_no_median_needs(crowded))))
+
+
+def _stats_of_small_codes(prices: DataFrame, tasks: int) -> DataFrame:
+    """Each code goes to one task, so a price is shuffled once instead of once for each of its windows."""
+    return _window_stats(_merge_outer_prices(prices.repartition(tasks, "code_postal")), groups_fit_a_task=True)
+
+
+def _window_stats(prices: DataFrame, groups_fit_a_task: bool = False) -> DataFrame:
+    """The result, from rows that each stand for ``count`` prices whose sum is ``amount``."""
     trailing = aggregate_with_quantiles(
         _in_each_window(prices),
         ["code_postal", "month"],
@@ -26,8 +44,9 @@ def trailing_year_prices(sales: DataFrame) -> DataFrame:
         {"prix_m2_median_12m": 0.5},
         "sum(IF(sold_in = month, count, 0)) AS nb_transactions",
         "sum(count) AS nb_12m",
-        "sum(prix_m2 * count) / sum(count) AS prix_m2_moyen_12m",
+        "sum(amount) / sum(count) AS prix_m2_moyen_12m",
         weight="count",
+        groups_fit_a_task=groups_fit_a_task,
     )
     return (
         trailing.where("nb_transactions > 0")
@@ -41,6 +60,33 @@ def _in_each_window(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"explode(sequence(sold_in, sold_in + {_MONTHS - 1})) AS month")
 
 
+def _merge_outer_prices(prices: DataFrame) -> DataFrame:
+    """Let a month's lowest price stand for all that are too cheap to be a median, and its highest for those too dear.
+
+    A window's median lies between the lowest and the highest middle price of its months. So a price beyond the
+    middle prices of all months that share a window with it is on the same side of each median that it counts in.
+    """
+    month = "PARTITION BY code_postal, sold_in"
+    reach = _MONTHS - 1
+    nearby = f"PARTITION BY code_postal ORDER BY sold_in RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+    ranked = prices.withColumn("price", nan_to_null("prix_m2")).selectExpr(
+        "*", f"row_number() OVER ({month} ORDER BY price NULLS LAST) AS place", f"count(price) OVER ({month}) AS size"
+    )
+    sided = ranked.withColumn("middle", F.expr("IF(2 * place BETWEEN size AND size + 2, price, NULL)")).selectExpr(
+        "*", f"price < min(middle) OVER ({nearby}) AS cheap", f"price > max(middle) OVER ({nearby}) AS dear"
+    )
+
+    def merged(value: str) -> str:
+        sums = (f"WHEN {side} THEN sum(IF({side}, {value}, 0)) OVER ({month})" for side in ("cheap", "dear"))
+        return f"CASE {' '.join(sums)} ELSE {value} END"
+
+    return (
+        sided.selectExpr("*", f"{merged('1')} AS count", f"{merged('prix_m2')} AS amount")
+        .where("place IN (1, size) OR (cheap OR dear) IS NOT TRUE")
+        .select("code_postal", "sold_in", "prix_m2", "count", "amount")
+    )
+
+
 def _merge_prices_that_no_median_needs(prices: DataFrame) -> DataFrame:
     """Replace a month's prices in a narrow bin by their mean, unless a window has its median in that bin.
 
@@ -65,5 +111,5 @@ def _merge_prices_that_no_median_needs(prices: DataFrame) -> DataFrame:
         join_lookup(binned, measured_lookup(needed), monthly_bin)
         .groupBy(*monthly_bin, F.expr("IF(needed, prix_m2, NULL) AS exact"))
         .agg(*exprs(total, "sum(prix_m2 * count) AS amount"))
-        .selectExpr("code_postal", "sold_in", "coalesce(exact, amount / count) AS prix_m2", "count")
+        .selectExpr("code_postal", "sold_in", "coalesce(exact, amount / count) AS prix_m2", "count", "amount")
     )
