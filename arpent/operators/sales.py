Shuffle rows once in collapse_multi_row_sales

Symptom: collapse_multi_row_sales wrote and read 234 MB of shuffle for 47 MB of input.
Evidence: Removing copies, counting parcels and summing up sales each had a shuffle, of 148, 52 and 33 MB, and the rows hardly shrank between them.
Fix: Rows are shuffled once, by sale, to a number of tasks that grows with them, and one sort finds both copies and parcels. A first pass over the ids finds sales too large for one task; these keep the staged aggregation, and only their ids and sizes are broadcast.
Effect: at 1 GB of input CPU 318 -> 285 s, shuffle 2.56 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.51 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 436 -> 107 MB; at 6 GB of input CPU 1194 -> 1013 s, shuffle 15.50 -> 7.57 GB, spill 0.71 -> 0.00 GB, read 2.79 -> 3.04 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 885 -> 872 MB; with hot keys, at 1 GB of input CPU 309 -> 311 s, shuffle 2.62 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.51 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 107 MB.

@@ -1,6 +1,6 @@
 """From rows to sales. A file has one row per premises or plot, and each repeats the whole price of its sale."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.functions.columns import exprs
@@ -8,17 +8,56 @@ from arpent.functions.numbers import finite_or_null
 from arpent.operators.cleaning import clean_sales, plausible_sales
 from arpent.operators.ordered import OrderedGroups
 from arpent.operators.quantiles import aggregate_with_median
+from arpent.operators.skew import join_lookup, large_groups, max_group_rows, measured_lookup
 from arpent.rules import DEFAULT_RULES, Rules
 from arpent.scratch import materialize
 
 DWELLING_TYPES = ("Appartement", "Maison")
+_SALE_BUCKETS = 4096
 
 
 def collapse_sales(raw: DataFrame) -> DataFrame:
-    """One row per sale, with its price counted once and divided by the area of all its dwellings."""
-    rows = raw.distinct().withColumns(
+    """One row per sale, with its price counted once and divided by the area of all its dwellings.
+
+    Rows are shuffled once, by sale. Only a sale that is too large for one task is spread over all of them and summed
+    up in stages. The sale ids are read during this call, to find out whether there is one.
+    """
+    spark, sale = raw.sparkSession, ["id_mutation"]
+    limit = max_group_rows(spark)
+    # No sale is larger than its bucket, and counts per bucket shuffle far less than counts per sale.
+    bucket = F.pmod(F.hash(*sale), _SALE_BUCKETS)
+    sizes = dict(raw.groupBy(bucket).count().collect())
+    overfull = [number for number, size in sizes.items() if size > limit]
+    # Raw rows are wide, so a task gets half as many as it may.
+    tasks = max(spark.sparkContext.defaultParallelism, 2 * sum(sizes.values()) // limit + 1)
+    if not overfull:
+        return _collapse_small_sales(raw, tasks)
+
+    large = measured_lookup(large_groups(raw.where(bucket.isin(overfull)), sale))
+    small_sales = _collapse_small_sales(join_lookup(raw, large, sale, "left_anti"), tasks)
+    spread = join_lookup(raw, large, sale, "left_semi").distinct()
+    return small_sales.union(_sale_totals(spread, parcels="count(DISTINCT id_parcelle)"))
+
+
+def _collapse_small_sales(raw: DataFrame, tasks: int) -> DataFrame:
+    """Sort each sale in one task, so that copies of a row are neighbours, and so are the rows of a parcel."""
+    others = (raw[f"`{name}`"] for name in raw.columns if name not in ("id_mutation", "id_parcelle"))
+    in_sale = Window.partitionBy("id_mutation").orderBy(F.asc_nulls_first("id_parcelle"), *others)
+    marked = raw.repartition(tasks, "id_mutation").withColumns(
+        {
+            "is_first_copy": F.rank().over(in_sale) == F.row_number().over(in_sale),
+            "starts_parcel": ~F.lag("id_parcelle").over(in_sale).eqNullSafe(F.col("id_parcelle")),
+        }
+    )
+    return _sale_totals(marked.where("is_first_copy"), parcels="count_if(starts_parcel)")
+
+
+def _sale_totals(distinct_rows: DataFrame, parcels: str) -> DataFrame:
+    """Sum up each sale; ``parcels`` is the aggregate that counts its different parcels."""
+    rows = distinct_rows.withColumns(
         {
-            "price": finite_or_null("valeur_fonciere"),
+            # Adding zero turns -0.0 into 0.0, so it does not matter which of two such copies was kept.
+            "price": finite_or_null("valeur_fonciere") + 0,
             "area": finite_or_null("surface_reelle_bati"),
             "is_dwelling": F.col("type_local").isin(*DWELLING_TYPES),
         }
@@ -26,7 +65,7 @@ def collapse_sales(raw: DataFrame) -> DataFrame:
     sales = rows.groupBy("id_mutation").agg(
         *exprs(
             "count(*) AS nb_lignes",
-            "count(DISTINCT id_parcelle) AS nb_parcelles",
+            f"{parcels} AS nb_parcelles",
             "min(date_mutation) AS date_mutation",
             "max(price) AS valeur_fonciere",
             "(min(price) < max(price)) IS TRUE AS prix_discordant",
